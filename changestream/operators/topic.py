@@ -8,6 +8,7 @@ are valid positions.  Topic names compare exactly.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -53,6 +54,15 @@ def resume_from(records: DataFrame, positions: DataFrame) -> DataFrame:
             .drop("_start"))
 
 
+def read_or_save_positions(spark, path: str, compute) -> DataFrame:
+    """Positions saved at ``path``; computed by ``compute()`` and saved on the first run."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        compute().write.mode("errorifexists").parquet(path)
+        return spark.read.parquet(path)
+
+
 def partition_summary(records: DataFrame) -> DataFrame:
     """Per partition: records, distinct offsets, offset range, gaps, repeats, time range.
 

@@ -224,13 +224,6 @@ def partition_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return topic.partition_summary(_records(spark, tables_dir))
 
 
-def tail_latest(spark: SparkSession, tables_dir: str, group: str = "doc-indexer") -> DataFrame:
-    """Records from a group's stored positions; partitions without one give nothing."""
-    positions = topic.committed_positions(read_table(spark, tables_dir, "consumer_offsets"), group=group)
-    return topic.resume_from(_records(spark, tables_dir), positions).select(
-        "key", "value", "partition", "offset", "timestamp")
-
-
 def delivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records and partitions reached per key of the keyed topic."""
     return topic.delivery_report(read_table(spark, tables_dir, "keyed_messages"))

@@ -84,9 +84,10 @@ _CLOCK_SCHEMA = "clock_us long"
 def _zero_grace_filter(width_us: int) -> Callable:
     def keep(group: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         clock = state.get[0] if state.exists else None
-        batch = pd.concat(list(frames), ignore_index=True)
-        if batch.empty:
+        parts = [f for f in frames if not f.empty]
+        if not parts:
             return
+        batch = pd.concat(parts, ignore_index=True)
         by_offset = batch.groupby("offset", sort=True)["us"].max()
         earlier = by_offset.cummax().shift(1).to_numpy(dtype="float64")
         if clock is not None:

@@ -48,8 +48,9 @@ def event_timeseries(spark: SparkSession, tables_dir: str) -> DataFrame:
 def website_counts_no_grace(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-site minute counts after the exact zero-grace late rule."""
     records = _records(spark, tables_dir).select("value", "partition", "offset", "timestamp")
-    keep = lateness.kept(records, stats.WEBSITE_WINDOW)
-    return (stats.with_website(keep).groupBy("website", "window_start_ms").count())
+    # The short key is derived before the lateness shuffle, so the JSON text never crosses it.
+    keyed = stats.with_website(records).drop("value")
+    return lateness.kept(keyed, stats.WEBSITE_WINDOW).groupBy("website", "window_start_ms").count()
 
 
 def event_timeseries_no_grace(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from changestream import session
 from changestream.functions import codec, payload
 from changestream.operators import lateness, stats, topic
+from changestream.sinks import index as doc_index
 from changestream.sinks import records as sinks
 from changestream.sources.records import ENVELOPE, read_records, read_table, stream_table, table_path
 from changestream.streaming import indexer as doc_indexer
@@ -205,18 +206,26 @@ def custom_processor(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- document indexer -----------------------------------------------------------------
 
-def _indexer_stream(spark: SparkSession, tables_dir: str, group: str) -> DataFrame:
+def _indexer_stream(spark: SparkSession, tables_dir: str, group: str | None) -> DataFrame:
+    stream = change_stream(spark, tables_dir)
+    if group is None:
+        return stream
     positions = topic.committed_positions(read_table(spark, tables_dir, "consumer_offsets"), group=group)
-    return topic.resume_from(change_stream(spark, tables_dir), positions)
+    return topic.resume_from(stream, positions)
 
 
-def run_indexer(spark: SparkSession, tables_dir: str, group: str = "doc-indexer",
+def run_indexer(spark: SparkSession, tables_dir: str, group: str | None = "doc-indexer",
                 fail_before_commit: set[int] | None = None) -> doc_indexer.DocumentIndexer:
-    """Resume the group, upsert into the index and commit after writing; a failed
-    batch is retried from the checkpoint once."""
+    """Upsert the topic into the index, committing after each write; a failed
+    batch is retried from the checkpoint once.
+
+    With a ``group`` the stream resumes from that group's committed positions;
+    with None it reads the whole topic from the earliest offset.
+    """
     work = session.fresh_dir(spark, "indexer")
     base = table_path(tables_dir, "index_docs")
-    job = doc_indexer.DocumentIndexer(base, f"{work}/index", group=group,
+    doc_index.ensure(spark, base)
+    job = doc_indexer.DocumentIndexer(base, f"{work}/index", group=group or "doc-indexer",
                                       fail_before_commit=set(fail_before_commit or ()))
     checkpoint = f"{work}/checkpoint"
     try:
@@ -234,8 +243,9 @@ def document_indexer(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def replay_after_failure(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The index after a batch fails between write and commit and is replayed."""
-    return run_indexer(spark, tables_dir, fail_before_commit={0}).index()
+    """The index after the whole topic is upserted, the first batch failing between
+    its write and its commit and being replayed."""
+    return run_indexer(spark, tables_dir, group=None, fail_before_commit={0}).index()
 
 
 def batch_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -252,8 +262,8 @@ def stats_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = read_records(spark, table_path(tables_dir, "change_records"))
     work = session.fresh_dir(spark, "backfill")
     bots = stats.bot_counts_json(stats.bot_counts(records))
-    site_kept = lateness.kept(records.select("value", "partition", "offset", "timestamp"), stats.WEBSITE_WINDOW)
-    site = (stats.with_website(site_kept).groupBy("website", "window_start_ms").count()
+    keyed = stats.with_website(records.select("value", "partition", "offset", "timestamp")).drop("value")
+    site = (lateness.kept(keyed, stats.WEBSITE_WINDOW).groupBy("website", "window_start_ms").count()
             .select(codec.windowed_key("website", "window_start_ms").alias("key"),
                     codec.website_count_json().alias("value")))
     ts_kept = lateness.kept(records.select("partition", "offset", "timestamp"), stats.TIMESERIES_WINDOW)

@@ -116,13 +116,32 @@ def test_restart_resumes_from_state(spark, odd_dir, scratch):
 
 
 def test_replay_after_failure_equals_clean_run(spark, odd_dir):
-    clean = streams.document_indexer(spark, odd_dir)
+    clean = batch.index_upsert(spark, odd_dir)
     replayed = streams.replay_after_failure(spark, odd_dir)
     assert sorted(map(tuple, clean.collect()), key=repr) == sorted(map(tuple, replayed.collect()), key=repr)
     counts = streams.batch_counts(spark, odd_dir).collect()
     assert counts and all(r.received >= r.written for r in counts)
 
 
+def test_strict_bot_stream_fails(spark, scratch):
+    import pytest
+    folder = f"{scratch}/strict_in"
+    spark.createDataFrame([(None, "{}", 0, 0, BASE)], ENVELOPE).write.parquet(folder)
+    with pytest.raises(Exception, match="without field bot"):
+        streams.run_bot_stats(stream_records(spark, folder), f"{scratch}/strict", strict=True)
+
+
+def test_indexer_resumes_from_group_positions(spark, odd_dir):
+    from changestream.operators import documents, topic
+    from changestream.sources.records import read_table
+    pos = topic.committed_positions(read_table(spark, odd_dir, "consumer_offsets"), group="doc-indexer")
+    records = topic.resume_from(read_records(spark, table_path(odd_dir, "change_records")), pos)
+    index = spark.read.parquet(table_path(odd_dir, "index_docs"))
+    expected = documents.upsert(index, records)
+    got = streams.document_indexer(spark, odd_dir)
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
+
+
 def test_stream_scan_keeps_every_row(spark, odd_dir):
     got = streams.stream_scan(spark, odd_dir)
     src = read_records(spark, table_path(odd_dir, "change_records"))

@@ -134,6 +134,23 @@ def _fail(message: str) -> Column:
     return F.raise_error(F.lit(message))
 
 
+def _missing(v: Column, name: str, strict: bool) -> Column:
+    if not strict:
+        return F.lit(PARSE_ERROR)
+    return F.when(v.isNull(), F.lit(PARSE_ERROR)).otherwise(
+        _fail(f"change event without field {name}").cast("string"))
+
+
+def label_of(x: Column, v: Column, name: str = "bot", strict: bool = False) -> Column:
+    """The label from an extracted field ``x`` of the parsed payload ``v``."""
+    return F.when(x.isNull(), _missing(v, name, strict)).when(as_boolean(x), F.lit(BOT)).otherwise(F.lit(NON_BOT))
+
+
+def website_of(x: Column, v: Column, name: str = "server_name", strict: bool = False) -> Column:
+    """The website key from an extracted field ``x`` of the parsed payload ``v``."""
+    return F.when(x.isNull(), _missing(v, name, strict)).otherwise(as_text(x))
+
+
 def bot_label(v: Column, name: str = "bot", strict: bool = False) -> Column:
     """``bot``, ``non-bot`` or ``parse-error``.
 
@@ -141,24 +158,57 @@ def bot_label(v: Column, name: str = "bot", strict: bool = False) -> Column:
     object or lacks the field is ``parse-error`` too, unless ``strict`` is set,
     in which case the job fails instead.
     """
-    x = field(v, f"$.{name}")
-    missing = F.lit(PARSE_ERROR)
-    if strict:
-        missing = F.when(v.isNull(), F.lit(PARSE_ERROR)).otherwise(
-            _fail(f"change event without field {name}").cast("string")
-        )
-    return F.when(x.isNull(), missing).when(as_boolean(x), F.lit(BOT)).otherwise(F.lit(NON_BOT))
+    return label_of(field(v, f"$.{name}"), v, name, strict)
 
 
 def website(v: Column, name: str = "server_name", strict: bool = False) -> Column:
     """The website key: ``server_name`` as text, or ``parse-error``."""
-    x = field(v, f"$.{name}")
-    missing = F.lit(PARSE_ERROR)
-    if strict:
-        missing = F.when(v.isNull(), F.lit(PARSE_ERROR)).otherwise(
-            _fail(f"change event without field {name}").cast("string")
-        )
-    return F.when(x.isNull(), missing).otherwise(as_text(x))
+    return website_of(field(v, f"$.{name}"), v, name, strict)
+
+
+def flag_of(x: Column, v: Column, name: str = "bot", strict: bool = False) -> Column:
+    return as_boolean(x)
+
+
+def text_of(x: Column, v: Column, name: str = "server_name", strict: bool = False) -> Column:
+    return as_text(x)
+
+
+def id_of(x: Column, v: Column, name: str = "meta.id", strict: bool = False) -> Column:
+    return as_id(x)
+
+
+def keep_where(df, flag: str):
+    """Rows of ``df`` whose boolean column ``flag`` is true; ``flag`` is dropped.
+
+    A ``filter`` on a column derived from the payload would be pushed below the
+    projection that derives it, inlining the whole JSON parse into the filter
+    and parsing every value again.  Exploding a zero-or-one element array over
+    the already computed column selects the same rows while each value is
+    parsed once.
+    """
+    one = F.explode(F.array_compact(F.array(F.when(F.col(flag), F.lit(True)))))
+    return df.select("*", one.alias("_kept")).drop("_kept", flag)
+
+
+def with_field(df, out: str, derive, name: str, value: str = "value", strict: bool = False):
+    """Add column ``out`` derived from one payload field, parsing each value once.
+
+    The parse and the field lookup are staged as their own columns so the
+    optimizer keeps them as single evaluations rather than inlining them into
+    every branch of the coercion.
+    """
+    staged = (df.withColumn("_payload", parse(value))
+              .withColumn("_field", field(F.col("_payload"), f"$.{name}")))
+    return (staged.withColumn(out, derive(F.col("_field"), F.col("_payload"), name, strict))
+            .drop("_payload", "_field"))
+
+
+def status_of(x: Column, v: Column, raw: Column) -> Column:
+    """``ok`` / ``malformed`` / ``missing`` from the raw text, its parse and the field."""
+    empty = raw.isNull() | (raw == "")
+    return (F.when(empty, F.lit("missing")).when(v.isNull(), F.lit("malformed"))
+            .when(x.isNull(), F.lit("missing")).otherwise(F.lit("ok")))
 
 
 def status(value="value", name: str = "bot") -> Column:

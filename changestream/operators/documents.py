@@ -26,14 +26,19 @@ DOCUMENT_COLUMNS = ["id", "source", "src_partition", "src_offset"]
 
 def with_id(records: DataFrame) -> DataFrame:
     """Add ``id`` (meta.id as text, or null) to each record."""
-    return records.withColumn("id", payload.document_id(payload.parse("value")))
+    return payload.with_field(records, "id", payload.id_of, "meta.id")
+
+
+def _with_id_only(records: DataFrame, present: bool) -> DataFrame:
+    """Records with (``present``) or without a usable id, with ``id`` added."""
+    flagged = with_id(records).withColumn("_has_id", F.col("id").isNotNull() == F.lit(present))
+    return payload.keep_where(flagged, "_has_id")
 
 
 def to_documents(records: DataFrame, index: str = "wikimedia") -> DataFrame:
     """``index, id, source, partition, offset`` for every record that has an id."""
-    docs = with_id(records.select("value", "partition", "offset"))
-    return docs.filter(F.col("id").isNotNull()).select(
-        F.lit(index).alias("index"), "id", F.col("value").alias("source"), "partition", "offset")
+    docs = _with_id_only(records.select("value", "partition", "offset"), present=True)
+    return docs.select(F.lit(index).alias("index"), "id", F.col("value").alias("source"), "partition", "offset")
 
 
 def rejects(records: DataFrame, strict: bool = False) -> DataFrame:
@@ -41,7 +46,7 @@ def rejects(records: DataFrame, strict: bool = False) -> DataFrame:
 
     With ``strict`` the job fails on the first such record instead.
     """
-    flagged = with_id(records.select("partition", "offset", "value")).filter(F.col("id").isNull())
+    flagged = _with_id_only(records.select("partition", "offset", "value"), present=False)
     if strict:
         flagged = flagged.withColumn(
             "value", F.coalesce(F.raise_error(F.lit("change record without a usable meta.id"))
@@ -51,7 +56,7 @@ def rejects(records: DataFrame, strict: bool = False) -> DataFrame:
 
 def record_candidates(records: DataFrame) -> DataFrame:
     """Documents from records with an id, in document columns."""
-    docs = with_id(records.select("value", "partition", "offset")).filter(F.col("id").isNotNull())
+    docs = _with_id_only(records.select("value", "partition", "offset"), present=True)
     return docs.select("id", F.col("value").alias("source"),
                        F.col("partition").alias("src_partition"), F.col("offset").alias("src_offset"))
 

@@ -25,12 +25,12 @@ TIMESERIES_WINDOW = 10_000
 
 def with_label(records: DataFrame, strict: bool = False, name: str = "bot") -> DataFrame:
     """Add ``label`` (bot / non-bot / parse-error) from the payload's bot field."""
-    return records.withColumn("label", payload.bot_label(payload.parse("value"), name, strict))
+    return payload.with_field(records, "label", payload.label_of, name, strict=strict)
 
 
 def with_website(records: DataFrame, strict: bool = False, name: str = "server_name") -> DataFrame:
     """Add ``website``: server_name as text, or parse-error."""
-    return records.withColumn("website", payload.website(payload.parse("value"), name, strict))
+    return payload.with_field(records, "website", payload.website_of, name, strict=strict)
 
 
 def bot_counts(records: DataFrame, strict: bool = False) -> DataFrame:

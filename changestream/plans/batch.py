@@ -20,7 +20,7 @@ from changestream.operators import documents, lateness, stats, topic
 from changestream.sinks import index as doc_index
 from changestream.sinks import records as sinks
 from changestream.sources import feed
-from changestream.sources.records import read_records, read_table, table_path
+from changestream.sources.records import read_records, read_table, spread, table_path
 
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -28,16 +28,21 @@ def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_records(spark, table_path(tables_dir, "change_records"))
 
 
+def _parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Change records for jobs that parse every value: the scan spread over all cores."""
+    return spread(_records(spark, tables_dir))
+
+
 # --- the three statistics ----------------------------------------------------
 
 def bot_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records per label (bot / non-bot / parse-error) over all time."""
-    return stats.bot_counts(_records(spark, tables_dir))
+    return stats.bot_counts(_parsed(spark, tables_dir))
 
 
 def website_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records per website per one-minute window, nothing dropped as late."""
-    return stats.website_counts(_records(spark, tables_dir))
+    return stats.website_counts(_parsed(spark, tables_dir))
 
 
 def event_timeseries(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,7 +52,7 @@ def event_timeseries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def website_counts_no_grace(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-site minute counts after the exact zero-grace late rule."""
-    records = _records(spark, tables_dir).select("value", "partition", "offset", "timestamp")
+    records = _parsed(spark, tables_dir).select("value", "partition", "offset", "timestamp")
     # The short key is derived before the lateness shuffle, so the JSON text never crosses it.
     keyed = stats.with_website(records).drop("value")
     return lateness.kept(keyed, stats.WEBSITE_WINDOW).groupBy("website", "window_start_ms").count()
@@ -63,12 +68,12 @@ def event_timeseries_no_grace(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def bot_counts_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bot totals as changelog records ``{"<label>":n}``."""
-    return stats.bot_counts_json(stats.bot_counts(_records(spark, tables_dir)))
+    return stats.bot_counts_json(stats.bot_counts(_parsed(spark, tables_dir)))
 
 
 def website_counts_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-site minute counts with the JSON value; the window is only in the key."""
-    return stats.website_counts_json(stats.website_counts(_records(spark, tables_dir)))
+    return stats.website_counts_json(stats.website_counts(_parsed(spark, tables_dir)))
 
 
 def event_timeseries_json(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -100,7 +105,7 @@ def late_drop_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def windowed_changelog_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final per-site minute counts written with binary windowed keys; read back as hex."""
-    counts = stats.website_counts(_records(spark, tables_dir))
+    counts = stats.website_counts(_parsed(spark, tables_dir))
     updates = counts.select(codec.windowed_key("website", "window_start_ms").alias("key"),
                             codec.website_count_json().alias("value"))
     path = session.fresh_dir(spark, "windowed_changelog")
@@ -112,7 +117,7 @@ def windowed_changelog_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- payload functions ---------------------------------------------------------
 
 def _per_record(spark: SparkSession, tables_dir: str, name: str, expr) -> DataFrame:
-    return _records(spark, tables_dir).select("partition", "offset", expr.alias(name))
+    return _parsed(spark, tables_dir).select("partition", "offset", expr.alias(name))
 
 
 def parse_payload(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -120,36 +125,46 @@ def parse_payload(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _per_record(spark, tables_dir, "json_type", payload.json_type("value"))
 
 
+def _per_field(spark: SparkSession, tables_dir: str, out: str, derive, name: str) -> DataFrame:
+    records = _parsed(spark, tables_dir).select("partition", "offset", "value")
+    return payload.with_field(records, out, derive, name).select("partition", "offset", out)
+
+
 def extract_boolean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The bot field of each event with the boolean coercion rules."""
-    return _per_record(spark, tables_dir, "bot", payload.bot_flag(payload.parse("value")))
+    return _per_field(spark, tables_dir, "bot", payload.flag_of, "bot")
 
 
 def extract_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The server_name field of each event with the text coercion rules."""
-    return _per_record(spark, tables_dir, "server_name", payload.server_name(payload.parse("value")))
+    return _per_field(spark, tables_dir, "server_name", payload.text_of, "server_name")
 
 
 def extract_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The nested meta.id of each event."""
-    return _per_record(spark, tables_dir, "id", payload.document_id(payload.parse("value")))
+    return _per_field(spark, tables_dir, "id", payload.id_of, "meta.id")
 
 
-def classify_bot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each event labelled bot, non-bot or parse-error."""
-    return _per_record(spark, tables_dir, "label", payload.bot_label(payload.parse("value")))
+def classify_bot(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
+    """Each event labelled bot, non-bot or parse-error (strict: fail on a readable
+    value without the field)."""
+    records = _parsed(spark, tables_dir).select("partition", "offset", "value")
+    return stats.with_label(records, strict).select("partition", "offset", "label")
 
 
-def payload_status(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """ok / malformed / missing for the bot field of each record."""
-    return _per_record(spark, tables_dir, "status", payload.status("value", "bot"))
+def payload_status(spark: SparkSession, tables_dir: str, name: str = "bot") -> DataFrame:
+    """ok / malformed / missing for one payload field (default bot) of each record."""
+    def derive(x, v, _name, _strict):
+        return payload.status_of(x, v, F.col("value"))
+    return _per_field(spark, tables_dir, "status", derive, name)
 
 
 def payload_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records no statistic can read, with the reason, written to their own table."""
-    rows = (_records(spark, tables_dir)
-            .select("partition", "offset", payload.quarantine_reason("value").alias("reason"), "value")
-            .filter(F.col("reason").isNotNull()))
+    reasons = (_parsed(spark, tables_dir)
+               .select("partition", "offset", payload.quarantine_reason("value").alias("reason"), "value")
+               .withColumn("_unreadable", F.col("reason").isNotNull()))
+    rows = payload.keep_where(reasons, "_unreadable")
     path = session.fresh_dir(spark, "quarantine")
     rows.write.mode("overwrite").option("compression", "snappy").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
@@ -157,7 +172,7 @@ def payload_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def key_by_site(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each record re-keyed by its website."""
-    return stats.key_by_site(_records(spark, tables_dir))
+    return stats.key_by_site(_parsed(spark, tables_dir))
 
 
 def key_by_constant(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -167,7 +182,7 @@ def key_by_constant(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def decode_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Values encoded as UTF-8 bytes for the wire and decoded back."""
-    wire = _records(spark, tables_dir).select("partition", "offset", codec.to_bytes("value").alias("data"))
+    wire = _parsed(spark, tables_dir).select("partition", "offset", codec.to_bytes("value").alias("data"))
     return wire.select("partition", "offset", codec.hex_upper("data").alias("value_hex"),
                        codec.to_text("data").alias("value_text"))
 
@@ -176,17 +191,17 @@ def decode_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def to_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Index documents (id, verbatim source) from records with an id."""
-    return documents.to_documents(_records(spark, tables_dir))
+    return documents.to_documents(_parsed(spark, tables_dir))
 
 
 def latest_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The latest document per id across the whole topic."""
-    return documents.latest_by_id(_records(spark, tables_dir))
+    return documents.latest_by_id(_parsed(spark, tables_dir))
 
 
 def index_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records without a usable id, written to a rejects table."""
-    rows = documents.rejects(_records(spark, tables_dir))
+    rows = documents.rejects(_parsed(spark, tables_dir))
     path = session.fresh_dir(spark, "rejects")
     rows.write.mode("overwrite").option("compression", "snappy").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
@@ -201,7 +216,7 @@ def ensure_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def index_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The index after upserting every record, written as one new version."""
-    records = _records(spark, tables_dir)
+    records = _parsed(spark, tables_dir)
     base = table_path(tables_dir, "index_docs")
     versions = session.fresh_dir(spark, "index_versions")
     doc_index.upsert_batch(spark, base, versions, records, batch_id=0)

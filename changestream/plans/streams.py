@@ -190,8 +190,8 @@ def stats_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def edits_per_type(stream: DataFrame) -> DataFrame:
     """A user processor: running count of change events per ``type`` field."""
-    kind = F.coalesce(payload.as_text(payload.field(payload.parse("value"), "$.type")), F.lit("parse-error"))
-    counts = stream.select(kind.alias("type")).groupBy("type").count()
+    typed = payload.with_field(stream.select("value"), "type", payload.website_of, "type")
+    counts = typed.groupBy("type").count()
     return counts.select(F.col("type").alias("key"), codec.label_count_json("type", "count").alias("value"))
 
 

@@ -37,6 +37,20 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(ENVELOPE).parquet(path).select(*ENVELOPE_COLUMNS)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a narrow batch scan over the session's cores before heavy per-row work.
+
+    A small table in one large row group scans as one or two tasks, leaving the
+    JSON parsing on one core.  When the scan has fewer splits than the default
+    parallelism, rows are redistributed round-robin; a scan of many files already
+    has more splits than cores and is returned unchanged, with no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def stream_records(spark: SparkSession, path: str, *, files_per_trigger: int | None = None,
                    glob: str | None = None, schema: T.StructType = ENVELOPE) -> DataFrame:
     """Read a record table continuously; every new file becomes part of a micro-batch.

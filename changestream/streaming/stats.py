@@ -141,8 +141,8 @@ def window_counts(stream: DataFrame, key: F.Column, size, late: str = "exact",
 def website_updates(stream: DataFrame, size=stats.WEBSITE_WINDOW, late: str = "exact",
                     strict: bool = False, state_delay: str = "10 minutes") -> DataFrame:
     """Changelog updates: binary key (site, window start) and ``{"website","count"}``."""
-    site = payload.website(payload.parse("value"), strict=strict)
-    counts = window_counts(stream, site, size, late, state_delay)
+    keyed = stats.with_website(stream, strict)
+    counts = window_counts(keyed, F.col("website"), size, late, state_delay)
     start_ms = F.unix_millis("window_start")
     return counts.select(codec.windowed_key(F.col("key"), start_ms).alias("key"),
                          codec.website_count_json(F.col("key"), F.col("count")).alias("value"))

@@ -77,24 +77,33 @@ def current(spark: SparkSession, base: str, versions: str, below: int | None = N
     return documents.merge((read_base(spark, base), True), (deltas, True))
 
 
-def changed_documents(state: DataFrame, records: DataFrame) -> DataFrame:
-    """Documents of ``records`` that win against ``state``: the delta of one batch.
+def changed_documents(state_sets: list[DataFrame], candidates: DataFrame) -> DataFrame:
+    """Documents of ``candidates`` that win against the existing sets: one batch's delta.
 
-    Only the state rows whose id occurs in the batch are merged (a semi-join
-    that adaptive execution broadcasts when the batch's id set is small).
+    Each existing set is first cut to the ids the batch touches (a left-semi
+    join that adaptive execution broadcasts when the batch's id set is small),
+    so untouched documents never reach the shuffle of the merge.
     """
-    candidates = documents.latest_by_id(records)
-    touched = state.join(candidates.select("id"), "id", "left_semi")
-    merged = documents.merge_with_origin((touched, True), (candidates, False))
+    ids = candidates.select("id")
+    touched = [(s.join(ids, "id", "left_semi"), True) for s in state_sets]
+    merged = documents.merge_with_origin(*touched, (candidates, False))
     return merged.filter(~F.col("from_existing")).select(*documents.DOCUMENT_COLUMNS)
 
 
 def upsert_batch(spark: SparkSession, base: str, versions: str, records: DataFrame,
-                 batch_id: int) -> DataFrame:
+                 batch_id: int, staging: str | None = None) -> DataFrame:
     """Write the batch's changed documents as version ``batch_id``; returns what
-    was written, read back."""
-    state = current(spark, base, versions, below=batch_id)
-    delta = changed_documents(state, records)
+    was written, read back.
+
+    The batch's latest document per id is written first to ``staging`` (by
+    default beside the versions, per batch id).  Reading it back parses each
+    record once and keeps the later joins from re-deriving ids from raw JSON.
+    """
+    staged = staging or f"{versions}_staging/batch_id={batch_id}"
+    documents.latest_by_id(records).write.mode("overwrite").parquet(staged)
+    candidates = spark.read.schema(DOCUMENT_SCHEMA).parquet(staged)
+    deltas = read_versions(spark, versions, below=batch_id).select(*documents.DOCUMENT_COLUMNS)
+    delta = changed_documents([read_base(spark, base), deltas], candidates)
     target = f"{versions}/batch_id={batch_id}"
     delta.write.mode("overwrite").option("compression", "snappy").parquet(target)
     return spark.read.schema(DOCUMENT_SCHEMA).parquet(target)

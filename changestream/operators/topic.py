@@ -54,6 +54,24 @@ def resume_from(records: DataFrame, positions: DataFrame) -> DataFrame:
             .drop("_start"))
 
 
+def resume_or_earliest(records: DataFrame, positions: DataFrame | None) -> DataFrame:
+    """Records from stored positions; partitions without one start at the earliest offset."""
+    if positions is None:
+        return records
+    start = positions.select("partition", F.col("committed_offset").alias("_start"))
+    return (records.join(start, "partition", "left")
+            .filter(F.col("_start").isNull() | (F.col("offset") >= F.col("_start")))
+            .drop("_start"))
+
+
+def next_positions(records: DataFrame, group: str, topic_name: str = CHANGE_TOPIC) -> DataFrame:
+    """Commit rows for a group that has read ``records``: per partition, largest offset + 1."""
+    return (records.groupBy("partition").agg((F.max("offset") + 1).alias("committed_offset"))
+            .select(F.lit(group).alias("group_id"), F.lit(topic_name).alias("topic"), "partition",
+                    "committed_offset", F.current_timestamp().alias("committed_at"),
+                    F.lit(None).cast("string").alias("metadata")))
+
+
 def read_or_save_positions(spark, path: str, compute) -> DataFrame:
     """Positions saved at ``path``; computed by ``compute()`` and saved on the first run."""
     try:

@@ -10,6 +10,7 @@ return what was written, read back.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -245,10 +246,32 @@ def delivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return topic.delivery_report(read_table(spark, tables_dir, "keyed_messages"))
 
 
-def replay_earliest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every record of the keyed topic from the earliest position."""
-    return read_records(spark, table_path(tables_dir, "keyed_messages")).select(
-        "key", "value", "partition", "offset")
+def replay(spark: SparkSession, topic_path: str, group: str, work: str,
+           topic_name: str = "keyed-topic") -> DataFrame:
+    """Read a topic for a consumer group and store the group's position after reading.
+
+    Positions are kept in ``work/commits``; partitions the group has never
+    committed are read from their earliest offset.  The records read are
+    written to ``work/read`` first and the commit follows, so a failure between
+    the two re-reads rather than skips.
+    """
+    records = read_records(spark, topic_path)
+    commits_path = f"{work}/commits"
+    try:
+        stored = topic.committed_positions(spark.read.parquet(commits_path), topic_name, group)
+    except AnalysisException:
+        stored = None
+    read = topic.resume_or_earliest(records, stored).select("key", "value", "partition", "offset")
+    read.write.mode("overwrite").parquet(f"{work}/read")
+    done = spark.read.parquet(f"{work}/read")
+    topic.next_positions(done, group, topic_name).write.mode("append").parquet(commits_path)
+    return done
+
+
+def replay_earliest(spark: SparkSession, tables_dir: str, group: str = "replay-console") -> DataFrame:
+    """Every record of the keyed topic: a group with no stored position starts at the
+    earliest offset, and its position is stored after reading."""
+    return replay(spark, table_path(tables_dir, "keyed_messages"), group, session.fresh_dir(spark, "replay"))
 
 
 def format_records(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -57,3 +57,13 @@ def test_unkeyed_publish_keeps_values(spark, odd_dir):
     src = read_records(spark, f"{odd_dir}/change_records.parquet")
     assert sorted(r.value or "\0" for r in out.collect()) == sorted(r.value or "\0" for r in src.collect())
     assert out.groupBy("partition", "offset").count().filter("count > 1").count() == 0
+
+
+def test_replay_stores_position_and_resumes(spark, odd_dir, scratch):
+    path = f"{odd_dir}/keyed_messages.parquet"
+    first = batch.replay(spark, path, "g", f"{scratch}/r1")
+    assert first.count() == read_records(spark, path).count()
+    second = batch.replay(spark, path, "g", f"{scratch}/r1")
+    assert second.count() == 0
+    commits = spark.read.parquet(f"{scratch}/r1/commits")
+    assert commits.filter("group_id = 'g'").count() > 0

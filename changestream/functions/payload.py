@@ -24,9 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-PARSE_ERROR = "parse-error"
-BOT = "bot"
-NON_BOT = "non-bot"
+from changestream.names import BOT, NON_BOT, PARSE_ERROR
 
 # Type names printed by schema_of_variant for whole numbers.
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changestream.functions import payload
+from changestream.names import DOCUMENT_INDEX
 
 DOCUMENT_COLUMNS = ["id", "source", "src_partition", "src_offset"]
 
@@ -35,7 +36,7 @@ def _with_id_only(records: DataFrame, present: bool) -> DataFrame:
     return payload.keep_where(flagged, "_has_id")
 
 
-def to_documents(records: DataFrame, index: str = "wikimedia") -> DataFrame:
+def to_documents(records: DataFrame, index: str = DOCUMENT_INDEX) -> DataFrame:
     """``index, id, source, partition, offset`` for every record that has an id."""
     docs = _with_id_only(records.select("value", "partition", "offset"), present=True)
     return docs.select(F.lit(index).alias("index"), "id", F.col("value").alias("source"), "partition", "offset")

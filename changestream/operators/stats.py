@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from changestream.functions import codec, payload, timewin
 
-TIMESERIES_KEY = "key-to-group"
-WEBSITE_WINDOW = 60_000
-TIMESERIES_WINDOW = 10_000
+from changestream.names import TIMESERIES_KEY
+from changestream.names import TIMESERIES_WINDOW_MS as TIMESERIES_WINDOW
+from changestream.names import WEBSITE_WINDOW_MS as WEBSITE_WINDOW
 
 
 def with_label(records: DataFrame, strict: bool = False, name: str = "bot") -> DataFrame:

@@ -12,7 +12,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-CHANGE_TOPIC = "change.recent"
+from changestream.names import CHANGE_TOPIC
+
 DEFAULT_BUCKET = 1 << 16
 
 

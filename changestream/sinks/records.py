@@ -12,16 +12,13 @@ else.  Readers take the latest record per key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from changestream.operators import topic
 
-# Producer settings of the change feed: 20 ms linger, 32 KiB batches, Snappy.
-FEED_LINGER_MS = 20
-FEED_BATCH_BYTES = 32 * 1024
-FEED_COMPRESSION = "snappy"
+from changestream.names import FEED_BATCH_BYTES, FEED_COMPRESSION, FEED_LINGER_MS
 
 
 def kafka_options(bootstrap_servers: str, topic_name: str) -> dict[str, str]:
@@ -80,28 +77,32 @@ def stamp(records: DataFrame, time_col: str | None = None) -> DataFrame:
     return records.withColumn("timestamp", ts)
 
 
-def changelog_rows(updates: DataFrame, batch_id: int, partitions: int = 1) -> DataFrame:
+def changelog_rows(updates: DataFrame, batch_id: int, partitions: int = 8) -> DataFrame:
     """Envelope rows for one batch of changelog updates (``key, value``).
 
-    The partition is a hash of the key; the offset is ``batch_id * 2**32`` plus
-    the row's rank among the batch's keys in that partition, so later batches
-    always have larger offsets.
+    The partition is a hash of the key.  The offset is ``batch_id * 2**32`` plus a
+    dense number within the partition, so later batches always have larger
+    offsets.  Numbering goes through :func:`topic.assign_offsets` over a hash of
+    the key, which splits a partition into buckets: a backfill of a long history
+    never numbers a whole partition in one task.
     """
-    keyed = updates.withColumn("partition", topic.key_partition(F.col("key"), partitions, F.col("key")))
-    rank = F.row_number().over(Window.partitionBy("partition").orderBy("key")) - 1
-    return keyed.select("key", "value", "partition",
-                        (F.lit(batch_id).cast("long") * F.lit(1 << 32) + rank).alias("offset"),
-                        F.current_timestamp().alias("timestamp"))
+    keyed = (updates
+             .withColumn("partition", topic.key_partition(F.col("key"), partitions, F.col("key")))
+             .withColumn("_h", F.pmod(F.xxhash64(F.col("key")), F.lit(1 << 31))))
+    numbered = topic.assign_offsets(keyed, ["_h"], bucket_size=1 << 16)
+    return numbered.select("key", "value", "partition",
+                           (F.lit(batch_id).cast("long") * F.lit(1 << 32) + F.col("offset")).alias("offset"),
+                           F.current_timestamp().alias("timestamp"))
 
 
-def write_changelog(updates: DataFrame, path: str, batch_id: int, partitions: int = 1) -> None:
+def write_changelog(updates: DataFrame, path: str, batch_id: int, partitions: int = 8) -> None:
     """Write one batch of updates to ``path/batch_id=<n>``, replacing only that batch."""
     (changelog_rows(updates, batch_id, partitions)
      .write.mode("overwrite").option("compression", FEED_COMPRESSION)
      .parquet(f"{path}/batch_id={batch_id}"))
 
 
-def changelog_sink(path: str, partitions: int = 1):
+def changelog_sink(path: str, partitions: int = 8):
     """A ``foreachBatch`` function writing each batch of updates to a changelog table."""
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_changelog(batch, path, batch_id, partitions)

@@ -41,12 +41,13 @@ def spread(df: DataFrame) -> DataFrame:
     """Spread a narrow batch scan over the session's cores before heavy per-row work.
 
     A small table in one large row group scans as one or two tasks, leaving the
-    JSON parsing on one core.  When the scan has fewer splits than the default
-    parallelism, rows are redistributed round-robin; a scan of many files already
-    has more splits than cores and is returned unchanged, with no shuffle.
+    JSON parsing on one core.  When the scan would keep at most a quarter of the
+    cores busy, rows are redistributed round-robin over all of them.  A large
+    table scans as many more splits than there are cores and is returned
+    unchanged, with no shuffle.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    if df.rdd.getNumPartitions() * 4 > cores:
         return df
     return df.repartition(cores)
 
@@ -67,6 +68,25 @@ def stream_records(spark: SparkSession, path: str, *, files_per_trigger: int | N
     return reader.load(path).select(*[f.name for f in schema.fields])
 
 
+def kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
+                 starting_offsets: str = "earliest", max_offsets_per_trigger: int | None = None) -> DataFrame:
+    """A Kafka topic as a stream of envelope rows, keys and values decoded as UTF-8.
+
+    Needs Spark's Kafka connector on the classpath.  ``starting_offsets`` is
+    ``earliest`` (replay), ``latest`` (tail) or a JSON map of partition offsets;
+    ``max_offsets_per_trigger`` bounds each micro-batch.
+    """
+    reader = (spark.readStream.format("kafka")
+              .option("kafka.bootstrap.servers", bootstrap_servers)
+              .option("subscribe", topic)
+              .option("startingOffsets", starting_offsets))
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+    raw = reader.load()
+    return raw.select(raw.key.cast("string").alias("key"), raw.value.cast("string").alias("value"),
+                      "partition", "offset", "timestamp")
+
+
 def stream_table(spark: SparkSession, tables_dir: str, name: str, **kw) -> DataFrame:
     """Stream one named table of a folder of tables, reading only its own file."""
     schema = kw.pop("schema", None) or read_table(spark, tables_dir, name).schema

@@ -37,9 +37,7 @@ from changestream.functions import codec, payload, timewin
 from changestream.operators import stats
 from changestream.sinks import records as sinks
 
-BOT_TOPIC = "wikimedia-stats-bots"
-WEBSITE_TOPIC = "wikimedia-stats-website"
-TIMESERIES_TOPIC = "wikimedia-stats-timeseries"
+from changestream.names import BOT_TOPIC, TIMESERIES_TOPIC, WEBSITE_TOPIC
 
 
 def run_available(query: StreamingQuery) -> StreamingQuery:
@@ -51,7 +49,7 @@ def run_available(query: StreamingQuery) -> StreamingQuery:
 
 
 def start_changelog(updates: DataFrame, sink_path: str, checkpoint: str, name: str,
-                    available_now: bool = True, partitions: int = 1) -> StreamingQuery:
+                    available_now: bool = True, partitions: int = 8) -> StreamingQuery:
     """Start an update-mode query writing ``key, value`` updates to a changelog table."""
     writer = (updates.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)

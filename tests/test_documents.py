@@ -87,3 +87,15 @@ def test_to_documents_keeps_source_bytes(spark, odd_dir):
     docs = documents.to_documents(records)
     joined = docs.join(records, ["partition", "offset"]).filter(F.col("source") != F.col("value"))
     assert joined.count() == 0
+
+
+def test_compaction_keeps_the_index(spark, scratch):
+    base = f"{scratch}/cbase"
+    doc_index.ensure(spark, base)
+    versions = f"{scratch}/cversions"
+    for i, rows in enumerate(UPSERT_BATCHES):
+        doc_index.upsert_batch(spark, base, versions, _batch(spark, rows), i)
+    before = sorted(map(tuple, doc_index.current(spark, base, versions).collect()))
+    new_base = doc_index.compact(spark, base, versions, f"{scratch}/cbase2")
+    after = sorted(map(tuple, doc_index.current(spark, new_base, f"{scratch}/no_versions").collect()))
+    assert after == before

@@ -59,6 +59,19 @@ def start_changelog(updates: DataFrame, sink_path: str, checkpoint: str, name: s
     return writer.start()
 
 
+def read_state(spark, checkpoint: str, operator_id: int = 0) -> DataFrame:
+    """The durable state of a statistic's checkpoint, as of its last committed batch:
+    ``key``, ``value`` (structs of the grouping keys and the aggregate buffer) and
+    ``partition_id``.  This is what a restarted query resumes from."""
+    return (spark.read.format("statestore").option("operatorId", str(operator_id)).load(checkpoint))
+
+
+def bot_state(spark, checkpoint: str) -> DataFrame:
+    """``label, count`` held in the state of a bot-total checkpoint."""
+    return read_state(spark, checkpoint).select(F.col("key.label").alias("label"),
+                                                F.col("value.count").alias("count"))
+
+
 # --- bot totals -------------------------------------------------------------
 
 def bot_updates(stream: DataFrame, strict: bool = False) -> DataFrame:

@@ -111,8 +111,10 @@ def test_restart_resumes_from_state(spark, odd_dir, scratch):
     time.sleep(0.05)
     half.filter(F.col("second")).select(*ENVELOPE.fieldNames()).write.mode("append").parquet(staged)
     final = streams.run_bot_stats(stream_records(spark, staged), work)
-    assert {r.label: r["count"] for r in final.collect()} == \
-        {r.label: r["count"] for r in stats.bot_counts(records).collect()}
+    expected = {r.label: r["count"] for r in stats.bot_counts(records).collect()}
+    assert {r.label: r["count"] for r in final.collect()} == expected
+    state = sstats.bot_state(spark, f"{work}/checkpoints/bots")
+    assert {r.label: r["count"] for r in state.collect()} == expected
 
 
 def test_replay_after_failure_equals_clean_run(spark, odd_dir):

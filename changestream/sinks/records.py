@@ -105,7 +105,13 @@ def write_changelog(updates: DataFrame, path: str, batch_id: int, partitions: in
 def changelog_sink(path: str, partitions: int = 8):
     """A ``foreachBatch`` function writing each batch of updates to a changelog table."""
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_changelog(batch, path, batch_id, partitions)
+        # Numbering reads the updates twice; persisting runs the batch's stateful
+        # plan once, so state is updated exactly once per batch.
+        updates = batch.persist()
+        try:
+            write_changelog(updates, path, batch_id, partitions)
+        finally:
+            updates.unpersist()
     return sink
 
 

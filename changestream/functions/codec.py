@@ -6,7 +6,7 @@ where a record leaves it, at a sink or a report.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -29,6 +29,14 @@ def hex_upper(data) -> Column:
     return F.upper(F.hex(_col(data)))
 
 
+def decode_wire(records: DataFrame, data: str = "data") -> DataFrame:
+    """Records whose value arrived as bytes: ``partition, offset``, the bytes as
+    upper-case hex (``value_hex``) and decoded as UTF-8 text (``value_text``);
+    null stays null."""
+    return records.select("partition", "offset", hex_upper(data).alias("value_hex"),
+                          to_text(data).alias("value_text"))
+
+
 def windowed_key(key, window_start_ms) -> Column:
     """Binary key of a windowed result: UTF-8 key bytes, then the window start
     in epoch milliseconds as a signed 64-bit big-endian integer."""

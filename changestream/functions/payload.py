@@ -165,14 +165,17 @@ def website(v: Column, name: str = "server_name", strict: bool = False) -> Colum
 
 
 def flag_of(x: Column, v: Column, name: str = "bot", strict: bool = False) -> Column:
+    """:func:`as_boolean` in the signature :func:`with_field` expects."""
     return as_boolean(x)
 
 
 def text_of(x: Column, v: Column, name: str = "server_name", strict: bool = False) -> Column:
+    """:func:`as_text` in the signature :func:`with_field` expects."""
     return as_text(x)
 
 
 def id_of(x: Column, v: Column, name: str = "meta.id", strict: bool = False) -> Column:
+    """:func:`as_id` in the signature :func:`with_field` expects."""
     return as_id(x)
 
 
@@ -218,19 +221,16 @@ def status(value="value", name: str = "bot") -> Column:
     """
     raw = _col(value)
     v = parse(raw)
-    empty = raw.isNull() | (raw == "")
-    return (
-        F.when(empty, F.lit("missing"))
-        .when(v.isNull(), F.lit("malformed"))
-        .when(field(v, f"$.{name}").isNull(), F.lit("missing"))
-        .otherwise(F.lit("ok"))
-    )
+    return status_of(field(v, f"$.{name}"), v, raw)
 
 
-def quarantine_reason(value="value") -> Column:
-    """Why no statistic can read a value: ``empty``, ``malformed``, ``not_object``; null if readable."""
+def quarantine_reason(value="value", kind: Column | None = None) -> Column:
+    """Why no statistic can read a value: ``empty``, ``malformed``, ``not_object``; null if readable.
+
+    ``kind`` may pass an already computed :func:`json_type` column.
+    """
     raw = _col(value)
-    kind = json_type(raw)
+    kind = json_type(raw) if kind is None else kind
     return (
         F.when(raw.isNull() | (raw == ""), F.lit("empty"))
         .when(kind.isNull(), F.lit("malformed"))

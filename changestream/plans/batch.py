@@ -163,7 +163,9 @@ def payload_status(spark: SparkSession, tables_dir: str, name: str = "bot") -> D
 def payload_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records no statistic can read, with the reason, written to their own table."""
     reasons = (_parsed(spark, tables_dir)
-               .select("partition", "offset", payload.quarantine_reason("value").alias("reason"), "value")
+               .select("partition", "offset", "value", payload.json_type("value").alias("_kind"))
+               .select("partition", "offset", payload.quarantine_reason("value", F.col("_kind")).alias("reason"),
+                       "value")
                .withColumn("_unreadable", F.col("reason").isNotNull()))
     rows = payload.keep_where(reasons, "_unreadable")
     path = session.fresh_dir(spark, "quarantine")
@@ -181,13 +183,6 @@ def key_by_constant(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.key_by_constant(_records(spark, tables_dir))
 
 
-def decode_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Values encoded as UTF-8 bytes for the wire and decoded back."""
-    wire = _parsed(spark, tables_dir).select("partition", "offset", codec.to_bytes("value").alias("data"))
-    return wire.select("partition", "offset", codec.hex_upper("data").alias("value_hex"),
-                       codec.to_text("data").alias("value_text"))
-
-
 # --- documents -----------------------------------------------------------------
 
 def to_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -45,8 +45,9 @@ def test_offsets_dense_and_in_input_order(spark):
 
 
 def test_decode_round_trip(spark, odd_dir):
-    out = batch.decode_records(spark, odd_dir)
+    from changestream.functions import codec
     src = read_records(spark, f"{odd_dir}/change_records.parquet")
+    out = codec.decode_wire(src.select("partition", "offset", codec.to_bytes("value").alias("data")))
     joined = out.join(src, ["partition", "offset"])
     assert joined.filter(~F.col("value_text").eqNullSafe(F.col("value"))).count() == 0
     assert out.filter(F.col("value_text").isNull() != F.col("value_hex").isNull()).count() == 0

@@ -211,12 +211,14 @@ def ensure_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def index_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The index after upserting every record, written as one new version."""
+    """The index after upserting every record: the changed documents are written as
+    one new version, records without an id to the rejects table beside it."""
     records = _parsed(spark, tables_dir)
     base = table_path(tables_dir, "index_docs")
-    versions = session.fresh_dir(spark, "index_versions")
-    doc_index.upsert_batch(spark, base, versions, records, batch_id=0)
-    return doc_index.current(spark, base, versions)
+    work = session.fresh_dir(spark, "index")
+    documents.rejects(records).write.mode("overwrite").parquet(f"{work}/rejects/batch_id=0")
+    doc_index.upsert_batch(spark, base, f"{work}/versions", records, batch_id=0)
+    return doc_index.current(spark, base, f"{work}/versions")
 
 
 # --- topic bookkeeping -----------------------------------------------------------

@@ -163,3 +163,16 @@ def batch_tail_count(spark, odd_dir):
     from changestream.sources.records import read_table
     pos = topic.committed_positions(read_table(spark, odd_dir, "consumer_offsets"), group="doc-indexer")
     return topic.resume_from(read_records(spark, table_path(odd_dir, "change_records")), pos).count()
+
+
+def test_rerun_batch_overwrites_only_itself(spark, scratch):
+    path = f"{scratch}/changelog"
+    one = spark.createDataFrame([("bot", '{"bot":1}')], "key string, value string")
+    two = spark.createDataFrame([("bot", '{"bot":2}'), ("non-bot", '{"non-bot":5}')], "key string, value string")
+    sinks.write_changelog(one, path, 0)
+    sinks.write_changelog(two, path, 1)
+    sinks.write_changelog(one.selectExpr("key", "'{\"bot\":9}' AS value"), path, 0)
+    rows = sorted((r.batch_id, r.key, r.value) for r in sinks.read_changelog(spark, path).collect())
+    assert rows == [(0, "bot", '{"bot":9}'), (1, "bot", '{"bot":2}'), (1, "non-bot", '{"non-bot":5}')]
+    latest = {r.key: r.value for r in sinks.latest_per_key(sinks.read_changelog(spark, path)).collect()}
+    assert latest == {"bot": '{"bot":2}', "non-bot": '{"non-bot":5}'}

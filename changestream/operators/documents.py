@@ -105,3 +105,23 @@ def latest_by_id(records: DataFrame) -> DataFrame:
 def upsert(index: DataFrame, records: DataFrame) -> DataFrame:
     """The index after upserting the records into it."""
     return merge((index.select(*DOCUMENT_COLUMNS), True), (record_candidates(records), False))
+
+
+def resent_events(records: DataFrame) -> DataFrame:
+    """Events delivered at more than one position under the same id.
+
+    ``id, deliveries, versions, first_offset, last_offset``: distinct positions
+    (partition, offset) holding the id, distinct bodies among them, and the
+    offset range.  Copies stored twice at one position count once.  Positions
+    are first reduced per ``(id, partition, offset)``, then per id, so a hot
+    id is pre-aggregated in every task.
+    """
+    ids = _with_id_only(records.select("value", "partition", "offset"), present=True)
+    per_position = ids.groupBy("id", "partition", "offset").agg(F.max("value").alias("value"))
+    per_id = per_position.groupBy("id").agg(
+        F.count(F.lit(1)).alias("deliveries"),
+        F.countDistinct("value").alias("versions"),
+        F.min("offset").alias("first_offset"),
+        F.max("offset").alias("last_offset"),
+    )
+    return per_id.filter(F.col("deliveries") > 1)

@@ -195,6 +195,11 @@ def latest_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     return documents.latest_by_id(_parsed(spark, tables_dir))
 
 
+def resent_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids delivered at more than one position, with how many distinct bodies."""
+    return documents.resent_events(_parsed(spark, tables_dir))
+
+
 def index_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records without a usable id, written to a rejects table."""
     rows = documents.rejects(_parsed(spark, tables_dir))

@@ -99,3 +99,17 @@ def test_compaction_keeps_the_index(spark, scratch):
     new_base = doc_index.compact(spark, base, versions, f"{scratch}/cbase2")
     after = sorted(map(tuple, doc_index.current(spark, new_base, f"{scratch}/no_versions").collect()))
     assert after == before
+
+
+def test_resent_events_match_brute_force(spark, odd_dir):
+    records = read_records(spark, table_path(odd_dir, "change_records"))
+    positions = {}
+    for r in records.select("value", "partition", "offset").collect():
+        i = rules.doc_id(r.value)
+        if i is not None:
+            positions.setdefault(i, {})[(r.partition, r.offset)] = r.value
+    expected = {i: (len(p), len(set(p.values())), min(o for _, o in p), max(o for _, o in p))
+                for i, p in positions.items() if len(p) > 1}
+    got = {r.id: (r.deliveries, r.versions, r.first_offset, r.last_offset)
+           for r in documents.resent_events(records).collect()}
+    assert expected and got == expected

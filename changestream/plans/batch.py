@@ -104,6 +104,11 @@ def late_drop_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lateness.late_report(_records(spark, tables_dir), stats.TIMESERIES_WINDOW)
 
 
+def lateness_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per partition: records, drops by 10 s and 60 s zero-grace windows, largest delay."""
+    return lateness.lateness_profile(_records(spark, tables_dir))
+
+
 def windowed_changelog_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final per-site minute counts written with binary windowed keys; read back as hex."""
     counts = stats.website_counts(_parsed(spark, tables_dir))

@@ -6,8 +6,8 @@ one complete JSON value is ignored, a repeated field keeps its last value
 (see :func:`changestream.session.prepare`), and null, empty, invalid or
 single-quoted text gives a null variant ("unreadable").
 
-Field coercion follows the rules of the usual Java JSON tree API that the
-statistics were first written against:
+Field coercion follows the conversions of a JSON tree API (``asBoolean``,
+``asText``), so a change event reads the same here as in a JVM consumer:
 
 * as boolean: JSON ``true``; a string equal to ``true`` after trimming
   (case matters); a non-zero integer.  Everything else is false.

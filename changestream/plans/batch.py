@@ -10,6 +10,8 @@ return what was written, read back.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -259,8 +261,9 @@ def replay(spark: SparkSession, topic_path: str, group: str, work: str,
 
     Positions are kept in ``work/commits``; partitions the group has never
     committed are read from their earliest offset.  The records read are
-    written to ``work/read`` first and the commit follows, so a failure between
-    the two re-reads rather than skips.
+    written to a new ``work/read-<id>`` folder first and the commit follows, so
+    a failure between the two re-reads rather than skips; nothing already in
+    ``work`` is replaced.
     """
     records = read_records(spark, topic_path)
     commits_path = f"{work}/commits"
@@ -269,8 +272,9 @@ def replay(spark: SparkSession, topic_path: str, group: str, work: str,
     except AnalysisException:
         stored = None
     read = topic.resume_or_earliest(records, stored).select("key", "value", "partition", "offset")
-    read.write.mode("overwrite").parquet(f"{work}/read")
-    done = spark.read.parquet(f"{work}/read")
+    target = f"{work}/read-{uuid.uuid4().hex}"
+    read.write.mode("errorifexists").parquet(target)
+    done = spark.read.parquet(target)
     topic.next_positions(done, group, topic_name).write.mode("append").parquet(commits_path)
     return done
 

@@ -37,7 +37,9 @@ class DocumentIndexer:
     """``foreachBatch`` function upserting each batch into a document index.
 
     ``base`` is the index's base table and ``out_dir`` holds its versions plus
-    the rejects, batch counts and commit tables.  ``fail_before_commit`` lists
+    the rejects, batch counts and commit tables.  The indexer owns ``out_dir``:
+    it writes only ``batch_id=<n>`` folders there, and replaces one only when
+    the same batch is replayed.  ``fail_before_commit`` lists
     batch ids whose first attempt fails after writing, for recovery drills.
     """
 

@@ -5,6 +5,7 @@ from changestream.operators import documents
 from changestream.sinks import index as doc_index
 from changestream.sources.records import read_records, table_path
 
+# Two made-up upsert batches on one partition: a document replaced, a repeated id, no id.
 UPSERT_BATCHES = [
     [(0, '{"meta":{"id":"a"},"n":1,"old":true}'), (1, '{"meta":{"id":"b"},"n":1}'),
      (2, '{"meta":{"id":"b"},"n":2}')],

@@ -5,6 +5,7 @@ import payload_rules as rules
 from changestream.functions import payload
 from changestream.sources.records import read_records, table_path
 
+# Made-up field values and payloads for the test, covering every coercion branch.
 FIELD_CASES = [
     # (JSON of the field, label, server_name text)
     ("true", "bot", "true"),

@@ -55,6 +55,7 @@ def test_streams_equal_batch_over_several_files(spark, odd_dir, scratch):
 
 
 def _arrivals(spark, folder):
+    # Made-up arrival sequence, one file per batch: seconds after 2024-01-01T00:00:00Z.
     seconds = [[1, 12, 3], [4], [5], [20, 19]]
     offset = 0
     for group in seconds:

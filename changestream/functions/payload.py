@@ -199,10 +199,18 @@ def with_field(df, out: str, derive, name: str, value: str = "value", strict: bo
     optimizer keeps them as single evaluations rather than inlining them into
     every branch of the coercion.
     """
-    staged = (df.withColumn("_payload", parse(value))
-              .withColumn("_field", field(F.col("_payload"), f"$.{name}")))
-    return (staged.withColumn(out, derive(F.col("_field"), F.col("_payload"), name, strict))
-            .drop("_payload", "_field"))
+    return with_fields(df, {out: (derive, name)}, value, strict)
+
+
+def with_fields(df, outputs: dict, value: str = "value", strict: bool = False):
+    """Several derived columns from one parse: ``outputs`` maps each new column
+    to ``(derive, field name)`` as in :func:`with_field`."""
+    staged = df.withColumn("_payload", parse(value))
+    for i, (_, name) in enumerate(outputs.values()):
+        staged = staged.withColumn(f"_field{i}", field(F.col("_payload"), f"$.{name}"))
+    for i, (out, (derive, name)) in enumerate(outputs.items()):
+        staged = staged.withColumn(out, derive(F.col(f"_field{i}"), F.col("_payload"), name, strict))
+    return staged.drop("_payload", *[f"_field{i}" for i in range(len(outputs))])
 
 
 def status_of(x: Column, v: Column, raw: Column) -> Column:

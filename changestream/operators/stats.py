@@ -13,12 +13,12 @@ is pre-summed in every map task and never lands whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from changestream.functions import codec, payload, timewin
 
-from changestream.names import TIMESERIES_KEY
+from changestream.names import BOT_FIELD, SITE_FIELD, TIMESERIES_KEY
 from changestream.names import TIMESERIES_WINDOW_MS as TIMESERIES_WINDOW
 from changestream.names import WEBSITE_WINDOW_MS as WEBSITE_WINDOW
 
@@ -117,3 +117,31 @@ def key_by_site(records: DataFrame, strict: bool = False) -> DataFrame:
     """Re-key every record by its website (or parse-error); value and time kept."""
     return (with_website(records, strict)
             .select("partition", "offset", F.col("website").alias("key"), "value", "timestamp"))
+
+
+def bot_share_by_site(records: DataFrame) -> DataFrame:
+    """``website, events, bot_events, bot_share`` over all time.
+
+    Unreadable payloads count under the website ``parse-error`` with no bot
+    events.  Both fields are read from one parse of each value.
+    """
+    labelled = payload.with_fields(records.select("value"), {
+        "website": (payload.website_of, SITE_FIELD), "label": (payload.label_of, BOT_FIELD)})
+    return (labelled.groupBy("website")
+            .agg(F.count(F.lit(1)).alias("events"),
+                 F.sum((F.col("label") == F.lit("bot")).cast("long")).alias("bot_events"))
+            .withColumn("bot_share", F.col("bot_events") / F.col("events")))
+
+
+def top_sites_hourly(records: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` websites with most events in each hour: ``hour_start_ms, rank,
+    website, count``; ties go to the website name in order.
+
+    Counting is a partial aggregate per (hour, website); only those counts are
+    ranked, one small group of websites per hour.
+    """
+    counts = website_counts(records, size=3_600_000).withColumnRenamed("window_start_ms", "hour_start_ms")
+    order = Window.partitionBy("hour_start_ms").orderBy(F.desc("count"), F.asc("website"))
+    return (counts.withColumn("rank", F.row_number().over(order))
+            .filter(F.col("rank") <= k)
+            .select("hour_start_ms", "rank", "website", "count"))

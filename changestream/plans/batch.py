@@ -69,6 +69,16 @@ def event_timeseries_no_grace(spark: SparkSession, tables_dir: str) -> DataFrame
     return stats.timeseries_rows(counts)
 
 
+def bot_share_by_site(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events, bot events and bot share per website."""
+    return stats.bot_share_by_site(_parsed(spark, tables_dir))
+
+
+def top_sites_hourly(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The ten busiest websites of every hour."""
+    return stats.top_sites_hourly(_parsed(spark, tables_dir), k)
+
+
 def bot_counts_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bot totals as changelog records ``{"<label>":n}``."""
     return stats.bot_counts_json(stats.bot_counts(_parsed(spark, tables_dir)))

@@ -48,3 +48,26 @@ def test_windowed_changelog_keys(spark, odd_dir):
         expected[key.hex().upper()] = {"website": site, "count": n}
     got = {r.key_hex: json.loads(r.value) for r in batch.windowed_changelog_sink(spark, odd_dir).collect()}
     assert got == expected
+
+
+def test_bot_share_by_site(spark, odd_dir):
+    events, bots = Counter(), Counter()
+    for r in _rows(spark, odd_dir):
+        site = rules.website(r.value)
+        events[site] += 1
+        bots[site] += rules.label(r.value) == "bot"
+    got = {r.website: (r.events, r.bot_events) for r in batch.bot_share_by_site(spark, odd_dir).collect()}
+    assert got == {s: (events[s], bots[s]) for s in events}
+
+
+def test_top_sites_hourly(spark, odd_dir):
+    counts = Counter()
+    for r in _rows(spark, odd_dir):
+        counts[((r.us - r.us % 3_600_000_000) // 1000, rules.website(r.value))] += 1
+    by_hour = defaultdict(list)
+    for (hour, site), n in counts.items():
+        by_hour[hour].append((-n, site))
+    expected = {(h, i + 1, site, -n) for h, items in by_hour.items()
+                for i, (n, site) in enumerate(sorted(items)[:10])}
+    got = {(r.hour_start_ms, r.rank, r.website, r["count"]) for r in batch.top_sites_hourly(spark, odd_dir).collect()}
+    assert got == expected

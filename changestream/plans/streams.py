@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from changestream import session
 from changestream.functions import codec, payload
+from changestream.names import BOT_TOPIC, TIMESERIES_TOPIC, WEBSITE_TOPIC
 from changestream.operators import lateness, stats, topic
 from changestream.sinks import index as doc_index
 from changestream.sinks import records as sinks
@@ -49,14 +50,14 @@ def stream_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_bot_stats(stream: DataFrame, work: str, strict: bool = False) -> DataFrame:
     """Run the bot-total changelog to the end of input; ``label, count, value``."""
-    query = sstats.start_changelog(sstats.bot_updates(stream, strict), f"{work}/{sstats.BOT_TOPIC}",
+    query = sstats.start_changelog(sstats.bot_updates(stream, strict), f"{work}/{BOT_TOPIC}",
                                    f"{work}/checkpoints/bots", "bot-stats")
     sstats.run_available(query)
     return bot_totals(stream.sparkSession, work)
 
 
 def bot_totals(spark: SparkSession, work: str) -> DataFrame:
-    latest = sinks.latest_per_key(sinks.read_changelog(spark, f"{work}/{sstats.BOT_TOPIC}"))
+    latest = sinks.latest_per_key(sinks.read_changelog(spark, f"{work}/{BOT_TOPIC}"))
     return sstats.bot_totals_from_changelog(latest)
 
 
@@ -107,7 +108,7 @@ def website_stats_stream(spark: SparkSession, tables_dir: str, late: str = "exac
     """Per-site minute counts with zero-grace late handling, as a windowed changelog."""
     work = session.fresh_dir(spark, "website_stats")
     updates = sstats.website_updates(change_stream(spark, tables_dir), late=late)
-    return website_rows(_run_windowed(updates, work, sstats.WEBSITE_TOPIC, "website-stats"))
+    return website_rows(_run_windowed(updates, work, WEBSITE_TOPIC, "website-stats"))
 
 
 def website_counts_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -120,7 +121,7 @@ def timeseries_stats_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten-second global counts with zero-grace late handling, as a JSON time series."""
     work = session.fresh_dir(spark, "timeseries_stats")
     updates = sstats.timeseries_updates(change_stream(spark, tables_dir))
-    return timeseries_rows(_run_windowed(updates, work, sstats.TIMESERIES_TOPIC, "timeseries-stats"))
+    return timeseries_rows(_run_windowed(updates, work, TIMESERIES_TOPIC, "timeseries-stats"))
 
 
 def tail_latest(spark: SparkSession, tables_dir: str, group: str = "doc-indexer",
@@ -270,12 +271,12 @@ def stats_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     ts_counts = ts_kept.groupBy("window_start_ms").agg(F.count(F.lit(1)).alias("event_count"))
     series = stats.timeseries_json(ts_counts).select(
         codec.windowed_key(F.lit(stats.TIMESERIES_KEY), "window_start_ms").alias("key"), "value")
-    sinks.write_changelog(bots, f"{work}/{sstats.BOT_TOPIC}", 0)
-    sinks.write_changelog(site, f"{work}/{sstats.WEBSITE_TOPIC}", 0)
-    sinks.write_changelog(series, f"{work}/{sstats.TIMESERIES_TOPIC}", 0)
-    out = sinks.read_changelog(spark, f"{work}/{sstats.BOT_TOPIC}").select(
-        F.lit(sstats.BOT_TOPIC).alias("topic"), codec.hex_upper(codec.to_bytes("key")).alias("key_hex"), "value")
-    for name in (sstats.WEBSITE_TOPIC, sstats.TIMESERIES_TOPIC):
+    sinks.write_changelog(bots, f"{work}/{BOT_TOPIC}", 0)
+    sinks.write_changelog(site, f"{work}/{WEBSITE_TOPIC}", 0)
+    sinks.write_changelog(series, f"{work}/{TIMESERIES_TOPIC}", 0)
+    out = sinks.read_changelog(spark, f"{work}/{BOT_TOPIC}").select(
+        F.lit(BOT_TOPIC).alias("topic"), codec.hex_upper(codec.to_bytes("key")).alias("key_hex"), "value")
+    for name in (WEBSITE_TOPIC, TIMESERIES_TOPIC):
         out = out.unionByName(sinks.read_changelog(spark, f"{work}/{name}", T.BinaryType()).select(
             F.lit(name).alias("topic"), codec.hex_upper("key").alias("key_hex"), "value"))
     return out

@@ -15,8 +15,13 @@ Late records of the windowed statistics are handled by one of two policies:
   which emits kept counts per (key, window) rather than rows, and a native
   update-mode aggregation sums them.  Its state is evicted by an event-time
   watermark ``state_delay`` behind the newest window, which must exceed the
-  clock skew between partitions.  Work per task is bounded by the
-  micro-batch size (``files_per_trigger``).
+  clock skew between partitions.  The rule is sequential within a topic
+  partition by definition, so one task handles one partition's share of a
+  micro-batch, as one consumer thread handles one partition.  That share is
+  bounded by the trigger size (``files_per_trigger``, or
+  ``maxOffsetsPerTrigger`` on Kafka) and by what one partition can carry, not
+  by the size of the topic; batch backfills use the bucketed form in
+  :mod:`changestream.operators.lateness`, which has no such bound.
 * ``watermark`` -- Spark's global event-time watermark with zero delay.  It
   needs no per-partition state and scales freely, but it moves only between
   micro-batches, so it may count records the exact rule would drop.
@@ -33,12 +38,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState
 
-from changestream.functions import codec, payload, timewin
+from changestream.functions import codec, timewin
 from changestream.operators import stats
 from changestream.sinks import records as sinks
 
-from changestream.names import BOT_TOPIC, TIMESERIES_TOPIC, WEBSITE_TOPIC
-
 
 def run_available(query: StreamingQuery) -> StreamingQuery:
     """Wait for a query started with ``availableNow`` to finish; re-raise its error."""

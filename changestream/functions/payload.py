@@ -192,25 +192,80 @@ def keep_where(df, flag: str):
     return df.select("*", one.alias("_kept")).drop("_kept", flag)
 
 
-def with_field(df, out: str, derive, name: str, value: str = "value", strict: bool = False):
+def with_field(df, out: str, derive, name: str, value: str = "value", strict: bool = False,
+               readable: bool = False):
     """Add column ``out`` derived from one payload field, parsing each value once.
 
-    The parse and the field lookup are staged as their own columns so the
-    optimizer keeps them as single evaluations rather than inlining them into
-    every branch of the coercion.
+    See :func:`with_fields`.
     """
-    return with_fields(df, {out: (derive, name)}, value, strict)
-
-
-def with_fields(df, outputs: dict, value: str = "value", strict: bool = False):
-    """Several derived columns from one parse: ``outputs`` maps each new column
-    to ``(derive, field name)`` as in :func:`with_field`."""
-    staged = df.withColumn("_payload", parse(value))
-    for i, (_, name) in enumerate(outputs.values()):
-        staged = staged.withColumn(f"_field{i}", field(F.col("_payload"), f"$.{name}"))
+    return with_fields(df, {out: (derive, name)}, value, strict, readable)
+
+
+# JSON reader options matching try_parse_json: strict JSON only.
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
+                "allowUnquotedFieldNames": "false", "allowComments": "false"}
+
+
+def _field_schema(paths: list[str]) -> str:
+    """A from_json schema with a VARIANT leaf at each dotted path."""
+    def build(tree: dict) -> str:
+        parts = []
+        for key, sub in tree.items():
+            parts.append(f"`{key}`: " + ("variant" if not sub else f"struct<{build(sub)}>"))
+        return ", ".join(parts)
+    tree: dict = {}
+    for path in paths:
+        node = tree
+        for key in path.split("."):
+            node = node.setdefault(key, {})
+    return f"struct<{build(tree)}>"
+
+
+def _leaf(col: Column, path: str) -> Column:
+    for key in path.split("."):
+        col = col.getField(key)
+    return col
+
+
+def with_fields(df, outputs: dict, value: str = "value", strict: bool = False, readable: bool = False):
+    """Several derived columns from one read of each value.
+
+    ``outputs`` maps each new column to ``(derive, field path)``; ``derive(x, v,
+    name, strict)`` gets the field as a variant ``x`` (null when absent) and the
+    parsed payload ``v``.  Intermediate values are staged as their own columns,
+    so the optimizer evaluates them once rather than inlining them into every
+    branch of the coercion.
+
+    Unless ``strict`` or ``readable`` asks whether the whole value is readable
+    JSON, only the requested fields are read (``from_json`` into variants),
+    which skips building a variant of the whole document.  A value that is not
+    valid JSON, or not an object, then gives null fields, just as with a full
+    parse.  Nested paths get their own read, so a mistyped parent cannot hide a
+    sibling field.
+    """
+    names = [name for _, name in outputs.values()]
+    staged = df
+    temp = []
+    if strict or readable:
+        staged = staged.withColumn("_payload", parse(value))
+        temp.append("_payload")
+        for i, name in enumerate(names):
+            staged = staged.withColumn(f"_field{i}", field(F.col("_payload"), f"$.{name}"))
+        payload_col = F.col("_payload")
+    else:
+        flat = [n for n in names if "." not in n]
+        groups = ([flat] if flat else []) + [[n] for n in names if "." in n]
+        for g, group in enumerate(groups):
+            staged = staged.withColumn(f"_read{g}", F.from_json(_col(value), _field_schema(group), _STRICT_JSON))
+            temp.append(f"_read{g}")
+        where = {n: g for g, group in enumerate(groups) for n in group}
+        for i, name in enumerate(names):
+            staged = staged.withColumn(f"_field{i}", _leaf(F.col(f"_read{where[name]}"), name))
+        payload_col = F.lit(None)
+    temp += [f"_field{i}" for i in range(len(names))]
     for i, (out, (derive, name)) in enumerate(outputs.items()):
-        staged = staged.withColumn(out, derive(F.col(f"_field{i}"), F.col("_payload"), name, strict))
-    return staged.drop("_payload", *[f"_field{i}" for i in range(len(outputs))])
+        staged = staged.withColumn(out, derive(F.col(f"_field{i}"), payload_col, name, strict))
+    return staged.drop(*temp)
 
 
 def status_of(x: Column, v: Column, raw: Column) -> Column:

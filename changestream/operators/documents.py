@@ -111,16 +111,19 @@ def resent_events(records: DataFrame) -> DataFrame:
     """Events delivered at more than one position under the same id.
 
     ``id, deliveries, versions, first_offset, last_offset``: distinct positions
-    (partition, offset) holding the id, distinct bodies among them, and the
-    offset range.  Copies stored twice at one position count once.  Positions
+    (partition, offset) holding the id, distinct bodies among them (a null
+    body counts as none), and the offset range.  Copies stored twice at one position count once.  Positions
     are first reduced per ``(id, partition, offset)``, then per id, so a hot
     id is pre-aggregated in every task.
     """
     ids = _with_id_only(records.select("value", "partition", "offset"), present=True)
-    per_position = ids.groupBy("id", "partition", "offset").agg(F.max("value").alias("value"))
+    # Bodies are compared by SHA-256 digest: 32 bytes cross the shuffles instead
+    # of the whole text, and distinct digests are distinct bodies.
+    digests = ids.select("id", "partition", "offset", F.unhex(F.sha2(F.col("value"), 256)).alias("digest"))
+    per_position = digests.groupBy("id", "partition", "offset").agg(F.max("digest").alias("digest"))
     per_id = per_position.groupBy("id").agg(
         F.count(F.lit(1)).alias("deliveries"),
-        F.countDistinct("value").alias("versions"),
+        F.countDistinct("digest").alias("versions"),
         F.min("offset").alias("first_offset"),
         F.max("offset").alias("last_offset"),
     )

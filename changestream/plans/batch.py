@@ -143,9 +143,10 @@ def parse_payload(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _per_record(spark, tables_dir, "json_type", payload.json_type("value"))
 
 
-def _per_field(spark: SparkSession, tables_dir: str, out: str, derive, name: str) -> DataFrame:
+def _per_field(spark: SparkSession, tables_dir: str, out: str, derive, name: str,
+               readable: bool = False) -> DataFrame:
     records = _parsed(spark, tables_dir).select("partition", "offset", "value")
-    return payload.with_field(records, out, derive, name).select("partition", "offset", out)
+    return payload.with_field(records, out, derive, name, readable=readable).select("partition", "offset", out)
 
 
 def extract_boolean(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -174,7 +175,7 @@ def payload_status(spark: SparkSession, tables_dir: str, name: str = "bot") -> D
     """ok / malformed / missing for one payload field (default bot) of each record."""
     def derive(x, v, _name, _strict):
         return payload.status_of(x, v, F.col("value"))
-    return _per_field(spark, tables_dir, "status", derive, name)
+    return _per_field(spark, tables_dir, "status", derive, name, readable=True)
 
 
 def payload_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:

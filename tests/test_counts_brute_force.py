@@ -71,3 +71,20 @@ def test_top_sites_hourly(spark, odd_dir):
                 for i, (n, site) in enumerate(sorted(items)[:10])}
     got = {(r.hour_start_ms, r.rank, r.website, r["count"]) for r in batch.top_sites_hourly(spark, odd_dir).collect()}
     assert got == expected
+
+
+def test_per_record_jobs_match_the_rules(spark, odd_dir):
+    values = {(r.partition, r.offset): r.value for r in _rows(spark, odd_dir)}
+    checks = [
+        (batch.extract_boolean, "bot", lambda v: rules.as_boolean(rules.get(v, "bot"))),
+        (batch.extract_text, "server_name", lambda v: rules.as_text(rules.get(v, "server_name"))),
+        (batch.extract_id, "id", rules.doc_id),
+        (batch.classify_bot, "label", rules.label),
+        (batch.payload_status, "status", rules.status),
+        (batch.parse_payload, "json_type", rules.json_type),
+    ]
+    for job, column, rule in checks:
+        for r in job(spark, odd_dir).collect():
+            assert r[column] == rule(values[(r.partition, r.offset)]), (job.__name__, r)
+    for r in batch.key_by_site(spark, odd_dir).collect():
+        assert r.key == rules.website(r.value)

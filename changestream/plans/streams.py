@@ -207,11 +207,15 @@ def custom_processor(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- document indexer -----------------------------------------------------------------
 
-def _indexer_stream(spark: SparkSession, tables_dir: str, group: str | None) -> DataFrame:
+def _indexer_stream(spark: SparkSession, tables_dir: str, group: str | None, work: str) -> DataFrame:
+    """The change stream from the group's start positions, saved once beside the
+    checkpoint so that later commits to the log cannot move the start of a run."""
     stream = change_stream(spark, tables_dir)
     if group is None:
         return stream
-    positions = topic.committed_positions(read_table(spark, tables_dir, "consumer_offsets"), group=group)
+    positions = topic.read_or_save_positions(
+        spark, f"{work}/start_positions",
+        lambda: topic.committed_positions(read_table(spark, tables_dir, "consumer_offsets"), group=group))
     return topic.resume_from(stream, positions)
 
 
@@ -230,11 +234,11 @@ def run_indexer(spark: SparkSession, tables_dir: str, group: str | None = "doc-i
                                       fail_before_commit=set(fail_before_commit or ()))
     checkpoint = f"{work}/checkpoint"
     try:
-        sstats.run_available(doc_indexer.start(_indexer_stream(spark, tables_dir, group), job, checkpoint))
+        sstats.run_available(doc_indexer.start(_indexer_stream(spark, tables_dir, group, work), job, checkpoint))
     except (StreamingQueryException, doc_indexer.InjectedFailure):
         if not fail_before_commit:
             raise
-        sstats.run_available(doc_indexer.start(_indexer_stream(spark, tables_dir, group), job, checkpoint))
+        sstats.run_available(doc_indexer.start(_indexer_stream(spark, tables_dir, group, work), job, checkpoint))
     return job
 
 

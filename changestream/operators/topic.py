@@ -8,6 +8,8 @@ are valid positions.  Topic names compare exactly.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -73,6 +75,18 @@ def next_positions(records: DataFrame, group: str, topic_name: str = CHANGE_TOPI
                     F.lit(None).cast("string").alias("metadata")))
 
 
+def kafka_starting_offsets(positions: DataFrame, topic_name: str) -> str:
+    """``startingOffsets`` JSON for Spark's Kafka source from ``partition,
+    committed_offset`` rows, e.g. ``{"change.recent":{"0":42,"1":7}}``.
+
+    Positions are one row per topic partition, so collecting them is bounded by
+    the partition count; the connector needs them as text on the driver.
+    """
+    rows = positions.select("partition", "committed_offset").collect()
+    return json.dumps({topic_name: {str(r.partition): int(r.committed_offset) for r in rows}},
+                      separators=(",", ":"), sort_keys=True)
+
+
 def read_or_save_positions(spark, path: str, compute) -> DataFrame:
     """Positions saved at ``path``; computed by ``compute()`` and saved on the first run."""
     try:

@@ -14,8 +14,11 @@ Late records of the windowed statistics are handled by one of two policies:
   micro-batch is filtered by ``applyInPandasWithState`` grouped by partition,
   which emits kept counts per (key, window) rather than rows, and a native
   update-mode aggregation sums them.  Its state is evicted by an event-time
-  watermark ``state_delay`` behind the newest window, which must exceed the
-  clock skew between partitions.  The rule is sequential within a topic
+  watermark ``state_delay`` (default one hour) behind the newest window.  The
+  delay must exceed the time skew between partitions within a micro-batch,
+  or kept records of a lagging partition would meet a watermark moved by the
+  others.  It costs only state retention, one row per key and open window,
+  and never delays output.  The rule is sequential within a topic
   partition by definition, so one task handles one partition's share of a
   micro-batch, as one consumer thread handles one partition.  That share is
   bounded by the trigger size (``files_per_trigger``, or
@@ -123,7 +126,7 @@ def _zero_grace_filter(width_us: int) -> Callable:
     return keep
 
 
-def exact_window_counts(stream: DataFrame, key: F.Column, size, state_delay: str = "10 minutes") -> DataFrame:
+def exact_window_counts(stream: DataFrame, key: F.Column, size, state_delay: str = "1 hour") -> DataFrame:
     """``key, window_start, count`` of records the exact zero-grace rule keeps."""
     width_us = timewin.size_ms(size) * 1000
     slim = stream.select("partition", "offset", F.unix_micros("timestamp").alias("us"), key.alias("key"))
@@ -142,7 +145,7 @@ def watermark_window_counts(stream: DataFrame, key: F.Column, size, delay: str =
 
 
 def window_counts(stream: DataFrame, key: F.Column, size, late: str = "exact",
-                  state_delay: str = "10 minutes") -> DataFrame:
+                  state_delay: str = "1 hour") -> DataFrame:
     if late == "exact":
         return exact_window_counts(stream, key, size, state_delay)
     if late == "watermark":
@@ -153,7 +156,7 @@ def window_counts(stream: DataFrame, key: F.Column, size, late: str = "exact",
 # --- website and time-series statistics ---------------------------------------
 
 def website_updates(stream: DataFrame, size=stats.WEBSITE_WINDOW, late: str = "exact",
-                    strict: bool = False, state_delay: str = "10 minutes") -> DataFrame:
+                    strict: bool = False, state_delay: str = "1 hour") -> DataFrame:
     """Changelog updates: binary key (site, window start) and ``{"website","count"}``."""
     keyed = stats.with_website(stream, strict)
     counts = window_counts(keyed, F.col("website"), size, late, state_delay)
@@ -163,7 +166,7 @@ def website_updates(stream: DataFrame, size=stats.WEBSITE_WINDOW, late: str = "e
 
 
 def timeseries_updates(stream: DataFrame, size=stats.TIMESERIES_WINDOW, late: str = "exact",
-                       state_delay: str = "10 minutes") -> DataFrame:
+                       state_delay: str = "1 hour") -> DataFrame:
     """Changelog updates: binary key (``key-to-group``, window start) and the time-series JSON."""
     width = timewin.size_ms(size)
     counts = window_counts(stream, F.lit(stats.TIMESERIES_KEY), size, late, state_delay)

@@ -177,3 +177,30 @@ def test_rerun_batch_overwrites_only_itself(spark, scratch):
     assert rows == [(0, "bot", '{"bot":9}'), (1, "bot", '{"bot":2}'), (1, "non-bot", '{"non-bot":5}')]
     latest = {r.key: r.value for r in sinks.latest_per_key(sinks.read_changelog(spark, path)).collect()}
     assert latest == {"bot": '{"bot":2}', "non-bot": '{"non-bot":5}'}
+
+
+def test_exact_website_stream_survives_restart(spark, odd_dir, scratch):
+    records = read_records(spark, table_path(odd_dir, "change_records"))
+    folder = f"{scratch}/site_input"
+    bounds = records.groupBy("partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"))
+    chunked = records.join(bounds, "partition").withColumn(
+        "chunk", F.floor((F.col("offset") - F.col("lo")) * 4 / (F.col("hi") - F.col("lo") + 1)))
+    work = f"{scratch}/site_restart"
+
+    def run():
+        stream = stream_records(spark, folder, files_per_trigger=1)
+        q = sstats.start_changelog(sstats.website_updates(stream), f"{work}/topic", f"{work}/checkpoint",
+                                   "site-restart")
+        sstats.run_available(q)
+
+    for c in range(4):
+        chunked.filter(F.col("chunk") == c).select(*ENVELOPE.fieldNames()).coalesce(1) \
+            .write.mode("append").parquet(folder)
+        time.sleep(0.05)
+        if c in (1, 3):
+            run()
+    got = {(r.website, r.window_start_ms): r["count"]
+           for r in streams.website_rows(_windowed(spark, f"{work}/topic")).collect()}
+    expected = {(r.website, r.window_start_ms): r["count"]
+                for r in batch.website_counts_no_grace(spark, odd_dir).collect()}
+    assert got == expected

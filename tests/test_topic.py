@@ -68,3 +68,12 @@ def test_replay_stores_position_and_resumes(spark, odd_dir, scratch):
     assert second.count() == 0
     commits = spark.read.parquet(f"{scratch}/r1/commits")
     assert commits.filter("group_id = 'g'").count() > 0
+
+
+def test_kafka_starting_offsets(spark, odd_dir):
+    commits = read_table(spark, odd_dir, "consumer_offsets")
+    pos = topic.committed_positions(commits, group="doc-indexer")
+    text = topic.kafka_starting_offsets(pos, "change.recent")
+    import json
+    parsed = json.loads(text)
+    assert parsed["change.recent"] == {str(r.partition): r.committed_offset for r in pos.collect()}

@@ -204,3 +204,18 @@ def test_exact_website_stream_survives_restart(spark, odd_dir, scratch):
     expected = {(r.website, r.window_start_ms): r["count"]
                 for r in batch.website_counts_no_grace(spark, odd_dir).collect()}
     assert got == expected
+
+
+def test_strict_indexer_fails_on_a_record_without_id(spark, scratch):
+    import pytest
+    from changestream.sinks import index as doc_index
+    from changestream.streaming import indexer as doc_indexer
+    folder = f"{scratch}/strict_docs"
+    # Made-up records for the test: one with an id, one without.
+    spark.createDataFrame([(None, '{"meta":{"id":"a"}}', 0, 0, BASE), (None, '{"meta":{}}', 0, 1, BASE)],
+                          ENVELOPE).write.parquet(folder)
+    base = f"{scratch}/strict_base"
+    doc_index.ensure(spark, base)
+    job = doc_indexer.DocumentIndexer(base, f"{scratch}/strict_index", strict=True)
+    with pytest.raises(Exception, match="usable meta.id"):
+        sstats.run_available(doc_indexer.start(stream_records(spark, folder), job, f"{scratch}/strict_ckpt"))

@@ -20,14 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changestream.functions import payload
-from changestream.names import DOCUMENT_INDEX
+from changestream.names import DOCUMENT_INDEX, ID_PATH
 
 DOCUMENT_COLUMNS = ["id", "source", "src_partition", "src_offset"]
 
 
 def with_id(records: DataFrame) -> DataFrame:
     """Add ``id`` (meta.id as text, or null) to each record."""
-    return payload.with_field(records, "id", payload.id_of, "meta.id")
+    return payload.with_field(records, "id", payload.id_of, ID_PATH)
 
 
 def _with_id_only(records: DataFrame, present: bool) -> DataFrame:

@@ -23,12 +23,12 @@ from changestream.names import TIMESERIES_WINDOW_MS as TIMESERIES_WINDOW
 from changestream.names import WEBSITE_WINDOW_MS as WEBSITE_WINDOW
 
 
-def with_label(records: DataFrame, strict: bool = False, name: str = "bot") -> DataFrame:
+def with_label(records: DataFrame, strict: bool = False, name: str = BOT_FIELD) -> DataFrame:
     """Add ``label`` (bot / non-bot / parse-error) from the payload's bot field."""
     return payload.with_field(records, "label", payload.label_of, name, strict=strict)
 
 
-def with_website(records: DataFrame, strict: bool = False, name: str = "server_name") -> DataFrame:
+def with_website(records: DataFrame, strict: bool = False, name: str = SITE_FIELD) -> DataFrame:
     """Add ``website``: server_name as text, or parse-error."""
     return payload.with_field(records, "website", payload.website_of, name, strict=strict)
 

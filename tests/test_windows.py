@@ -79,7 +79,7 @@ def _norm(row):
 JOBS_WITH_SQL = ["event_timeseries", "window_bounds", "tumbling_windows", "key_by_constant",
                  "late_drop", "late_drop_report", "event_timeseries_no_grace",
                  "committed_positions", "consumer_lag", "partition_summary", "delivery_report",
-                 "replay_earliest", "format_records", "ensure_index"]
+                 "replay_earliest", "format_records", "ensure_index", "feed_ingest", "record_time"]
 
 
 @pytest.mark.parametrize("job", JOBS_WITH_SQL)

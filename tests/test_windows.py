@@ -1,4 +1,5 @@
 import datetime as dt
+import json
 
 import duckdb
 import pytest
@@ -79,13 +80,17 @@ def _norm(row):
 JOBS_WITH_SQL = ["event_timeseries", "window_bounds", "tumbling_windows", "key_by_constant",
                  "late_drop", "late_drop_report", "event_timeseries_no_grace",
                  "committed_positions", "consumer_lag", "partition_summary", "delivery_report",
-                 "replay_earliest", "format_records", "ensure_index", "feed_ingest", "record_time"]
+                 "replay_earliest", "format_records", "ensure_index", "feed_ingest", "record_time",
+                 "event_timeseries_json"]
 
 
 @pytest.mark.parametrize("job", JOBS_WITH_SQL)
 def test_job_matches_reference_sql(spark, odd_dir, job):
     expected = sorted((_norm(r) for r in _duck(odd_dir).execute(reference_sql(job)).fetchall()), key=repr)
     got = sorted((_norm(r) for r in getattr(batch, job)(spark, odd_dir).collect()), key=repr)
+    if job.endswith("_json"):
+        expected = sorted(((k, json.loads(v)) for k, v in expected), key=repr)
+        got = sorted(((k, json.loads(v)) for k, v in got), key=repr)
     assert got == expected
 
 

@@ -26,10 +26,29 @@ DOCUMENT_COLUMNS = ["id", "source", "src_partition", "src_offset"]
 
 
 def with_id(records: DataFrame) -> DataFrame:
-    """Add ``id`` (meta.id as text, or null) to each record."""
+    """Add ``id`` (meta.id as text, or null) to each record.
+
+    Records that already carry an ``id`` column (see :func:`annotate`) are
+    returned as they are, so a persisted annotation is never parsed again.
+    """
+    if "id" in records.columns:
+        return records
     return payload.with_field(records, "id", payload.id_of, ID_PATH)
 
 
+def annotate(records: DataFrame) -> DataFrame:
+    """``value, partition, offset, id``: the records with their document id.
+
+    Persist the result when both the rejects and the documents of the same
+    records are needed; each value is then parsed once.
+    """
+    return with_id(records.select("value", "partition", "offset"))
+
+
+def _keep(records: DataFrame, cols: list[str]) -> DataFrame:
+    return records.select(*cols, *(["id"] if "id" in records.columns else []))
+
+
 def _with_id_only(records: DataFrame, present: bool) -> DataFrame:
     """Records with (``present``) or without a usable id, with ``id`` added."""
     flagged = with_id(records).withColumn("_has_id", F.col("id").isNotNull() == F.lit(present))
@@ -38,7 +57,7 @@ def _with_id_only(records: DataFrame, present: bool) -> DataFrame:
 
 def to_documents(records: DataFrame, index: str = DOCUMENT_INDEX) -> DataFrame:
     """``index, id, source, partition, offset`` for every record that has an id."""
-    docs = _with_id_only(records.select("value", "partition", "offset"), present=True)
+    docs = _with_id_only(_keep(records, ["value", "partition", "offset"]), present=True)
     return docs.select(F.lit(index).alias("index"), "id", F.col("value").alias("source"), "partition", "offset")
 
 
@@ -47,7 +66,7 @@ def rejects(records: DataFrame, strict: bool = False) -> DataFrame:
 
     With ``strict`` the job fails on the first such record instead.
     """
-    flagged = _with_id_only(records.select("partition", "offset", "value"), present=False)
+    flagged = _with_id_only(_keep(records, ["partition", "offset", "value"]), present=False)
     if strict:
         flagged = flagged.withColumn(
             "value", F.coalesce(F.raise_error(F.lit("change record without a usable meta.id"))
@@ -57,7 +76,7 @@ def rejects(records: DataFrame, strict: bool = False) -> DataFrame:
 
 def record_candidates(records: DataFrame) -> DataFrame:
     """Documents from records with an id, in document columns."""
-    docs = _with_id_only(records.select("value", "partition", "offset"), present=True)
+    docs = _with_id_only(_keep(records, ["value", "partition", "offset"]), present=True)
     return docs.select("id", F.col("value").alias("source"),
                        F.col("partition").alias("src_partition"), F.col("offset").alias("src_offset"))
 
@@ -116,7 +135,7 @@ def resent_events(records: DataFrame) -> DataFrame:
     are first reduced per ``(id, partition, offset)``, then per id, so a hot
     id is pre-aggregated in every task.
     """
-    ids = _with_id_only(records.select("value", "partition", "offset"), present=True)
+    ids = _with_id_only(_keep(records, ["value", "partition", "offset"]), present=True)
     # Bodies are compared by SHA-256 digest: 32 bytes cross the shuffles instead
     # of the whole text, and distinct digests are distinct bodies.
     digests = ids.select("id", "partition", "offset", F.unhex(F.sha2(F.col("value"), 256)).alias("digest"))

@@ -236,14 +236,31 @@ def ensure_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 def index_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The index after upserting every record: the changed documents are written as
     one new version, records without an id to the rejects table beside it."""
-    records = _parsed(spark, tables_dir)
+    records = documents.annotate(_parsed(spark, tables_dir)).persist()
     base = table_path(tables_dir, "index_docs")
     work = session.fresh_dir(spark, "index")
-    documents.rejects(records).write.mode("overwrite").parquet(f"{work}/rejects/batch_id=0")
-    doc_index.upsert_batch(spark, base, f"{work}/versions", records, batch_id=0)
+    try:
+        documents.rejects(records).write.mode("overwrite").parquet(f"{work}/rejects/batch_id=0")
+        doc_index.upsert_batch(spark, base, f"{work}/versions", records, batch_id=0)
+    finally:
+        records.unpersist()
     return doc_index.current(spark, base, f"{work}/versions")
 
 
+def index_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The upserted index folded into a new base table, read back on its own.
+
+    After an upsert the index is the base plus a delta per batch; compaction
+    writes their merge as a new base, which then serves reads with no deltas.
+    """
+    records = documents.annotate(_parsed(spark, tables_dir))
+    base = table_path(tables_dir, "index_docs")
+    work = session.fresh_dir(spark, "compaction")
+    doc_index.upsert_batch(spark, base, f"{work}/versions", records, batch_id=0)
+    new_base = doc_index.compact(spark, base, f"{work}/versions", f"{work}/base")
+    return doc_index.read_base(spark, new_base)
+
+
 # --- topic bookkeeping -----------------------------------------------------------
 
 def committed_positions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from changestream.names import BOT_TOPIC, TIMESERIES_TOPIC, WEBSITE_TOPIC
 from changestream.operators import lateness, stats, topic
 from changestream.sinks import index as doc_index
 from changestream.sinks import records as sinks
-from changestream.sources.records import ENVELOPE, read_records, read_table, stream_table, table_path
+from changestream.sources.records import ENVELOPE, read_records, read_table, spread, stream_table, table_path
 from changestream.streaming import indexer as doc_indexer
 from changestream.streaming import stats as sstats
 
@@ -264,7 +264,7 @@ def stats_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All three statistics rebuilt in one batch from the whole history and written to
     their topics with binary windowed keys; ``topic, key_hex, value`` read back."""
     session.prepare(spark)
-    records = read_records(spark, table_path(tables_dir, "change_records"))
+    records = spread(read_records(spark, table_path(tables_dir, "change_records")))
     work = session.fresh_dir(spark, "backfill")
     bots = stats.bot_counts_json(stats.bot_counts(records))
     keyed = stats.with_website(records.select("value", "partition", "offset", "timestamp")).drop("value")

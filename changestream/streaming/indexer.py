@@ -69,7 +69,9 @@ class DocumentIndexer:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         session.prepare(spark)
-        batch = batch.select("key", "value", "partition", "offset", "timestamp").persist()
+        # Ids are derived once and kept with the batch: rejects, documents and
+        # positions all read the persisted annotation.
+        batch = documents.annotate(batch).persist()
         try:
             received = batch.count()
             if received == 0:

@@ -114,3 +114,10 @@ def test_resent_events_match_brute_force(spark, odd_dir):
     got = {r.id: (r.deliveries, r.versions, r.first_offset, r.last_offset)
            for r in documents.resent_events(records).collect()}
     assert expected and got == expected
+
+
+def test_compaction_job_equals_upsert(spark, odd_dir):
+    from changestream.plans import batch
+    compacted = sorted(map(tuple, batch.index_compaction(spark, odd_dir).collect()), key=repr)
+    upserted = sorted(map(tuple, batch.index_upsert(spark, odd_dir).collect()), key=repr)
+    assert compacted == upserted

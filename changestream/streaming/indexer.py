@@ -18,6 +18,7 @@ delivery, made idempotent by the last-write-wins merge).
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -105,7 +106,7 @@ class DocumentIndexer:
 def start(stream: DataFrame, indexer: DocumentIndexer, checkpoint: str, available_now: bool = True):
     """Start the indexing query; its checkpoint holds the positions Spark resumes from."""
     writer = (stream.writeStream.option("checkpointLocation", checkpoint)
-              .queryName("document-indexer").foreachBatch(indexer))
+              .queryName(f"document-indexer-{uuid.uuid4().hex[:8]}").foreachBatch(indexer))
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()

@@ -32,6 +32,7 @@ Late records of the windowed statistics are handled by one of two policies:
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -56,10 +57,14 @@ def run_available(query: StreamingQuery) -> StreamingQuery:
 
 def start_changelog(updates: DataFrame, sink_path: str, checkpoint: str, name: str,
                     available_now: bool = True, partitions: int = 8) -> StreamingQuery:
-    """Start an update-mode query writing ``key, value`` updates to a changelog table."""
+    """Start an update-mode query writing ``key, value`` updates to a changelog table.
+
+    The query is named ``<name>-<run id>``, so runs of the same statistic can be
+    active side by side in one session.
+    """
     writer = (updates.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)
-              .queryName(name)
+              .queryName(f"{name}-{uuid.uuid4().hex[:8]}")
               .foreachBatch(sinks.changelog_sink(sink_path, partitions)))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()

@@ -30,7 +30,13 @@ from changestream.streaming import stats as sstats
 Processor = Callable[[DataFrame], DataFrame]
 
 
-def change_stream(spark: SparkSession, tables_dir: str, files_per_trigger: int | None = None) -> DataFrame:
+FILES_PER_TRIGGER = 100
+
+
+def change_stream(spark: SparkSession, tables_dir: str, files_per_trigger: int | None = FILES_PER_TRIGGER) -> DataFrame:
+    """The change topic as a stream; each micro-batch takes at most
+    ``files_per_trigger`` new files, which bounds the work of every task,
+    including the per-partition exact late rule."""
     session.prepare(spark)
     return stream_table(spark, tables_dir, "change_records", schema=ENVELOPE,
                         files_per_trigger=files_per_trigger)

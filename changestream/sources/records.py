@@ -46,8 +46,13 @@ def spread(df: DataFrame) -> DataFrame:
     table scans as many more splits than there are cores and is returned
     unchanged, with no shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 4 > cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except NotImplementedError:
+        # Sessions without RDD access (Spark Connect) leave the plan as it is.
+        return df
+    if splits * 4 > cores:
         return df
     return df.repartition(cores)
 

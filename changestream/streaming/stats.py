@@ -34,6 +34,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pandas as pd
@@ -55,19 +56,50 @@ def run_available(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+def state_partitions(spark, requested: int | None = None) -> int:
+    """State partitions for a new statistic: as requested, else the session's
+    shuffle partitions capped at its core count.  The statistics hold few groups
+    (three labels, sites times open windows), so more state partitions than
+    cores only add tasks and state files to every micro-batch."""
+    if requested:
+        return requested
+    shuffle = int(spark.conf.get(_SHUFFLE_PARTITIONS))
+    return max(1, min(shuffle, spark.sparkContext.defaultParallelism))
+
+
+@contextmanager
+def _partitions_at_start(spark, n: int):
+    """Start a query with ``n`` shuffle partitions.  A query keeps the value it
+    started with in its checkpoint, so the session's setting is restored at once."""
+    before = spark.conf.get(_SHUFFLE_PARTITIONS)
+    spark.conf.set(_SHUFFLE_PARTITIONS, str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_PARTITIONS, before)
+
+
 def start_changelog(updates: DataFrame, sink_path: str, checkpoint: str, name: str,
-                    available_now: bool = True, partitions: int = 8) -> StreamingQuery:
+                    available_now: bool = True, partitions: int = 8,
+                    state_parts: int | None = None) -> StreamingQuery:
     """Start an update-mode query writing ``key, value`` updates to a changelog table.
 
     The query is named ``<name>-<run id>``, so runs of the same statistic can be
-    active side by side in one session.
+    active side by side in one session.  ``state_parts`` sets its state
+    partitions on first start (see :func:`state_partitions`); a restart keeps
+    the number recorded in the checkpoint.
     """
+    spark = updates.sparkSession
     writer = (updates.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)
               .queryName(f"{name}-{uuid.uuid4().hex[:8]}")
               .foreachBatch(sinks.changelog_sink(sink_path, partitions)))
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    with _partitions_at_start(spark, state_partitions(spark, state_parts)):
+        return writer.start()
 
 
 def read_state(spark, checkpoint: str, operator_id: int = 0) -> DataFrame:

@@ -115,3 +115,25 @@ def test_labels_sum_to_row_count(spark, odd_dir):
     records = read_records(spark, table_path(odd_dir, "change_records"))
     total = stats.bot_counts(records).agg(F.sum("count")).first()[0]
     assert total == records.count()
+
+
+# Made-up payloads for the test that stress the field-only read: case, NaN, duplicates,
+# nesting, blanks, a byte-order mark and a broken field after a good one.
+TRICKY = ['{"Bot":true}', '{"BOT":true,"bot":false}', '{"bot":NaN}', '{"bot":Infinity}',
+          '{"bot":true,"x":tru}', '﻿{"bot":true}', ' \t{"bot":true}\n', '{"bot":{"a":1,"a":2}}',
+          '{"meta":{"id":"a"},"meta":{"id":"b"}}', '{"meta":{"ID":"a"}}', '{"meta":"x"}',
+          '{"server_name":"  A  "}', '{"server_name":1e2}', '{"bot":01}', '{"bot":true}//c',
+          '{"bot":"true\\u0000"}', '{"server_name":"\\u00e9t\\u00e9"}']
+
+
+def test_field_reads_agree_with_the_rules(spark):
+    df = spark.createDataFrame([(v,) for v in TRICKY], "value string")
+    outputs = {"label": (payload.label_of, "bot"), "site": (payload.website_of, "server_name")}
+    fast = payload.with_fields(df, outputs)
+    full = payload.with_fields(df, outputs, readable=True)
+    ids = payload.with_field(df, "id", payload.id_of, "meta.id")
+    for got in (fast.collect(), full.collect()):
+        for r in got:
+            assert (r.label, r.site) == (rules.label(r.value), rules.website(r.value)), r.value
+    for r in ids.collect():
+        assert r.id == rules.doc_id(r.value), r.value

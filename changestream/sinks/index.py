@@ -58,6 +58,7 @@ def ensure(spark: SparkSession, base: str) -> bool:
 
 
 def read_base(spark: SparkSession, base: str) -> DataFrame:
+    """The base table's documents."""
     return spark.read.parquet(base).select(*documents.DOCUMENT_COLUMNS)
 
 

@@ -85,10 +85,7 @@ class DocumentIndexer:
             if batch_id in self.fail_before_commit:
                 self.fail_before_commit.discard(batch_id)
                 raise InjectedFailure(f"batch {batch_id} stopped after its write")
-            (batch.groupBy("partition").agg((F.max("offset") + 1).alias("committed_offset"))
-             .select(F.lit(self.group).alias("group_id"), F.lit(self.topic_name).alias("topic"),
-                     "partition", "committed_offset", F.current_timestamp().alias("committed_at"),
-                     F.lit(None).cast("string").alias("metadata"))
+            (topic.next_positions(batch, self.group, self.topic_name)
              .write.mode("overwrite").parquet(f"{self.commits_path}/batch_id={batch_id}"))
         finally:
             batch.unpersist()

@@ -106,10 +106,13 @@ def changelog_sink(path: str, partitions: int = 8):
     """A ``foreachBatch`` function writing each batch of updates to a changelog table."""
     def sink(batch: DataFrame, batch_id: int) -> None:
         # Numbering reads the updates twice; persisting runs the batch's stateful
-        # plan once, so state is updated exactly once per batch.
+        # plan once, so state is updated exactly once per batch.  The count runs
+        # every partition of that plan (all state is committed) and lets a batch
+        # with no updates, such as a watermark-only batch, skip the write.
         updates = batch.persist()
         try:
-            write_changelog(updates, path, batch_id, partitions)
+            if updates.count() > 0:
+                write_changelog(updates, path, batch_id, partitions)
         finally:
             updates.unpersist()
     return sink

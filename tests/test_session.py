@@ -17,3 +17,14 @@ def test_prepare_keeps_the_last_repeated_field(spark):
     session.prepare(spark)
     row = spark.sql("""SELECT variant_get(try_parse_json('{"a":1,"a":2}'), '$.a', 'int') AS a""").first()
     assert row.a == 2
+
+
+def test_state_partitions_are_capped_at_cores(spark):
+    from changestream.streaming import stats as sstats
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "200")
+        assert sstats.state_partitions(spark) == spark.sparkContext.defaultParallelism
+        assert sstats.state_partitions(spark, 3) == 3
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)

@@ -32,6 +32,16 @@ def kafka_options(bootstrap_servers: str, topic_name: str) -> dict[str, str]:
     }
 
 
+def publish_to_kafka(records: DataFrame, bootstrap_servers: str, topic_name: str) -> None:
+    """Send ``key, value`` records to a Kafka topic with the feed producer's settings.
+
+    Needs Spark's Kafka connector; records without a key are sent unkeyed, and
+    the broker assigns partition, offset and timestamp.
+    """
+    (records.select(F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
+     .write.format("kafka").options(**kafka_options(bootstrap_servers, topic_name)).save())
+
+
 def write_records(records: DataFrame, path: str, mode: str = "append") -> str:
     """Write envelope rows to a record table, Snappy-compressed."""
     records.write.mode(mode).option("compression", FEED_COMPRESSION).parquet(path)

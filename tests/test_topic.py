@@ -77,3 +77,10 @@ def test_kafka_starting_offsets(spark, odd_dir):
     import json
     parsed = json.loads(text)
     assert parsed["change.recent"] == {str(r.partition): r.committed_offset for r in pos.collect()}
+
+
+def test_kafka_producer_settings():
+    opts = sinks.kafka_options("broker:9092", "change.recent")
+    assert opts == {"kafka.bootstrap.servers": "broker:9092", "topic": "change.recent",
+                    "kafka.linger.ms": "20", "kafka.batch.size": "32768",
+                    "kafka.compression.type": "snappy"}

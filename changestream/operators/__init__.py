@@ -1 +1 @@
-
+"""DataFrame operators: statistics, lateness, documents and topic bookkeeping."""

@@ -1 +1 @@
-
+"""Record-table publishing, changelog sinks and the versioned document index."""

@@ -1 +1 @@
-
+"""Record tables in batch and streaming form, and captured event-stream feeds."""

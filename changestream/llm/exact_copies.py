@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from changestream.llm.scale import cut_lineage
+
 SALTS = 64
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -65,7 +67,7 @@ def label_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     no other.  Returns the id, ``keep_id``, ``group_size``, ``kept`` and
     ``text_sha256`` of the normalised text.
     """
-    rows = _sorted_runs(docs, id_col, text_col).drop("row")
+    rows = cut_lineage(_sorted_runs(docs, id_col, text_col).drop("row"))
     return rows.join(_kept_by_run(rows), ["digest", "salt"]).select(
         F.col("id").alias(id_col),
         "keep_id",
@@ -77,13 +79,9 @@ def label_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents that stay, one for each text, with their own columns."""
-    rows = _sorted_runs(docs, id_col, text_col)
-    return (
-        rows.filter("place = 1")
-        .join(_kept_by_run(rows.drop("row")), ["digest", "salt"])
-        .filter(F.col("id").eqNullSafe(F.col("keep_id")))
-        .select("row.*")
-    )
+    tops = _sorted_runs(docs, id_col, text_col).filter("place = 1")
+    text = Window.partitionBy("digest").orderBy(F.col("id").desc_nulls_last())
+    return tops.withColumn("place", F.row_number().over(text)).filter("place = 1").select("row.*")
 
 
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

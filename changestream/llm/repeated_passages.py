@@ -30,13 +30,7 @@ def later_windows(texts: Texts, window: int) -> tuple[np.ndarray, np.ndarray, np
     order = np.argsort(hashes, kind="stable")
     later = np.zeros(len(first), bool)
     later[order[1:]] = hashes[order[1:]] == hashes[order[:-1]]
-    at = np.flatnonzero(later)
-    new = np.ones(len(at), bool)
-    new[1:] = (np.diff(at) > 1) | (text[at[1:]] != text[at[:-1]])
-    begins = np.flatnonzero(new)
-    lasts = np.append(begins[1:], len(at))[: len(begins)] - 1
-    inside = first - units.bounds[text]
-    return text[at[begins]], inside[at[begins]], inside[at[lasts]] + window
+    return windows.window_runs(later, text, first - units.bounds[text], window)
 
 
 def drop_repeated_passages(
@@ -52,7 +46,7 @@ def drop_repeated_passages(
     rows without an id lose nothing.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    ranges = repeated_ranges(texts, windows.words, window, min(PART, window), lambda strings: later_windows(strings, window))
+    ranges = repeated_ranges(texts, windows.words, window, min(PART, window), lambda strings, _: later_windows(strings, window))
     schema = T.StructType([texts.schema["id"]]).add("n_words", "long").add("n_removed", "long").add("kept_sha256", "string")
     if texts_too:
         schema = schema.add("text", "string")

@@ -20,8 +20,9 @@ from pyspark.sql import types as T
 from changestream.llm import windows
 from changestream.llm.windows import Texts, Units
 
-#: From packed strings in order of minimiser, id and place: string and window bounds of what is repeated.
-Bucket = Callable[[Texts], tuple[np.ndarray, np.ndarray, np.ndarray]]
+#: From packed strings in order of minimiser, id and place, and their minimisers: which string
+#: has something repeated, and the first unit and the end of it there.
+Bucket = Callable[[Texts, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
 #: Bytes of packed strings that a bucket's task compares at once; one minimiser's strings stay together.
 CHUNK = 4 << 20
 
@@ -86,7 +87,7 @@ def repeated_ranges(texts: DataFrame, split: Callable[[Texts], Units], length: i
             for_bucket = table["units"].cast(pa.large_binary())
             bounds = np.frombuffer(for_bucket.buffers()[1], np.int64)[for_bucket.offset : for_bucket.offset + len(for_bucket) + 1]
             data = np.frombuffer(for_bucket.buffers()[2], np.uint8)[bounds[0] : bounds[-1]]
-            string, begin, end = bucket(Texts(data, bounds - bounds[0]))
+            string, begin, end = bucket(Texts(data, bounds - bounds[0]), table["minimiser"].to_numpy())
             first = table["first"].to_numpy()[string]
             columns = [table["id"].take(pa.array(string)), pa.array(first + begin), pa.array(first + end)]
             yield pa.RecordBatch.from_arrays(columns, ranges.names)

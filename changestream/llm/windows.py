@@ -156,3 +156,13 @@ def covered(size: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     np.add.at(change, starts, 1)
     np.add.at(change, ends, -1)
     return np.cumsum(change[:-1]) > 0
+
+
+def window_runs(chosen: np.ndarray, text: np.ndarray, first: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What runs of chosen neighbouring windows cover: text, first unit and end of each run."""
+    at = np.flatnonzero(chosen)
+    new = np.ones(len(at), bool)
+    new[1:] = (np.diff(at) > 1) | (text[at[1:]] != text[at[:-1]])
+    begins = np.flatnonzero(new)
+    lasts = np.append(begins[1:], len(at))[: len(begins)] - 1
+    return text[at[begins]], first[at[begins]], first[at[lasts]] + length

@@ -17,7 +17,7 @@ from changestream.llm.suffix_merge import common_blocks
 from changestream.llm.windows import Texts
 
 #: Bytes in a repeated string, and in the runs whose smallest hash is its minimiser.
-LENGTH, PART = 200, 32
+LENGTH, PART = 200, 64
 #: Bytes that are sorted as one shard.
 SHARD = 1 << 18
 

@@ -45,22 +45,23 @@ def common_blocks(shards: list[np.ndarray], depth: int) -> tuple[np.ndarray, np.
     before = np.concatenate(
         [np.roll(shard, 2)[order].astype(np.uint16) << 8 | np.roll(shard, 1)[order] for shard, order in zip(shards, orders, strict=True)]
     )
-    shard = np.repeat(np.arange(len(shards), dtype=np.uint16), sizes)
-    new = np.zeros(len(shard), bool)
+    # Where each entry goes within its shard when it is taken by the bytes before it.
+    moves = np.empty(len(before), np.int32)
+    for begin, end in zip(offsets[:-1], offsets[1:], strict=True):
+        moves[begin + np.argsort(before[begin:end], kind="stable")] = np.arange(begin, end)
+    entry = np.arange(len(before), dtype=np.int32)
+    new = np.zeros(len(before), bool)
     new[0] = True
-    block = np.zeros(len(shard), np.int32)
+    block = np.zeros(len(before), np.int32)
     count = 1
     for _ in range(0, depth, STEP):
-        symbols = np.empty_like(before)
-        symbols[np.argsort(shard, kind="stable")] = before
+        symbols = before[entry]
         turn = np.argsort(symbols, kind="stable")
-        shard, symbols, block = shard[turn], symbols[turn], block[turn]
+        symbols, block, entry = symbols[turn], block[turn], moves[entry[turn]]
         new[1:] = (symbols[1:] != symbols[:-1]) | (block[1:] != block[:-1])
         block = np.cumsum(new, dtype=np.int32)
         if block[-1] == count:
             break
         count = block[-1]
     starts = np.concatenate([order + offset for order, offset in zip(orders, offsets, strict=False)])
-    merged = np.empty_like(starts)
-    merged[np.argsort(shard, kind="stable")] = starts
-    return merged, block
+    return starts[entry], block

@@ -23,7 +23,7 @@ from changestream.operators import documents, lateness, stats, topic
 from changestream.sinks import index as doc_index
 from changestream.sinks import records as sinks
 from changestream.sources import feed
-from changestream.sources.records import read_records, read_table, spread, table_path
+from changestream.sources.records import read_records, read_table, table_path
 
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -33,7 +33,7 @@ def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Change records for jobs that parse every value: the scan spread over all cores."""
-    return spread(_records(spark, tables_dir))
+    return _records(spark, tables_dir)
 
 
 # --- the three statistics ----------------------------------------------------

@@ -12,7 +12,8 @@ else.  Readers take the latest record per key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -48,12 +49,30 @@ def write_records(records: DataFrame, path: str, mode: str = "append") -> str:
     return path
 
 
+def next_offsets(spark: SparkSession, path: str) -> Column:
+    """The first free offset of the row's ``partition`` in a record table, 0 where it is new.
+
+    Gathers one number per topic partition.
+    """
+    try:
+        ends = spark.read.parquet(path).groupBy("partition").agg(F.max("offset").alias("last")).collect()
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        ends = []
+    if not ends:
+        return F.lit(0)
+    known = F.create_map(*[F.lit(x) for row in ends for x in (row["partition"], row["last"] + 1)])
+    return F.coalesce(known[F.col("partition")], F.lit(0))
+
+
 def publish_unkeyed(values: DataFrame, path: str, partitions: int = 1) -> str:
     """Append values with null keys.
 
     Like a sticky partitioner, each write task sends its whole batch to one
-    topic partition; offsets are unique ids from the task and its row number,
-    and the timestamp is the publish time.  No shuffle is needed.
+    topic partition; offsets are unique ids from the task and its row number
+    after the partition's last one, and the timestamp is the publish time.  No
+    shuffle is needed.
     """
     rows = values.select(
         F.lit(None).cast("string").alias("key"),
@@ -62,6 +81,7 @@ def publish_unkeyed(values: DataFrame, path: str, partitions: int = 1) -> str:
         F.monotonically_increasing_id().alias("offset"),
         F.current_timestamp().alias("timestamp"),
     )
+    rows = rows.withColumn("offset", F.col("offset") + next_offsets(values.sparkSession, path))
     return write_records(rows, path)
 
 
@@ -77,7 +97,8 @@ def place_keyed(messages: DataFrame, seq_cols: list[str], partitions: int) -> Da
 def publish_keyed(messages: DataFrame, path: str, seq_cols: list[str], partitions: int) -> str:
     """Append keyed records (``key, value`` plus the sequence columns) to a record table."""
     placed = place_keyed(messages, seq_cols, partitions)
-    rows = placed.select("key", "value", "partition", "offset", F.current_timestamp().alias("timestamp"))
+    offset = F.col("offset") + next_offsets(messages.sparkSession, path)
+    rows = placed.select("key", "value", "partition", offset.alias("offset"), F.current_timestamp().alias("timestamp"))
     return write_records(rows, path)
 
 

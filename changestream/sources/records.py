@@ -37,31 +37,11 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(ENVELOPE).parquet(path).select(*ENVELOPE_COLUMNS)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a narrow batch scan over the session's cores before heavy per-row work.
-
-    A small table in one large row group scans as one or two tasks, leaving the
-    JSON parsing on one core.  When the scan would keep at most a quarter of the
-    cores busy, rows are redistributed round-robin over all of them.  A large
-    table scans as many more splits than there are cores and is returned
-    unchanged, with no shuffle.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except NotImplementedError:
-        # Sessions without RDD access (Spark Connect) leave the plan as it is.
-        return df
-    if splits * 4 > cores:
-        return df
-    return df.repartition(cores)
-
-
 def stream_records(spark: SparkSession, path: str, *, files_per_trigger: int | None = None,
                    glob: str | None = None, schema: T.StructType = ENVELOPE) -> DataFrame:
     """Read a record table continuously; every new file becomes part of a micro-batch.
 
-    ``path`` must be a directory.  ``glob`` restricts the files read (for a
+    ``path`` is a directory, or a pattern that matches files or directories.  ``glob`` restricts the files read (for a
     folder that holds other tables too); ``files_per_trigger`` bounds the size
     of a micro-batch.
     """
@@ -93,6 +73,7 @@ def kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str, **kw) -> DataFrame:
-    """Stream one named table of a folder of tables, reading only its own file."""
+    """Stream one named table of a folder of tables, a single file or a folder of part files."""
     schema = kw.pop("schema", None) or read_table(spark, tables_dir, name).schema
-    return stream_records(spark, tables_dir, glob=f"{name}.parquet", schema=schema, **kw)
+    # A path with a pattern may match a file or a folder; a plain one must be a folder.
+    return stream_records(spark, f"{tables_dir}/{name}[.]parquet", schema=schema, **kw)

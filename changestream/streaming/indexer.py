@@ -21,6 +21,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -95,8 +96,14 @@ class DocumentIndexer:
         return doc_index.current(SparkSession.active(), self.base, self.versions)
 
     def batch_counts(self) -> DataFrame:
-        """``batch_id, received, written`` for every finished batch."""
-        counts = SparkSession.active().read.parquet(self.counts_path)
+        """``batch_id, received, written`` for every finished batch; no rows if there was none."""
+        spark = SparkSession.active()
+        try:
+            counts = spark.read.parquet(self.counts_path)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return spark.createDataFrame([], "batch_id long, received long, written long")
         return counts.select(F.col("batch_id").cast("long"), "received", "written")
 
 

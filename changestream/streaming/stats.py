@@ -60,14 +60,8 @@ _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def state_partitions(spark, requested: int | None = None) -> int:
-    """State partitions for a new statistic: as requested, else the session's
-    shuffle partitions capped at its core count.  The statistics hold few groups
-    (three labels, sites times open windows), so more state partitions than
-    cores only add tasks and state files to every micro-batch."""
-    if requested:
-        return requested
-    shuffle = int(spark.conf.get(_SHUFFLE_PARTITIONS))
-    return max(1, min(shuffle, spark.sparkContext.defaultParallelism))
+    """State partitions for a new statistic: as requested, else the session's shuffle partitions."""
+    return requested or int(spark.conf.get(_SHUFFLE_PARTITIONS))
 
 
 @contextmanager

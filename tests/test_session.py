@@ -19,12 +19,12 @@ def test_prepare_keeps_the_last_repeated_field(spark):
     assert row.a == 2
 
 
-def test_state_partitions_are_capped_at_cores(spark):
+def test_state_partitions_follow_the_session(spark):
     from changestream.streaming import stats as sstats
     before = spark.conf.get("spark.sql.shuffle.partitions")
     try:
         spark.conf.set("spark.sql.shuffle.partitions", "200")
-        assert sstats.state_partitions(spark) == spark.sparkContext.defaultParallelism
+        assert sstats.state_partitions(spark) == 200
         assert sstats.state_partitions(spark, 3) == 3
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)

@@ -28,6 +28,8 @@ from changestream.names import BOT, NON_BOT, PARSE_ERROR
 
 # Type names printed by schema_of_variant for whole numbers.
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
+# Numbers written with a fraction of zeros, such as 1.0, lose it in a variant.
+_ZERO_FRACTION = r"^DECIMAL\(([1-9]|1[0-8]),0\)$"
 # Characters that Java's String.trim() removes from both ends (U+0000..U+0020).
 _JAVA_TRIM = r"^[\x00-\x20]+|[\x00-\x20]+$"
 
@@ -95,6 +97,11 @@ def as_boolean(x: Column) -> Column:
     )
 
 
+def _scalar_text(x: Column, t: Column) -> Column:
+    text = F.try_variant_get(x, "$", "string")
+    return F.when(t.rlike(_ZERO_FRACTION), F.concat(text, F.lit(".0"))).otherwise(text)
+
+
 def as_text(x: Column) -> Column:
     """Coerce a present field to text; null stays null."""
     t = variant_type(x)
@@ -102,7 +109,7 @@ def as_text(x: Column) -> Column:
         F.when(x.isNull(), F.lit(None).cast("string"))
         .when(t == "VOID", F.lit("null"))
         .when(t.startswith("OBJECT") | t.startswith("ARRAY"), F.lit(""))
-        .otherwise(F.try_variant_get(x, "$", "string"))
+        .otherwise(_scalar_text(x, t))
     )
 
 
@@ -110,7 +117,7 @@ def as_id(x: Column) -> Column:
     """A scalar (string, number, boolean) as text; null for JSON null, objects and arrays."""
     t = variant_type(x)
     scalar = ~(t.isin("VOID") | t.startswith("OBJECT") | t.startswith("ARRAY"))
-    return F.when(x.isNotNull() & scalar, F.try_variant_get(x, "$", "string"))
+    return F.when(x.isNotNull() & scalar, _scalar_text(x, t))
 
 
 def bot_flag(v: Column, name: str = "bot") -> Column:
@@ -206,27 +213,6 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
                 "allowUnquotedFieldNames": "false", "allowComments": "false"}
 
 
-def _field_schema(paths: list[str]) -> str:
-    """A from_json schema with a VARIANT leaf at each dotted path."""
-    def build(tree: dict) -> str:
-        parts = []
-        for key, sub in tree.items():
-            parts.append(f"`{key}`: " + ("variant" if not sub else f"struct<{build(sub)}>"))
-        return ", ".join(parts)
-    tree: dict = {}
-    for path in paths:
-        node = tree
-        for key in path.split("."):
-            node = node.setdefault(key, {})
-    return f"struct<{build(tree)}>"
-
-
-def _leaf(col: Column, path: str) -> Column:
-    for key in path.split("."):
-        col = col.getField(key)
-    return col
-
-
 def with_fields(df, outputs: dict, value: str = "value", strict: bool = False, readable: bool = False):
     """Several derived columns from one read of each value.
 
@@ -240,8 +226,8 @@ def with_fields(df, outputs: dict, value: str = "value", strict: bool = False, r
     JSON, only the requested fields are read (``from_json`` into variants),
     which skips building a variant of the whole document.  A value that is not
     valid JSON, or not an object, then gives null fields, just as with a full
-    parse.  Nested paths get their own read, so a mistyped parent cannot hide a
-    sibling field.
+    parse.  A nested path reads its top-level field whole and looks inside that,
+    so the last of several fields of one name counts, whatever its type.
     """
     names = [name for _, name in outputs.values()]
     staged = df
@@ -253,14 +239,14 @@ def with_fields(df, outputs: dict, value: str = "value", strict: bool = False, r
             staged = staged.withColumn(f"_field{i}", field(F.col("_payload"), f"$.{name}"))
         payload_col = F.col("_payload")
     else:
-        flat = [n for n in names if "." not in n]
-        groups = ([flat] if flat else []) + [[n] for n in names if "." in n]
-        for g, group in enumerate(groups):
-            staged = staged.withColumn(f"_read{g}", F.from_json(_col(value), _field_schema(group), _STRICT_JSON))
-            temp.append(f"_read{g}")
-        where = {n: g for g, group in enumerate(groups) for n in group}
+        tops = sorted({name.split(".")[0] for name in names})
+        schema = ", ".join(f"`{top}` variant" for top in tops)
+        staged = staged.withColumn("_read", F.from_json(_col(value), schema, _STRICT_JSON))
+        temp.append("_read")
         for i, name in enumerate(names):
-            staged = staged.withColumn(f"_field{i}", _leaf(F.col(f"_read{where[name]}"), name))
+            top, _, rest = name.partition(".")
+            found = F.col("_read").getField(top)
+            staged = staged.withColumn(f"_field{i}", field(found, f"$.{rest}") if rest else found)
         payload_col = F.lit(None)
     temp += [f"_field{i}" for i in range(len(names))]
     for i, (out, (derive, name)) in enumerate(outputs.items()):

@@ -10,21 +10,17 @@ its batch id (see :mod:`changestream.sinks.records`).
 Late records of the windowed statistics are handled by one of two policies:
 
 * ``exact`` -- the zero-grace rule per topic partition in offset order.
-  State is one long per partition (the largest timestamp seen); each
-  micro-batch is filtered by ``applyInPandasWithState`` grouped by partition,
-  which emits kept counts per (key, window) rather than rows, and a native
-  update-mode aggregation sums them.  Its state is evicted by an event-time
-  watermark ``state_delay`` (default one hour) behind the newest window.  The
-  delay must exceed the time skew between partitions within a micro-batch,
-  or kept records of a lagging partition would meet a watermark moved by the
-  others.  It costs only state retention, one row per key and open window,
-  and never delays output.  The rule is sequential within a topic
-  partition by definition, so one task handles one partition's share of a
-  micro-batch, as one consumer thread handles one partition.  That share is
-  bounded by the trigger size (``files_per_trigger``, or
-  ``maxOffsetsPerTrigger`` on Kafka) and by what one partition can carry, not
-  by the size of the topic; batch backfills use the bucketed form in
-  :mod:`changestream.operators.lateness`, which has no such bound.
+  Each micro-batch is filtered by ``applyInPandasWithState`` grouped by
+  partition, whose state is the partition's clock (the largest timestamp seen)
+  and last offset; it emits kept counts per (key, window) rather than rows, and
+  a native update-mode aggregation sums them.  Partitions may drift apart by
+  any time span, so totals are never evicted: the state, held in RocksDB, has one
+  row per key and window, as many as the changelog has keys.  Offsets must arrive in order; a batch that goes back behind a
+  partition's last offset fails the query, since its records can no longer be
+  judged.  The rule is sequential within a topic partition, so one task handles
+  one partition's share of a micro-batch, which the trigger size bounds
+  (``files_per_trigger``, or ``maxOffsetsPerTrigger`` on Kafka); batch
+  backfills use the bucketed form in :mod:`changestream.operators.lateness`.
 * ``watermark`` -- Spark's global event-time watermark with zero delay.  It
   needs no per-partition state and scales freely, but it moves only between
   micro-batches, so it may count records the exact rule would drop.
@@ -57,6 +53,8 @@ def run_available(query: StreamingQuery) -> StreamingQuery:
 
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def state_partitions(spark, requested: int | None = None) -> int:
@@ -65,15 +63,17 @@ def state_partitions(spark, requested: int | None = None) -> int:
 
 
 @contextmanager
-def _partitions_at_start(spark, n: int):
-    """Start a query with ``n`` shuffle partitions.  A query keeps the value it
-    started with in its checkpoint, so the session's setting is restored at once."""
-    before = spark.conf.get(_SHUFFLE_PARTITIONS)
-    spark.conf.set(_SHUFFLE_PARTITIONS, str(n))
+def _state_settings(spark, partitions: int):
+    """Start a query with its state in RocksDB, in ``partitions`` partitions.  A query keeps the
+    values it started with in its checkpoint, so the session's own are restored at once."""
+    before = {name: spark.conf.get(name) for name in (_SHUFFLE_PARTITIONS, _STATE_STORE)}
+    spark.conf.set(_SHUFFLE_PARTITIONS, str(partitions))
+    spark.conf.set(_STATE_STORE, _ROCKSDB)
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_PARTITIONS, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def start_changelog(updates: DataFrame, sink_path: str, checkpoint: str, name: str,
@@ -92,7 +92,7 @@ def start_changelog(updates: DataFrame, sink_path: str, checkpoint: str, name: s
               .queryName(f"{name}-{uuid.uuid4().hex[:8]}")
               .foreachBatch(sinks.changelog_sink(sink_path, partitions)))
     writer = writer.trigger(availableNow=True) if available_now else writer
-    with _partitions_at_start(spark, state_partitions(spark, state_parts)):
+    with _state_settings(spark, state_partitions(spark, state_parts)):
         return writer.start()
 
 
@@ -126,45 +126,45 @@ def bot_totals_from_changelog(latest: DataFrame) -> DataFrame:
 # --- exact zero-grace lateness on streams ------------------------------------
 
 _KEPT_SCHEMA = "key string, window_start timestamp, n long"
-_CLOCK_SCHEMA = "clock_us long"
+_CLOCK_SCHEMA = "clock_us long, last_offset long, before_last_us long"
 
 
 def _zero_grace_filter(width_us: int) -> Callable:
     def keep(group: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        clock = state.get[0] if state.exists else None
         parts = [f for f in frames if not f.empty]
         if not parts:
             return
         batch = pd.concat(parts, ignore_index=True)
-        by_offset = batch.groupby("offset", sort=True)["us"].max()
-        earlier = by_offset.cummax().shift(1).to_numpy(dtype="float64")
-        if clock is not None:
-            earlier = np.fmax(earlier, float(clock))
-        seen = pd.Series(earlier, index=by_offset.index)
-        record_clock = batch["offset"].map(seen).to_numpy(dtype="float64")
-        end_us = batch["us"].to_numpy() - np.mod(batch["us"].to_numpy(), width_us) + width_us
-        late = ~np.isnan(record_clock) & (end_us <= record_clock)
-        newest = int(by_offset.max()) if clock is None else max(int(clock), int(by_offset.max()))
-        state.update((newest,))
-        kept = batch.loc[~late]
-        if kept.empty:
-            return
-        start_us = kept["us"] - np.mod(kept["us"], width_us)
-        out = (pd.DataFrame({"key": kept["key"].to_numpy(), "start_us": start_us.to_numpy()})
-               .groupby(["key", "start_us"], sort=False, dropna=False).size().reset_index(name="n"))
-        out["window_start"] = pd.to_datetime(out["start_us"], unit="us", utc=True)
-        yield out[["key", "window_start", "n"]]
+        newest = batch.groupby("offset", sort=True)["us"].max()
+        earlier = newest.cummax().shift(1)
+        clock = int(newest.max())
+        if state.exists:
+            seen, last, before_last = state.get
+            if newest.index[0] < last:
+                raise ValueError(f"partition {group[0]}: offset {newest.index[0]} arrived after offset {last}")
+            repeated = newest.index == last
+            earlier = earlier.fillna(seen).clip(lower=seen)
+            # Another copy of the last record is judged by the clock its first copy met.
+            earlier[repeated] = np.nan if before_last is None else before_last
+            clock = max(clock, seen)
+        before = earlier.iloc[-1]
+        state.update((clock, int(newest.index[-1]), None if np.isnan(before) else int(before)))
+        start_us = batch["us"] - batch["us"] % width_us
+        late = start_us + width_us <= batch["offset"].map(earlier)
+        kept = pd.DataFrame({"key": batch["key"], "start_us": start_us})[~late]
+        counts = kept.groupby(["key", "start_us"], sort=False, dropna=False).size().reset_index(name="n")
+        counts["window_start"] = pd.to_datetime(counts["start_us"], unit="us", utc=True)
+        yield counts[["key", "window_start", "n"]]
     return keep
 
 
-def exact_window_counts(stream: DataFrame, key: F.Column, size, state_delay: str = "1 hour") -> DataFrame:
+def exact_window_counts(stream: DataFrame, key: F.Column, size) -> DataFrame:
     """``key, window_start, count`` of records the exact zero-grace rule keeps."""
     width_us = timewin.size_ms(size) * 1000
     slim = stream.select("partition", "offset", F.unix_micros("timestamp").alias("us"), key.alias("key"))
     kept = slim.groupBy("partition").applyInPandasWithState(
         _zero_grace_filter(width_us), _KEPT_SCHEMA, _CLOCK_SCHEMA, "append", "NoTimeout")
-    return (kept.withWatermark("window_start", state_delay)
-            .groupBy("key", "window_start").agg(F.sum("n").alias("count")))
+    return kept.groupBy("key", "window_start").agg(F.sum("n").alias("count"))
 
 
 def watermark_window_counts(stream: DataFrame, key: F.Column, size, delay: str = "0 seconds") -> DataFrame:
@@ -175,10 +175,9 @@ def watermark_window_counts(stream: DataFrame, key: F.Column, size, delay: str =
             .select("key", F.col("w.start").alias("window_start"), "count"))
 
 
-def window_counts(stream: DataFrame, key: F.Column, size, late: str = "exact",
-                  state_delay: str = "1 hour") -> DataFrame:
+def window_counts(stream: DataFrame, key: F.Column, size, late: str = "exact") -> DataFrame:
     if late == "exact":
-        return exact_window_counts(stream, key, size, state_delay)
+        return exact_window_counts(stream, key, size)
     if late == "watermark":
         return watermark_window_counts(stream, key, size)
     raise ValueError(f"unknown late policy {late!r}")
@@ -187,20 +186,19 @@ def window_counts(stream: DataFrame, key: F.Column, size, late: str = "exact",
 # --- website and time-series statistics ---------------------------------------
 
 def website_updates(stream: DataFrame, size=stats.WEBSITE_WINDOW, late: str = "exact",
-                    strict: bool = False, state_delay: str = "1 hour") -> DataFrame:
+                    strict: bool = False) -> DataFrame:
     """Changelog updates: binary key (site, window start) and ``{"website","count"}``."""
     keyed = stats.with_website(stream, strict)
-    counts = window_counts(keyed, F.col("website"), size, late, state_delay)
+    counts = window_counts(keyed, F.col("website"), size, late)
     start_ms = F.unix_millis("window_start")
     return counts.select(codec.windowed_key(F.col("key"), start_ms).alias("key"),
                          codec.website_count_json(F.col("key"), F.col("count")).alias("value"))
 
 
-def timeseries_updates(stream: DataFrame, size=stats.TIMESERIES_WINDOW, late: str = "exact",
-                       state_delay: str = "1 hour") -> DataFrame:
+def timeseries_updates(stream: DataFrame, size=stats.TIMESERIES_WINDOW, late: str = "exact") -> DataFrame:
     """Changelog updates: binary key (``key-to-group``, window start) and the time-series JSON."""
     width = timewin.size_ms(size)
-    counts = window_counts(stream, F.lit(stats.TIMESERIES_KEY), size, late, state_delay)
+    counts = window_counts(stream, F.lit(stats.TIMESERIES_KEY), size, late)
     start_ms = F.unix_millis("window_start")
     value = codec.timeseries_json(
         timewin.iso_from_ms(start_ms), timewin.iso_from_ms(start_ms + F.lit(width)),

@@ -19,6 +19,9 @@ FIELD_CASES = [
     ("-7", "bot", "-7"),
     ("0", "non-bot", "0"),
     ("1.5", "non-bot", "1.5"),
+    ("1.0", "non-bot", "1.0"),
+    ("1.50", "non-bot", "1.5"),
+    ("1e3", "non-bot", "1000.0"),
     ("null", "non-bot", "null"),
     ("{}", "non-bot", ""),
     ("[true]", "non-bot", ""),
@@ -121,7 +124,7 @@ def test_labels_sum_to_row_count(spark, odd_dir):
 # nesting, blanks, a byte-order mark and a broken field after a good one.
 TRICKY = ['{"Bot":true}', '{"BOT":true,"bot":false}', '{"bot":NaN}', '{"bot":Infinity}',
           '{"bot":true,"x":tru}', '﻿{"bot":true}', ' \t{"bot":true}\n', '{"bot":{"a":1,"a":2}}',
-          '{"meta":{"id":"a"},"meta":{"id":"b"}}', '{"meta":{"ID":"a"}}', '{"meta":"x"}',
+          '{"meta":{"id":"a"},"meta":{"id":"b"}}', '{"meta":{"id":"a"},"meta":"x"}', '{"meta":{"id":1.0}}', '{"meta":{"ID":"a"}}', '{"meta":"x"}',
           '{"server_name":"  A  "}', '{"server_name":1e2}', '{"bot":01}', '{"bot":true}//c',
           '{"bot":"true\\u0000"}', '{"server_name":"\\u00e9t\\u00e9"}']
 

@@ -2,6 +2,7 @@ import datetime as dt
 import os
 import time
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -92,6 +93,41 @@ def test_late_policies_on_a_fixed_sequence(spark, scratch):
                 seen[r.start_time] = r.event_count
 
 
+def _exact_series(spark, folder, work):
+    stream = stream_records(spark, folder, files_per_trigger=1)
+    sstats.run_available(sstats.start_changelog(sstats.timeseries_updates(stream), f"{work}/topic",
+                                                f"{work}/checkpoint", "series"))
+    return {r.start_time: r.event_count for r in streams.timeseries_rows(_windowed(spark, f"{work}/topic")).collect()}
+
+
+def test_exact_rule_when_partitions_arrive_one_after_another(spark, odd_dir, scratch):
+    records = read_records(spark, table_path(odd_dir, "change_records"))
+    for partition in (3, 0, 7, 1, 2, 4, 5, 6):
+        (records.filter(F.col("partition") == partition).coalesce(1)
+         .write.mode("append").parquet(f"{scratch}/in"))
+        time.sleep(0.05)
+    expected = {r.start_time: r.event_count for r in batch.event_timeseries_no_grace(spark, odd_dir).collect()}
+    assert _exact_series(spark, f"{scratch}/in", scratch) == expected
+
+
+def test_copies_of_a_record_in_two_batches_share_their_fate(spark, scratch):
+    for rows in ([(0, 1), (1, 12)], [(1, 12), (2, 30), (3, 5)], [(3, 5), (4, 31)]):
+        (spark.createDataFrame([(None, "{}", 0, o, BASE + dt.timedelta(seconds=s)) for o, s in rows], ENVELOPE)
+         .coalesce(1).write.mode("append").parquet(f"{scratch}/in"))
+        time.sleep(0.05)
+    got = _exact_series(spark, f"{scratch}/in", scratch)
+    assert {int(start[17:19]): n for start, n in got.items()} == {0: 1, 10: 2, 30: 2}
+
+
+def test_offsets_that_go_back_fail_the_exact_rule(spark, scratch):
+    for offset in (5, 4):
+        (spark.createDataFrame([(None, "{}", 0, offset, BASE)], ENVELOPE)
+         .coalesce(1).write.mode("append").parquet(f"{scratch}/in"))
+        time.sleep(0.05)
+    with pytest.raises(Exception, match="offset 4 arrived after offset 5"):
+        _exact_series(spark, f"{scratch}/in", scratch)
+
+
 def test_exact_batch_matches_fixed_sequence(spark, scratch):
     folder = f"{scratch}/arrivals_batch"
     _arrivals(spark, folder)
@@ -127,7 +163,6 @@ def test_replay_after_failure_equals_clean_run(spark, odd_dir):
 
 
 def test_strict_bot_stream_fails(spark, scratch):
-    import pytest
     folder = f"{scratch}/strict_in"
     spark.createDataFrame([(None, "{}", 0, 0, BASE)], ENVELOPE).write.parquet(folder)
     with pytest.raises(Exception, match="without field bot"):
@@ -207,7 +242,6 @@ def test_exact_website_stream_survives_restart(spark, odd_dir, scratch):
 
 
 def test_strict_indexer_fails_on_a_record_without_id(spark, scratch):
-    import pytest
     from changestream.sinks import index as doc_index
     from changestream.streaming import indexer as doc_indexer
     folder = f"{scratch}/strict_docs"

@@ -186,6 +186,21 @@ def id_of(x: Column, v: Column, name: str = "meta.id", strict: bool = False) ->
     return as_id(x)
 
 
+def string_of(x: Column, v: Column, name: str, strict: bool = False) -> Column:
+    """The text of a JSON string; null for any other type."""
+    return F.when(variant_type(x) == "STRING", F.try_variant_get(x, "$", "string"))
+
+
+def whole_number_of(x: Column, v: Column, name: str, strict: bool = False) -> Column:
+    """A JSON integer of up to 64 bits; null for anything else."""
+    return F.when(_is_integer(variant_type(x)), F.try_variant_get(x, "$", "bigint"))
+
+
+def truth_of(x: Column, v: Column, name: str, strict: bool = False) -> Column:
+    """JSON true or false; null for anything else."""
+    return F.when(variant_type(x) == "BOOLEAN", F.try_variant_get(x, "$", "boolean"))
+
+
 def keep_where(df, flag: str):
     """Rows of ``df`` whose boolean column ``flag`` is true; ``flag`` is dropped.
 

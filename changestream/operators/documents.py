@@ -4,7 +4,7 @@ A document is ``id, source, src_partition, src_offset``: the event's
 ``meta.id`` as text, the record value verbatim as the whole document, and the
 position of the record it came from.  A repeated id replaces the whole
 document; the winner is the largest position, comparing offset first and
-then partition.  A document whose position is unknown (null) loses to any
+then partition.  A document whose position is unknown (null in part or whole) loses to any
 record, and on an equal position the document already in the index stays.
 
 The merge is one ``groupBy(id)`` whose aggregate is ``max`` of a struct
@@ -82,7 +82,7 @@ def record_candidates(records: DataFrame) -> DataFrame:
 
 
 def _winner() -> F.Column:
-    known = F.col("src_offset").isNotNull()
+    known = F.col("src_offset").isNotNull() & F.col("src_partition").isNotNull()
     rank = F.struct(
         known.alias("k"),
         F.col("src_offset").alias("o"),
@@ -147,3 +147,31 @@ def resent_events(records: DataFrame) -> DataFrame:
         F.max("offset").alias("last_offset"),
     )
     return per_id.filter(F.col("deliveries") > 1)
+
+
+def audit(index: DataFrame, records: DataFrame) -> DataFrame:
+    """Every id whose index document is not its latest record, and what is wrong with it.
+
+    ``id, status, index_partition, index_offset, topic_partition, topic_offset``.
+    ``status`` is the first that fits: ``missing`` from the index, ``not_in_topic``,
+    ``no_position`` stored, ``outdated``, ``ahead`` of the topic, or ``changed``
+    text at the right position.  Texts are compared by SHA-256 digest, so no
+    document crosses a shuffle.
+    """
+    digest = F.unhex(F.sha2("source", 256)).alias("d")
+    latest = (record_candidates(records)
+              .select("id", F.struct(F.col("src_offset").alias("o"), F.col("src_partition").alias("p"), digest).alias("t"))
+              .groupBy("id").agg(F.max("t").alias("t")))
+    stored = index.select("id", F.struct(F.col("src_offset").alias("o"), F.col("src_partition").alias("p"), digest).alias("i"))
+    both = latest.join(stored, "id", "full")
+    here, there = F.struct("i.o", "i.p"), F.struct("t.o", "t.p")
+    status = (F.when(F.col("i").isNull(), "missing")
+              .when(F.col("t").isNull(), "not_in_topic")
+              .when(F.col("i.o").isNull() | F.col("i.p").isNull(), "no_position")
+              .when(here < there, "outdated")
+              .when(here > there, "ahead")
+              .when(~F.col("i.d").eqNullSafe(F.col("t.d")), "changed"))
+    return (both.select("id", status.alias("status"), F.col("i.p").alias("index_partition"),
+                        F.col("i.o").alias("index_offset"), F.col("t.p").alias("topic_partition"),
+                        F.col("t.o").alias("topic_offset"))
+            .filter(F.col("status").isNotNull()))

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from changestream import session
 from changestream.functions import codec, payload
-from changestream.operators import documents, lateness, stats, topic
+from changestream.operators import documents, events, lateness, stats, topic
 from changestream.sinks import index as doc_index
 from changestream.sinks import records as sinks
 from changestream.sources import feed
@@ -126,8 +126,8 @@ def windowed_changelog_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = stats.website_counts(_parsed(spark, tables_dir))
     updates = counts.select(codec.windowed_key("website", "window_start_ms").alias("key"),
                             codec.website_count_json().alias("value"))
-    path = session.fresh_dir(spark, "windowed_changelog")
-    sinks.write_changelog(updates, path, batch_id=0)
+    path = f"{session.fresh_dir(spark, 'windowed_changelog')}/topic"
+    sinks.publish_totals(updates, path)
     latest = sinks.latest_per_key(sinks.read_changelog(spark, path, T.BinaryType()))
     return latest.select(codec.hex_upper("key").alias("key_hex"), "value")
 
@@ -261,6 +261,49 @@ def index_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
     return doc_index.read_base(spark, new_base)
 
 
+def index_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Index documents that are not the latest record of their id, and what is wrong with each."""
+    return documents.audit(doc_index.read_base(spark, table_path(tables_dir, "index_docs")), _parsed(spark, tables_dir))
+
+
+# --- typed events ------------------------------------------------------------------
+
+TOPIC_TABLES = ("change_records", "change_records_2", "change_records_3")
+
+
+def _whole_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The change topic over all tables that hold a part of it."""
+    session.prepare(spark)
+    return read_records(spark, *[table_path(tables_dir, name) for name in TOPIC_TABLES])
+
+
+def event_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The topic as a typed event table without re-sent copies, stored by day and hour.
+
+    Records without an id are written to a table beside it.  Rows are dealt by
+    event time before the write, so a busy hour is shared by several tasks and
+    every task writes few folders.
+    """
+    work = session.fresh_dir(spark, "event_archive")
+    records = _whole_topic(spark, tables_dir)
+    documents.rejects(records).write.parquet(f"{work}/rejects")
+    rows = events.typed_events(records)
+    utc = F.timestamp_add("SECOND", F.unix_seconds("event_time"), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    dated = rows.withColumn("day", utc.cast("date")).withColumn("hour", F.hour(utc))
+    (dated.repartitionByRange("event_time", "event_id")
+     .write.partitionBy("day", "hour").parquet(f"{work}/events"))
+    return spark.read.schema(dated.schema).parquet(f"{work}/events").drop("day", "hour")
+
+
+def editor_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's working sessions: time span, edits, pages and bytes changed."""
+    path = session.fresh_dir(spark, "editor_sessions")
+    rows = events.typed_events(_whole_topic(spark, tables_dir)).select(
+        "event_time", "site", "type", "title", "user", "old_length", "new_length")
+    rows.write.mode("overwrite").parquet(path)
+    return events.editor_sessions(spark.read.schema(rows.schema).parquet(path))
+
+
 # --- topic bookkeeping -----------------------------------------------------------
 
 def committed_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -321,18 +364,27 @@ def format_records(spark: SparkSession, tables_dir: str) -> DataFrame:
                        codec.fill_template("sample value %s", "offset").alias("new_value"))
 
 
+def _keyed_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "keyed_messages").select(
+        "key", "value", F.col("partition").alias("in_partition"), F.col("offset").alias("in_offset"))
+
+
 def publish_keyed(spark: SparkSession, tables_dir: str, partitions: int = 12) -> DataFrame:
     """Keyed messages published so that equal keys share a partition."""
-    msgs = read_table(spark, tables_dir, "keyed_messages").select(
-        "key", "value", F.col("partition").alias("in_partition"), F.col("offset").alias("in_offset"))
     path = session.fresh_dir(spark, "keyed_topic")
-    sinks.publish_keyed(msgs, path, ["in_partition", "in_offset"], partitions)
+    sinks.publish_keyed(_keyed_messages(spark, tables_dir), path, ["in_partition", "in_offset"], partitions)
     return read_records(spark, path).select("key", "value", "partition", "offset")
 
 
-def keyed_producer(spark: SparkSession, tables_dir: str, partitions: int = 12) -> DataFrame:
-    """Keyed publish, flushed and confirmed by reading the topic back."""
-    return publish_keyed(spark, tables_dir, partitions)
+def keyed_producer(spark: SparkSession, tables_dir: str, partitions: int = 12, work: str | None = None) -> DataFrame:
+    """Keyed publish to ``work/topic``, with a report of the partition that each key reached
+    in ``work/deliveries`` (``key, partition, records``, counted in what was written)."""
+    work = work or session.fresh_dir(spark, "keyed_producer")
+    sinks.publish_keyed(_keyed_messages(spark, tables_dir), f"{work}/topic", ["in_partition", "in_offset"], partitions)
+    written = read_records(spark, f"{work}/topic").select("key", "value", "partition", "offset")
+    deliveries = written.groupBy("key", "partition").agg(F.count(F.lit(1)).alias("records"))
+    deliveries.write.mode("overwrite").parquet(f"{work}/deliveries")
+    return written
 
 
 def publish_unkeyed(spark: SparkSession, tables_dir: str, partitions: int = 8) -> DataFrame:

@@ -281,9 +281,9 @@ def stats_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     ts_counts = ts_kept.groupBy("window_start_ms").agg(F.count(F.lit(1)).alias("event_count"))
     series = stats.timeseries_json(ts_counts).select(
         codec.windowed_key(F.lit(stats.TIMESERIES_KEY), "window_start_ms").alias("key"), "value")
-    sinks.write_changelog(bots, f"{work}/{BOT_TOPIC}", 0)
-    sinks.write_changelog(site, f"{work}/{WEBSITE_TOPIC}", 0)
-    sinks.write_changelog(series, f"{work}/{TIMESERIES_TOPIC}", 0)
+    sinks.publish_totals(bots, f"{work}/{BOT_TOPIC}")
+    sinks.publish_totals(site, f"{work}/{WEBSITE_TOPIC}")
+    sinks.publish_totals(series, f"{work}/{TIMESERIES_TOPIC}")
     out = sinks.read_changelog(spark, f"{work}/{BOT_TOPIC}").select(
         F.lit(BOT_TOPIC).alias("topic"), codec.hex_upper(codec.to_bytes("key")).alias("key_hex"), "value")
     for name in (WEBSITE_TOPIC, TIMESERIES_TOPIC):

@@ -133,6 +133,17 @@ def write_changelog(updates: DataFrame, path: str, batch_id: int, partitions: in
      .parquet(f"{path}/batch_id={batch_id}"))
 
 
+def publish_totals(totals: DataFrame, path: str, partitions: int = 8) -> None:
+    """Write the final totals of a batch job as the first batch of a changelog.
+
+    Numbering reads its input twice, so the totals, one row per key, are written
+    beside the changelog first and the records behind them are read only once.
+    """
+    staged = f"{path}-totals"
+    totals.write.parquet(staged)
+    write_changelog(totals.sparkSession.read.schema(totals.schema).parquet(staged), path, 0, partitions)
+
+
 def changelog_sink(path: str, partitions: int = 8):
     """A ``foreachBatch`` function writing each batch of updates to a changelog table."""
     def sink(batch: DataFrame, batch_id: int) -> None:

@@ -32,9 +32,9 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """Batch read of a record table with the envelope schema."""
-    return spark.read.schema(ENVELOPE).parquet(path).select(*ENVELOPE_COLUMNS)
+def read_records(spark: SparkSession, *paths: str) -> DataFrame:
+    """Batch read of one or more record tables with the envelope schema."""
+    return spark.read.schema(ENVELOPE).parquet(*paths).select(*ENVELOPE_COLUMNS)
 
 
 def stream_records(spark: SparkSession, path: str, *, files_per_trigger: int | None = None,

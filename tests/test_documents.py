@@ -62,7 +62,7 @@ def test_upsert_matches_brute_force_and_is_idempotent(spark, odd_dir):
     index = spark.read.parquet(table_path(odd_dir, "index_docs")).select(*documents.DOCUMENT_COLUMNS)
     best = {}
     for r in index.collect():
-        key = (r.src_offset is not None, r.src_offset or 0, r.src_partition or 0, 1)
+        key = (r.src_offset is not None and r.src_partition is not None, r.src_offset or 0, r.src_partition or 0, 1)
         best[r.id] = (key, r.source)
     for r in records.select("value", "partition", "offset").collect():
         i = rules.doc_id(r.value)

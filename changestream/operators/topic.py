@@ -46,6 +46,13 @@ def consumer_lag(records: DataFrame, commits: DataFrame, topic: str = CHANGE_TOP
                     (F.col("log_end") - F.col("committed_offset")).alias("lag")))
 
 
+def start_positions(records: DataFrame, commits: DataFrame, group: str, topic: str = CHANGE_TOPIC) -> DataFrame:
+    """``partition, committed_offset`` where a group starts: its latest commit, else the partition's end."""
+    ends = log_end(records)
+    return (committed_positions(commits, topic, group).join(ends, "partition", "full")
+            .select("partition", F.coalesce("committed_offset", "log_end").alias("committed_offset")))
+
+
 def resume_from(records: DataFrame, positions: DataFrame) -> DataFrame:
     """Records at or after each partition's position; partitions without one give
     nothing.  ``positions`` has ``partition, committed_offset``: one row per

@@ -2,10 +2,11 @@
 
 Each job reads ``change_records`` of ``tables_dir`` as a stream with the
 declared envelope schema, runs to the end of the available input
-(``availableNow``) with its own checkpoint under the session's checkpoint
-folder, and returns what its sink holds.  Pointed at a folder that keeps
-receiving record files, the same queries run continuously with any other
-trigger.
+(``availableNow``) and returns what its sink holds.  Checkpoint and sink live
+in the job's ``work`` folder: a later run with the same folder reads only what
+has arrived since.  Without one, a run starts afresh under the session's
+checkpoint folder.  :func:`start_fanout` keeps the statistics running until
+they are stopped.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from changestream import session
 from changestream.functions import codec, payload
@@ -42,9 +44,9 @@ def change_stream(spark: SparkSession, tables_dir: str, files_per_trigger: int |
                         files_per_trigger=files_per_trigger)
 
 
-def stream_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_scan(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     """Every record of the topic, copied by a stream into a record table."""
-    work = session.fresh_dir(spark, "stream_scan")
+    work = work or session.fresh_dir(spark, "stream_scan")
     query = (change_stream(spark, tables_dir).writeStream.format("parquet")
              .option("path", f"{work}/out").option("checkpointLocation", f"{work}/checkpoint")
              .trigger(availableNow=True).start())
@@ -67,9 +69,9 @@ def bot_totals(spark: SparkSession, work: str) -> DataFrame:
     return sstats.bot_totals_from_changelog(latest)
 
 
-def bot_stats_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def bot_stats_stream(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     """Running bot / non-bot / parse-error totals as a changelog of JSON values."""
-    return run_bot_stats(change_stream(spark, tables_dir), session.fresh_dir(spark, "bot_stats"))
+    return run_bot_stats(change_stream(spark, tables_dir), work or session.fresh_dir(spark, "bot_stats"))
 
 
 def count_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -110,26 +112,36 @@ def _run_windowed(updates: DataFrame, work: str, topic_name: str, name: str) ->
     return sinks.latest_per_key(sinks.read_changelog(spark, f"{work}/{topic_name}", T.BinaryType()))
 
 
-def website_stats_stream(spark: SparkSession, tables_dir: str, late: str = "exact") -> DataFrame:
-    """Per-site minute counts with zero-grace late handling, as a windowed changelog."""
-    work = session.fresh_dir(spark, "website_stats")
-    updates = sstats.website_updates(change_stream(spark, tables_dir), late=late)
+def run_website_stats(stream: DataFrame, work: str, late: str = "exact") -> DataFrame:
+    """Run the per-site changelog to the end of input; ``website, window_start_ms, count, value``."""
+    updates = sstats.website_updates(stream, late=late)
     return website_rows(_run_windowed(updates, work, WEBSITE_TOPIC, "website-stats"))
 
 
+def website_stats_stream(spark: SparkSession, tables_dir: str, late: str = "exact",
+                         work: str | None = None) -> DataFrame:
+    """Per-site minute counts with zero-grace late handling, as a windowed changelog."""
+    return run_website_stats(change_stream(spark, tables_dir), work or session.fresh_dir(spark, "website_stats"), late)
+
+
 def website_counts_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-site minute counts whose late records the global watermark drops."""
     return website_stats_stream(spark, tables_dir, late="watermark").select(
         "website", "window_start_ms", "count")
 
 
-def timeseries_stats_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def timeseries_stats_stream(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     """Ten-second global counts with zero-grace late handling, as a JSON time series."""
-    work = session.fresh_dir(spark, "timeseries_stats")
+    work = work or session.fresh_dir(spark, "timeseries_stats")
     updates = sstats.timeseries_updates(change_stream(spark, tables_dir))
     return timeseries_rows(_run_windowed(updates, work, TIMESERIES_TOPIC, "timeseries-stats"))
 
 
+def _start_positions(spark: SparkSession, tables_dir: str, group: str) -> DataFrame:
+    records = read_records(spark, table_path(tables_dir, "change_records"))
+    return topic.start_positions(records, read_table(spark, tables_dir, "consumer_offsets"), group)
+
+
 def tail_latest(spark: SparkSession, tables_dir: str, group: str = "doc-indexer",
                 work: str | None = None) -> DataFrame:
     """Records from the group's stored positions on; partitions without one start at the end.
@@ -141,8 +153,7 @@ def tail_latest(spark: SparkSession, tables_dir: str, group: str = "doc-indexer"
     work = work or session.fresh_dir(spark, "tail")
     saved = f"{work}/start_positions"
     positions = topic.read_or_save_positions(
-        spark, saved, lambda: topic.committed_positions(read_table(spark, tables_dir, "consumer_offsets"),
-                                                        group=group))
+        spark, saved, lambda: _start_positions(spark, tables_dir, group))
     stream = topic.resume_from(change_stream(spark, tables_dir), positions)
     query = (stream.writeStream.format("parquet").option("path", f"{work}/out")
              .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
@@ -161,25 +172,44 @@ def builtin_processors(strict: bool = False) -> dict[str, Processor]:
     }
 
 
-def run_fanout(source: DataFrame, work: str, extra: dict[str, Processor] | None = None) -> dict[str, str]:
+def start_fanout(source: DataFrame, work: str, extra: dict[str, Processor] | None = None,
+                 available_now: bool = False) -> tuple[list[StreamingQuery], dict[str, str]]:
     """Feed one source to every processor: one query, checkpoint and topic each.
 
-    Returns the changelog folder of each processor.  The queries run
-    concurrently and progress independently over the same input.
+    Returns the running queries and the changelog folder of each processor.
+    They progress independently until stopped, or to the end of the input with
+    ``available_now``; started again on the same ``work`` folder, they carry on.
     """
     processors = {**builtin_processors(), **(extra or {})}
-    sinks_by_name = {name: f"{work}/topics/{name}" for name in processors}
-    queries = [sstats.start_changelog(proc(source), sinks_by_name[name],
-                                      f"{work}/checkpoints/{name}", f"fanout-{name}")
+    topics = {name: f"{work}/topics/{name}" for name in processors}
+    queries = [sstats.start_changelog(proc(source), topics[name], f"{work}/checkpoints/{name}", f"fanout-{name}",
+                                      available_now=available_now)
                for name, proc in processors.items()]
+    return queries, topics
+
+
+def run_fanout(source: DataFrame, work: str, extra: dict[str, Processor] | None = None) -> dict[str, str]:
+    """:func:`start_fanout` to the end of the input; the changelog folder of each processor."""
+    queries, topics = start_fanout(source, work, extra, available_now=True)
     for q in queries:
         sstats.run_available(q)
-    return sinks_by_name
+    return topics
+
+
+def topic_messages(spark: SparkSession, topics: dict[str, str]) -> DataFrame:
+    """``statistic, key_hex, value``: the last message per key of the three statistics."""
+    parts = []
+    for name in builtin_processors():
+        key_type = T.StringType() if name == "bots" else T.BinaryType()
+        latest = sinks.latest_per_key(sinks.read_changelog(spark, topics[name], key_type))
+        key = codec.to_bytes("key") if name == "bots" else F.col("key")
+        parts.append(latest.select(F.lit(name).alias("statistic"), codec.hex_upper(key).alias("key_hex"), "value"))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
-def stats_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stats_fanout(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     """All three statistics fed from one shared input; one row per statistic and group."""
-    work = session.fresh_dir(spark, "fanout")
+    work = work or session.fresh_dir(spark, "fanout")
     topics = run_fanout(change_stream(spark, tables_dir), work)
     bots = sstats.bot_totals_from_changelog(
         sinks.latest_per_key(sinks.read_changelog(spark, topics["bots"])))
@@ -202,9 +232,9 @@ def edits_per_type(stream: DataFrame) -> DataFrame:
     return counts.select(F.col("type").alias("key"), codec.label_count_json("type", "count").alias("value"))
 
 
-def custom_processor(spark: SparkSession, tables_dir: str) -> DataFrame:
+def custom_processor(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     """A user's own branch (events per change type) run beside the built-in statistics."""
-    work = session.fresh_dir(spark, "custom_processor")
+    work = work or session.fresh_dir(spark, "custom_processor")
     topics = run_fanout(change_stream(spark, tables_dir), work, {"per_type": edits_per_type})
     latest = sinks.latest_per_key(sinks.read_changelog(spark, topics["per_type"]))
     return latest.select(F.col("key").alias("type"),
@@ -221,19 +251,20 @@ def _indexer_stream(spark: SparkSession, tables_dir: str, group: str | None, wor
         return stream
     positions = topic.read_or_save_positions(
         spark, f"{work}/start_positions",
-        lambda: topic.committed_positions(read_table(spark, tables_dir, "consumer_offsets"), group=group))
+        lambda: _start_positions(spark, tables_dir, group))
     return topic.resume_from(stream, positions)
 
 
 def run_indexer(spark: SparkSession, tables_dir: str, group: str | None = "doc-indexer",
-                fail_before_commit: set[int] | None = None) -> doc_indexer.DocumentIndexer:
+                fail_before_commit: set[int] | None = None, work: str | None = None) -> doc_indexer.DocumentIndexer:
     """Upsert the topic into the index, committing after each write; a failed
     batch is retried from the checkpoint once.
 
     With a ``group`` the stream resumes from that group's committed positions;
-    with None it reads the whole topic from the earliest offset.
+    with None it reads the whole topic from the earliest offset.  A later run with
+    the same ``work`` folder adds what has arrived since to the same index.
     """
-    work = session.fresh_dir(spark, "indexer")
+    work = work or session.fresh_dir(spark, "indexer")
     base = table_path(tables_dir, "index_docs")
     doc_index.ensure(spark, base)
     job = doc_indexer.DocumentIndexer(base, f"{work}/index", group=group or "doc-indexer",
@@ -248,9 +279,9 @@ def run_indexer(spark: SparkSession, tables_dir: str, group: str | None = "doc-i
     return job
 
 
-def document_indexer(spark: SparkSession, tables_dir: str) -> DataFrame:
+def document_indexer(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     """The index after the doc-indexer group resumes and upserts the topic."""
-    return run_indexer(spark, tables_dir).index()
+    return run_indexer(spark, tables_dir, work=work).index()
 
 
 def replay_after_failure(spark: SparkSession, tables_dir: str) -> DataFrame:

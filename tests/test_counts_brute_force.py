@@ -84,7 +84,9 @@ def test_per_record_jobs_match_the_rules(spark, odd_dir):
         (batch.parse_payload, "json_type", rules.json_type),
     ]
     for job, column, rule in checks:
-        for r in job(spark, odd_dir).collect():
+        rows = job(spark, odd_dir).collect()
+        assert len(rows) == len(_rows(spark, odd_dir))
+        for r in rows:
             assert r[column] == rule(values[(r.partition, r.offset)]), (job.__name__, r)
     for r in batch.key_by_site(spark, odd_dir).collect():
         assert r.key == rules.website(r.value)

@@ -173,17 +173,18 @@ def builtin_processors(strict: bool = False) -> dict[str, Processor]:
 
 
 def start_fanout(source: DataFrame, work: str, extra: dict[str, Processor] | None = None,
-                 available_now: bool = False) -> tuple[list[StreamingQuery], dict[str, str]]:
+                 available_now: bool = False, state_parts: int | None = None) -> tuple[list[StreamingQuery], dict[str, str]]:
     """Feed one source to every processor: one query, checkpoint and topic each.
 
     Returns the running queries and the changelog folder of each processor.
     They progress independently until stopped, or to the end of the input with
     ``available_now``; started again on the same ``work`` folder, they carry on.
+    ``state_parts`` sets the state partitions of each on its first start.
     """
     processors = {**builtin_processors(), **(extra or {})}
     topics = {name: f"{work}/topics/{name}" for name in processors}
     queries = [sstats.start_changelog(proc(source), topics[name], f"{work}/checkpoints/{name}", f"fanout-{name}",
-                                      available_now=available_now)
+                                      available_now=available_now, state_parts=state_parts)
                for name, proc in processors.items()]
     return queries, topics
 

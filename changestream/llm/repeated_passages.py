@@ -19,18 +19,23 @@ from changestream.llm.windows import Texts
 WINDOW, PART = 20, 5
 
 
-def later_windows(texts: Texts, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Windows equal to one before them, by sorting: text, first word and end of each run of them."""
+def later_windows(texts: Texts, window: int, rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Windows equal to one at an earlier place, by sorting: text, first word and end of each run of them.
+
+    ``rows`` are in order and have the ``id`` and the ``first`` word of each text.
+    """
     units = windows.words(texts)
-    hashes = windows.window_hashes(units, window)
-    counts = np.maximum(np.diff(units.bounds) - window + 1, 0)
-    text = np.repeat(np.arange(len(counts)), counts)
-    first = np.arange(len(text)) + np.repeat(units.bounds[:-1] - np.cumsum(counts) + counts, counts)
-    hashes = hashes[first]
+    text, first = windows.window_places(units, window)
+    hashes = windows.window_hashes(units, window)[first]
+    first = first - units.bounds[text]
     order = np.argsort(hashes, kind="stable")
-    later = np.zeros(len(first), bool)
-    later[order[1:]] = hashes[order[1:]] == hashes[order[:-1]]
-    return windows.window_runs(later, text, first - units.bounds[text], window)
+    new = np.ones(len(order), bool)
+    new[1:] = hashes[order[1:]] != hashes[order[:-1]]
+    earliest = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
+    ids, place = rows["id"].to_numpy()[text], rows["first"].to_numpy()[text] + first
+    later = np.zeros(len(order), bool)
+    later[order] = (ids[order] != ids[earliest]) | (place[order] != place[earliest])
+    return windows.window_runs(later, text, first, window)
 
 
 def drop_repeated_passages(
@@ -42,11 +47,13 @@ def drop_repeated_passages(
     document with a smaller id or before in the same one, is removed.  Returns
     the id, ``n_words``, ``n_removed``, ``kept_sha256`` and, with ``texts_too``,
     ``text``, the words kept, joined by a space.  A null text has no words.
-    Ids are whole numbers; rows that repeat an id share the places removed, and
-    rows without an id lose nothing.
+    Ids are whole numbers; rows that repeat an id are one document and share the
+    places removed, and rows without an id lose nothing.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    ranges = repeated_ranges(texts, windows.words, window, min(PART, window), lambda strings, _: later_windows(strings, window))
+    ranges = repeated_ranges(
+        texts, windows.words, window, min(PART, window), lambda strings, rows: later_windows(strings, window, rows), first_too=False
+    )
     schema = T.StructType([texts.schema["id"]]).add("n_words", "long").add("n_removed", "long").add("kept_sha256", "string")
     if texts_too:
         schema = schema.add("text", "string")

@@ -65,9 +65,11 @@ def drop_repeated_strings(
     an id share the places removed, and rows without an id lose nothing.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    ranges = repeated_ranges(
-        texts, windows.single_bytes, length, min(PART, length), lambda strings, keys: repeated_in_bucket(strings, keys, length)
-    )
+
+    def bucket(strings: Texts, rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        return repeated_in_bucket(strings, rows["minimiser"].to_numpy(), length)
+
+    ranges = repeated_ranges(texts, windows.single_bytes, length, min(PART, length), bucket, first_too=True)
     schema = T.StructType([texts.schema["id"]])
     for name in ("n_bytes", "n_removed", "n_spans"):
         schema = schema.add(name, "long")

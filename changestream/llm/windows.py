@@ -101,6 +101,13 @@ def window_hashes(units: Units, length: int) -> np.ndarray:
     return range_hashes(units.hashes, first, first + length)
 
 
+def window_places(units: Units, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Text and first unit of every window of ``length`` units that lies in one text."""
+    counts = np.maximum(np.diff(units.bounds) - length + 1, 0)
+    text = np.repeat(np.arange(len(counts)), counts)
+    return text, np.arange(len(text)) + np.repeat(units.bounds[:-1] - np.cumsum(counts) + counts, counts)
+
+
 class Stretches(NamedTuple):
     """Neighbouring windows with one minimiser: text, first unit, number of windows.
 
@@ -123,9 +130,7 @@ def stretches(units: Units, length: int, part: int) -> Stretches:
         step = min(reached, width - reached)
         least = np.minimum(least[:-step], least[step:]) if len(least) > step else least[:0]
         reached += step
-    counts = np.maximum(np.diff(units.bounds) - length + 1, 0)
-    text = np.repeat(np.arange(len(counts)), counts)
-    first = np.arange(len(text)) + np.repeat(units.bounds[:-1] - np.cumsum(counts) + counts, counts)
+    text, first = window_places(units, length)
     least = least[first]
     new = np.ones(len(first), bool)
     new[1:] = (least[1:] != least[:-1]) | (text[1:] != text[:-1])

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from changestream.llm import repeats
 from changestream.llm.repeated_passages import drop_repeated_passages
 
 SCHEMA = "doc_id long, text string, begins string"
@@ -23,8 +24,11 @@ def expected(rows, window):
     return out
 
 
-@pytest.mark.parametrize("window", [6, 20])
-def test_matches_brute_force(spark, window):
+@pytest.mark.parametrize(("window", "frequent"), [(6, repeats.FREQUENT), (20, repeats.FREQUENT), (6, 20), (20, 1)])
+def test_matches_brute_force(spark, monkeypatch, window, frequent):
+    """Also where minimisers are taken as frequent from fewer strings on."""
+    monkeypatch.setattr(repeats, "FREQUENT", frequent)
+    monkeypatch.setattr(repeats, "SAMPLE", 1)
     draw = random.Random(window)
     passages = [" ".join(draw.choices("one two thrée four five six".split(), k=40)) for _ in range(5)]
     texts = [None, "", " \n ", "a " * 70, "x" * 100_000 + " " + passages[0]]
@@ -47,3 +51,9 @@ def test_empty_table_and_rows_without_id(spark):
     assert drop_repeated_passages(spark.createDataFrame([], SCHEMA)).count() == 0
     rows = [(None, "w " * 50, None)] * 2
     assert [r.n_removed for r in drop_repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()] == [0, 0]
+
+
+def test_repeated_row_keeps_its_text(spark):
+    rows = [(1, "a b c d e f g h", None)] * 2 + [(2, "x a b c d e f g h", None)]
+    found = drop_repeated_passages(spark.createDataFrame(rows, SCHEMA), 6).collect()
+    assert sorted((r.doc_id, r.text) for r in found) == [(1, "a b c d e f g h")] * 2 + [(2, "x")]

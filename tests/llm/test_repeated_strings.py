@@ -5,7 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from changestream.llm import repeated_strings
+from changestream.llm import repeated_strings, repeats
 from changestream.llm.repeated_strings import drop_repeated_strings
 from changestream.llm.suffix_merge import common_blocks
 
@@ -40,8 +40,11 @@ def test_merged_blocks_share_their_prefix():
         assert [prefixes[s] for s in start] == sorted(prefixes)
 
 
-@pytest.mark.parametrize("length", [12, 200])
-def test_matches_brute_force(spark, length):
+@pytest.mark.parametrize(("length", "frequent"), [(12, repeats.FREQUENT), (200, repeats.FREQUENT), (12, 30), (200, 1)])
+def test_matches_brute_force(spark, monkeypatch, length, frequent):
+    """Also where minimisers are taken as frequent from fewer strings on."""
+    monkeypatch.setattr(repeats, "FREQUENT", frequent)
+    monkeypatch.setattr(repeats, "SAMPLE", 1)
     draw = random.Random(length)
     passages = ["".join(draw.choices("abcdé \n", k=3 * length)) for _ in range(4)]
     texts = [None, "", "ab" * length, "z" * (length + 1), "y" * length, "0" * 20_000]

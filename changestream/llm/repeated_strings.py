@@ -57,8 +57,8 @@ def drop_repeated_strings(
 ) -> DataFrame:
     """Every document without the bytes of strings that also start elsewhere.
 
-    Texts are taken as UTF-8.  Each byte within a string of ``length`` bytes, an
-    even number, that starts at any other place of the corpus is removed, in
+    Texts are taken as UTF-8.  Each byte within a string of ``length`` bytes
+    that starts at any other place of the corpus is removed, in
     all of its places.  Returns the id, ``n_bytes``, ``n_removed``, ``n_spans``
     (runs removed), ``kept_sha256`` and, with ``texts_too``, ``kept``, the bytes
     left.  A null text counts as empty.  Ids are whole numbers; rows that repeat

@@ -2,8 +2,8 @@
 
 Ordinary text of a language has a typical number of characters per token and a
 typical token entropy for its length, and few characters that a vocabulary
-must spell byte by byte.  The typical values are measured over all documents,
-per language and length class, and a document far below them is rejected.
+must spell byte by byte.  The typical values are measured over all distinct
+texts, per language and length class, and a document far below them is rejected.
 """
 
 from __future__ import annotations
@@ -25,8 +25,8 @@ NOT_SYMBOL = re.compile(r"[^#*$%&|<>]+")
 MIN_WORDS = 50
 #: Spreads below the median at which a document is rejected: for one measure, and for the mean of both.
 ONE_LOW, BOTH_LOW = 5.0, 2.5
-#: The least number of documents that fix a band; smaller groups reject nothing.
-BAND_DOCS = 30
+#: The least number of distinct texts that fix a band; smaller groups reject nothing.
+BAND_TEXTS = 30
 MAX_FALLBACK = 0.2
 
 MEASURES = (
@@ -81,13 +81,13 @@ def text_measures(folder: str) -> Callable[[str], tuple]:
 
 
 def measure_texts(docs: DataFrame, folder: str, id_col: str, text_col: str, lang_col: str) -> DataFrame:
-    """``id``, ``lang`` and ``row_key`` of every row with the measures of its text."""
+    """``id``, ``lang``, ``row_key`` and ``text_key`` of every row with the measures of its text."""
     rows = docs.select(
         F.col(id_col).alias("id"),
         F.col(lang_col).cast("string").alias("lang"),
         F.xxhash64(id_col, text_col).alias("row_key"),
         F.coalesce(F.col(text_col), F.lit("")).alias("text"),
-    )
+    ).withColumn("text_key", F.xxhash64("text"))
     kept = rows.drop("text").schema
     added = [part.split() for part in MEASURES.split(", ")]
     names = [*kept.names, *(name for name, _ in added)]
@@ -107,7 +107,11 @@ def measure_texts(docs: DataFrame, folder: str, id_col: str, text_col: str, lang
 
 
 def with_verdicts(measured: DataFrame) -> DataFrame:
-    """Add ``base_failed`` and ``kept`` by the bands of each language and length class."""
+    """Add ``base_failed`` and ``kept`` by the bands of each language and length class.
+
+    A text counts once in its band, or one with very many copies would be all
+    that is typical there.
+    """
     size_class = F.floor(F.log2(F.greatest(F.col("n_tokens"), F.lit(1))))
     measured = measured.withColumn("band", F.concat_ws("/", size_class, "lang"))
     measures = ("chars_per_token", "token_entropy")
@@ -115,8 +119,9 @@ def with_verdicts(measured: DataFrame) -> DataFrame:
     def quartile(name: str, share: float) -> Column:
         return F.percentile_approx(name, share, 1000)
 
-    bands = measured.groupBy("band").agg(
-        F.count("*").alias("docs"),
+    texts = measured.select("band", "text_key", *measures).distinct()
+    bands = texts.groupBy("band").agg(
+        F.count("*").alias("texts"),
         *(quartile(m, 0.5).alias(f"{m}_mid") for m in measures),
         *((quartile(m, 0.75) - quartile(m, 0.25)).alias(f"{m}_range") for m in measures),
     )
@@ -127,7 +132,7 @@ def with_verdicts(measured: DataFrame) -> DataFrame:
         return (F.col(f"{name}_mid") - F.col(name)) / spread
 
     low = [below(m) for m in measures]
-    outside = (F.col("docs") >= BAND_DOCS) & (
+    outside = (F.col("texts") >= BAND_TEXTS) & (
         (F.greatest(*low) > ONE_LOW) | ((low[0] > 0) & (low[1] > 0) & ((low[0] + low[1]) / 2 > BOTH_LOW))
     )
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
@@ -152,7 +157,7 @@ def rate_quality(
     a null language is a language of its own.  Repeated rows are each rated.
     """
     measured = cut_lineage(measure_texts(docs, tokenizer_dir(folder), id_col, text_col, lang_col))
-    return with_verdicts(measured).drop("docs", "band").withColumnRenamed("id", id_col)
+    return with_verdicts(measured).drop("texts", "band", "text_key").withColumnRenamed("id", id_col)
 
 
 def keep_good(docs: DataFrame, folder: str | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -50,6 +50,14 @@ def test_odd_texts_fall_outside_the_bands(spark):
     assert len(ids) >= 297 and not ids & {1001, 1002, 1003}
 
 
+def test_copies_of_one_text_do_not_move_the_bands(spark):
+    draw = random.Random(3)
+    rows = [(i, prose(draw, 300), "fr" if i % 8 else "en", None, None) for i in range(400)]
+    copies = [(1000 + i, *rows[8][1:]) for i in range(200)]
+    alone, among = ({r.doc_id for r in keep_good(spark.createDataFrame(x, SCHEMA)).collect()} for x in (rows, rows + copies))
+    assert len(alone) >= 396 and among == alone | {r[0] for r in copies}
+
+
 @pytest.mark.parametrize("operator", [rate_quality, keep_good])
 def test_empty_table(spark, operator):
     assert operator(spark.createDataFrame([], SCHEMA)).count() == 0

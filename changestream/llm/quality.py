@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,7 +25,7 @@ NOT_SYMBOL = re.compile(r"[^#*$%&|<>]+")
 MIN_WORDS = 50
 #: Spreads below the median at which a document is rejected: for one measure, and for the mean of both.
 ONE_LOW, BOTH_LOW = 5.0, 2.5
-#: The least number of distinct texts that fix a band; smaller groups reject nothing.
+#: Distinct texts that fix a band; one with fewer also draws on the shorter texts of its language.
 BAND_TEXTS = 30
 MAX_FALLBACK = 0.2
 
@@ -106,38 +106,61 @@ def measure_texts(docs: DataFrame, folder: str, id_col: str, text_col: str, lang
     return rows.mapInArrow(run, schema)
 
 
-def with_verdicts(measured: DataFrame) -> DataFrame:
-    """Add ``base_failed`` and ``kept`` by the bands of each language and length class.
+def measure_bands(measured: DataFrame) -> DataFrame:
+    """Median and quartile range of each measure in every ``band``, and its number of ``texts``.
 
     A text counts once in its band, or one with very many copies would be all
-    that is typical there.
+    that is typical there.  A band of fewer than ``BAND_TEXTS`` texts takes in
+    the next shorter length classes of its language until it has as many.
+    Longer ones would not do: entropy grows with length, so short texts would
+    seem poor beside them.
     """
-    size_class = F.floor(F.log2(F.greatest(F.col("n_tokens"), F.lit(1))))
-    measured = measured.withColumn("band", F.concat_ws("/", size_class, "lang"))
     measures = ("chars_per_token", "token_entropy")
+    texts = measured.select("band", "lang", "size_class", "text_key", *measures).distinct()
+    language = Window.partitionBy("lang")
+    # A class serves the longer ones that have too few texts between it and themselves.
+    near = language.orderBy("up_to").rangeBetween(0, BAND_TEXTS - 1)
+    served = (
+        texts.groupBy("band", "lang", "size_class")
+        .agg(F.count("*").alias("texts"))
+        .withColumn("up_to", F.sum("texts").over(language.orderBy("size_class")))
+        .select("band", F.collect_list("band").over(near).alias("served"))
+    )
 
     def quartile(name: str, share: float) -> Column:
         return F.percentile_approx(name, share, 1000)
 
-    texts = measured.select("band", "text_key", *measures).distinct()
-    bands = texts.groupBy("band").agg(
-        F.count("*").alias("texts"),
-        *(quartile(m, 0.5).alias(f"{m}_mid") for m in measures),
-        *((quartile(m, 0.75) - quartile(m, 0.25)).alias(f"{m}_range") for m in measures),
+    return (
+        join_lookup(texts, served, "band", F.col("text_key"))
+        .select(F.explode("served").alias("band"), *measures)
+        .groupBy("band")
+        .agg(
+            F.count("*").alias("texts"),
+            *(quartile(m, 0.5).alias(f"{m}_mid") for m in measures),
+            *((quartile(m, 0.75) - quartile(m, 0.25)).alias(f"{m}_range") for m in measures),
+        )
     )
 
+
+def with_verdicts(measured: DataFrame) -> DataFrame:
+    """Add ``base_failed`` and ``kept`` by the bands of each language and length class.
+
+    Where a language has fewer than ``BAND_TEXTS`` texts up to a length, the
+    limits are wider in proportion; up to four texts cannot tell which is odd.
+    """
+    size_class = F.floor(F.log2(F.greatest(F.col("n_tokens"), F.lit(1))))
+    measured = measured.withColumn("size_class", size_class).withColumn("band", F.concat_ws("/", "size_class", "lang"))
+
     def below(name: str) -> Column:
         # 1.349 standard deviations of a normal distribution lie between its quartiles.
         spread = F.greatest(F.col(f"{name}_range") / 1.349, F.lit(1e-3))
-        return (F.col(f"{name}_mid") - F.col(name)) / spread
+        return (F.col(f"{name}_mid") - F.col(name)) / (spread * F.greatest(BAND_TEXTS / F.col("texts"), F.lit(1.0)))
 
-    low = [below(m) for m in measures]
-    outside = (F.col("texts") >= BAND_TEXTS) & (
-        (F.greatest(*low) > ONE_LOW) | ((low[0] > 0) & (low[1] > 0) & ((low[0] + low[1]) / 2 > BOTH_LOW))
-    )
+    low = [below("chars_per_token"), below("token_entropy")]
+    outside = (F.greatest(*low) > ONE_LOW) | ((low[0] > 0) & (low[1] > 0) & ((low[0] + low[1]) / 2 > BOTH_LOW))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return (
-        join_lookup(measured, bands, "band", F.col("row_key"))
+        join_lookup(measured, measure_bands(measured), "band", F.col("row_key"))
         .withColumn("base_failed", failed)
         .withColumn("kept", ~failed & ~outside & (F.col("fallback_share") <= MAX_FALLBACK))
     )
@@ -157,7 +180,7 @@ def rate_quality(
     a null language is a language of its own.  Repeated rows are each rated.
     """
     measured = cut_lineage(measure_texts(docs, tokenizer_dir(folder), id_col, text_col, lang_col))
-    return with_verdicts(measured).drop("texts", "band", "text_key").withColumnRenamed("id", id_col)
+    return with_verdicts(measured).drop("texts", "band", "size_class", "text_key").withColumnRenamed("id", id_col)
 
 
 def keep_good(docs: DataFrame, folder: str | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

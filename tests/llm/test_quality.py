@@ -58,6 +58,18 @@ def test_copies_of_one_text_do_not_move_the_bands(spark):
     assert len(alone) >= 396 and among == alone | {r[0] for r in copies}
 
 
+def test_few_texts_of_a_length_or_language_have_limits(spark):
+    draw = random.Random(4)
+    texts = [(prose(draw, 300), "en") for _ in range(100)] + [(prose(draw, 3000), "en") for _ in range(3)]
+    texts += [(prose(draw, 300), lang) for lang in ("fi", None) for _ in range(12)]
+    # Corrupted text, made up for this test.
+    odd = [(" ".join(f"{draw.getrandbits(40):x}" for _ in range(n)), lang) for n, lang in ((1500, "en"), (150, "fi"), (150, None))]
+    docs = spark.createDataFrame([(i, *text, None, None) for i, text in enumerate(texts + odd)], SCHEMA)
+    rated = {r.doc_id: r for r in rate_quality(docs).collect()}
+    assert not any(r.base_failed for r in rated.values())
+    assert [i for i, r in sorted(rated.items()) if not r.kept] == [len(texts) + i for i in range(3)]
+
+
 @pytest.mark.parametrize("operator", [rate_quality, keep_good])
 def test_empty_table(spark, operator):
     assert operator(spark.createDataFrame([], SCHEMA)).count() == 0

@@ -6,13 +6,16 @@ by one count per size, and a packing by patterns that each repeat many times.
 
 from __future__ import annotations
 
+from array import array
 from bisect import bisect_left
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from itertools import chain, combinations
 
 #: A packing: the sizes in a bin, and how many bins are filled like that.
 Packing = list[tuple[tuple[int, ...], int]]
-#: Fillings of one bin that the search looks at.
+#: Bins to fill next: the sizes in each, and how many of them.
+Branches = Iterator[tuple[tuple[int, ...], int]]
+#: Fillings of one bin that the first search looks at.
 MOST_FILLINGS = 32
 
 
@@ -54,8 +57,8 @@ def best_fit(counts: Mapping[int, int], capacity: int) -> Packing:
     return done + [group for groups in open_bins.values() for group in groups]
 
 
-def fillings(largest: int, counts: Mapping[int, int], capacity: int) -> list[tuple[int, ...]]:
-    """Undominated ways to fill a bin around its largest item, least waste first.
+def likely_fillings(largest: int, counts: Mapping[int, int], capacity: int) -> list[tuple[int, ...]]:
+    """Some undominated ways to fill a bin around its largest item, least waste first.
 
     The first three items branch over the sizes that fit, from the largest down;
     the rest of a filling is greedy.
@@ -84,12 +87,55 @@ def fillings(largest: int, counts: Mapping[int, int], capacity: int) -> list[tup
     return [f for f in best if not _dominated(f, capacity - largest - sum(f), free, left)] or best[:1]
 
 
+def all_fillings(largest: int, counts: Mapping[int, int], capacity: int) -> Iterator[tuple[int, ...] | None]:
+    """Every undominated way to fill a bin around its largest item, made one by one, least waste first.
+
+    None stands for a dominated one, so that the caller can count it.
+    """
+    gap = capacity - largest
+    left = {size: n - (size == largest) for size, n in counts.items() if size <= gap and n > (size == largest)}
+    sizes = sorted(left, reverse=True)
+    # For each sum, the last place in ``sizes`` from which on the items can make it.
+    last = array("q", [-1]) * (gap + 1)
+    last[0] = len(sizes)
+    sums, every = 1, (1 << gap + 1) - 1
+    for at in range(len(sizes) - 1, -1, -1):
+        if sums == every:
+            break
+        more, times, step = sums, min(left[sizes[at]], gap // sizes[at]), 1
+        while times:
+            step = min(step, times)
+            more |= more << step * sizes[at] & every
+            times, step = times - step, 2 * step
+        new, sums = more ^ sums, more
+        while new:
+            last[new.bit_length() - 1] = at
+            new ^= 1 << new.bit_length() - 1
+
+    def exact(start: int, total: int) -> Iterator[tuple[int, ...]]:
+        if not total:
+            yield ()
+            return
+        for at in range(max(start, bisect_left(sizes, -total, key=int.__neg__)), last[total] + 1):
+            for times in range(min(left[sizes[at]], total // sizes[at]), 0, -1):
+                rest = total - times * sizes[at]
+                if last[rest] > at:
+                    for others in exact(at + 1, rest):
+                        yield (sizes[at],) * times + others
+
+    free = sizes[::-1]
+    for waste in range(gap + 1):
+        if last[gap - waste] >= 0:
+            for filling in exact(0, gap - waste):
+                yield None if _dominated(filling, waste, free, left) else filling
+
+
 def _dominated(filling: tuple[int, ...], waste: int, free: list[int], left: Mapping[int, int]) -> bool:
-    """Whether one larger item could replace one or two of the filling's without overflow.
+    """Whether one more item fits, or a larger one in place of one or two of the filling's.
 
     What that frees is easier to place elsewhere.
     """
-    for part in chain(combinations(set(filling), 1), combinations(filling[:8], 2)):
+    for part in chain([()], combinations(set(filling), 1), combinations(filling[:8], 2)):
         total = sum(part)
         at = bisect_left(free, total + (len(part) == 1))
         while at < len(free) and free[at] <= total + waste:
@@ -99,26 +145,56 @@ def _dominated(filling: tuple[int, ...], waste: int, free: list[int], left: Mapp
     return False
 
 
+def _likely(left: Mapping[int, int], capacity: int) -> Branches:
+    largest = max(size for size, n in left.items() if n)
+    for filling in likely_fillings(largest, left, capacity):
+        pattern = (largest, *filling)
+        yield pattern, min(left[size] // pattern.count(size) for size in set(pattern))
+
+
+def _every(left: Mapping[int, int], capacity: int) -> Branches:
+    """Each filling as often as its items allow and then once; a dominated one is empty."""
+    largest = max(size for size, n in left.items() if n)
+    for filling in all_fillings(largest, left, capacity):
+        pattern = () if filling is None else (largest, *filling)
+        most = min((left[size] // pattern.count(size) for size in set(pattern)), default=0)
+        yield pattern, most
+        if most > 1:
+            yield pattern, 1
+
+
 def complete_bins(counts: Mapping[int, int], capacity: int, effort: int = 20_000) -> Packing:
     """The best packing found within ``effort`` search steps, never worse than best fit.
 
-    Branches over the fillings of the bin that holds the largest item left, and
-    leaves a branch once it wastes more room than a better packing could.
+    A first search takes only likely fillings, which soon improves large
+    packings.  The steps that it leaves go to a search over all of them.
     """
     counts = {size: n for size, n in counts.items() if n}
     best = best_fit(counts, capacity)
+    for branches in (_likely, _every):
+        best, effort = _search(branches, counts, capacity, best, effort)
+    return best
+
+
+def _search(
+    branches: Callable[[Mapping[int, int], int], Branches],
+    counts: Mapping[int, int],
+    capacity: int,
+    best: Packing,
+    effort: int,
+) -> tuple[Packing, int]:
+    """The best packing found, ``best`` or a better one, and the steps that are left.
+
+    Branches over the fillings of the bin that holds the largest item left, and
+    leaves a branch once it wastes more room than a better packing could.
+    """
     total, least = sum(size * n for size, n in counts.items()), least_bins(counts, capacity)
     left, wasted = dict(counts), 0
     path: list[tuple[tuple[int, ...], int, int]] = []
-
-    def branches() -> Iterator[tuple[int, ...]]:
-        largest = max(size for size, n in left.items() if n)
-        return iter([(largest, *filling) for filling in fillings(largest, left, capacity)])
-
-    levels = [branches()] if total else []
+    levels = [branches(left, capacity)] if total else []
     while levels and bin_count(best) > least and effort:
         effort -= 1
-        pattern = next(levels[-1], None)
+        pattern, times = next(levels[-1], (None, 0))
         if pattern is None:
             levels.pop()
             if path:
@@ -127,17 +203,16 @@ def complete_bins(counts: Mapping[int, int], capacity: int, effort: int = 20_000
                 for size in undone:
                     left[size] += times
             continue
-        times = min(left[size] // pattern.count(size) for size in set(pattern))
         waste = times * (capacity - sum(pattern))
-        if wasted + waste > (bin_count(best) - 1) * capacity - total:
+        if not pattern or wasted + waste > (bin_count(best) - 1) * capacity - total:
             continue
         path.append((pattern, times, waste))
         wasted += waste
         for size in pattern:
             left[size] -= times
         if any(left.values()):
-            levels.append(branches())
+            levels.append(branches(left, capacity))
         else:
             best = [(done, n) for done, n, _ in path]
             levels.append(iter(()))
-    return best
+    return best, effort

@@ -36,6 +36,13 @@ def test_bins_match_brute_force():
         assert all(sum(sizes) <= 12 for sizes, _ in packing)
 
 
+def test_search_reaches_every_filling():
+    lengths = [600, 400, 399, 398, 397, 229, 225, 212, 212]
+    packing = complete_bins({size: lengths.count(size) for size in lengths}, 1024)
+    assert bin_count(packing) == 3 and all(sum(sizes) <= 1024 for sizes, _ in packing)
+    assert sorted(s for sizes, n in packing for s in sizes * n) == sorted(lengths)
+
+
 def test_many_items_pack_tightly():
     draw = random.Random(4)
     counts = {size: draw.randint(0, 900) for size in range(1, 1025)}

@@ -9,7 +9,6 @@ shortest is its prediction.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,7 +18,6 @@ from pyspark.sql import functions as F
 
 from changestream.llm.scale import cut_lineage, join_lookup
 
-LETTER = re.compile(r"[^\W\d_]")
 UNKNOWN = "und"
 #: Documents per language that the context trees are trained on.
 TRAINING_DOCS = 500
@@ -147,6 +145,7 @@ def predict(docs: DataFrame, languages: list[str], trees: ContextTrees | None) -
     """Replace ``text`` by ``lang_pred`` and ``score``, the posterior of that language.
 
     A text that is null, has no letter or meets an empty model is ``und`` with score 0.
+    Of languages that code a text equally short, the first by name is predicted.
     """
     shared = docs.sparkSession.sparkContext.broadcast(trees)
     others = [name for name in docs.columns if name != "text"]
@@ -166,7 +165,7 @@ def predict(docs: DataFrame, languages: list[str], trees: ContextTrees | None) -
             rows, texts, held = [], [], 0
             for i, value in enumerate(batch["text"]):
                 text = value.as_py()
-                if not languages or not text or not LETTER.search(text):
+                if not languages or not text or not any(map(str.isalpha, text)):
                     continue
                 rows.append(i)
                 texts.append(folded(text))

@@ -2,8 +2,9 @@
 
 Ordinary text of a language has a typical number of characters per token and a
 typical token entropy for its length, and few characters that a vocabulary
-must spell byte by byte.  The typical values are measured over all distinct
-texts, per language and length class, and a document far below them is rejected.
+must spell byte by byte, unless the vocabulary lacks the language's letters.
+The typical values are measured over all distinct texts, per language and length
+class, and a document far off on the poor side is rejected.
 """
 
 from __future__ import annotations
@@ -27,7 +28,11 @@ MIN_WORDS = 50
 ONE_LOW, BOTH_LOW = 5.0, 2.5
 #: Distinct texts that fix a band; one with fewer also draws on the shorter texts of its language.
 BAND_TEXTS = 30
+#: Share of characters spelled byte by byte that every language may have; one whose letters
+#: the vocabulary lacks may have what is usual for it.
 MAX_FALLBACK = 0.2
+#: Least spread of that share in a band, since words and spaces alone make it vary.
+FALLBACK_SPREAD = 0.02
 
 MEASURES = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
@@ -58,13 +63,15 @@ def repeated_lines(text: str) -> int:
 def text_measures(folder: str) -> Callable[[str], tuple]:
     """A function from a text to its values of ``MEASURES``."""
     encode, known = byte_encoder(folder), known_characters(folder)
+    spelled_out = np.ones(0x110000, bool)
+    spelled_out[[ord(c) for c in known]] = False
 
     def measure(text: str) -> tuple:
         words = WORD.findall(text)
         tokens = np.array(encode(text), np.int32)
         count = np.unique(tokens, return_counts=True)[1]
         entropy = float(np.log2(len(tokens)) - (count * np.log2(count)).sum() / len(tokens)) if len(tokens) else 0.0
-        spelled = sum(text.count(c) for c in set(text) - known)
+        spelled = 0 if text.isascii() else int(spelled_out[np.frombuffer(text.encode("utf-32-le"), np.uint32)].sum())
         return (
             len(words),
             sum(map(len, words)),
@@ -115,7 +122,7 @@ def measure_bands(measured: DataFrame) -> DataFrame:
     Longer ones would not do: entropy grows with length, so short texts would
     seem poor beside them.
     """
-    measures = ("chars_per_token", "token_entropy")
+    measures = ("chars_per_token", "token_entropy", "fallback_share")
     texts = measured.select("band", "lang", "size_class", "text_key", *measures).distinct()
     language = Window.partitionBy("lang")
     # A class serves the longer ones that have too few texts between it and themselves.
@@ -151,18 +158,23 @@ def with_verdicts(measured: DataFrame) -> DataFrame:
     size_class = F.floor(F.log2(F.greatest(F.col("n_tokens"), F.lit(1))))
     measured = measured.withColumn("size_class", size_class).withColumn("band", F.concat_ws("/", "size_class", "lang"))
 
-    def below(name: str) -> Column:
+    def spread(name: str, least: float) -> Column:
         # 1.349 standard deviations of a normal distribution lie between its quartiles.
-        spread = F.greatest(F.col(f"{name}_range") / 1.349, F.lit(1e-3))
-        return (F.col(f"{name}_mid") - F.col(name)) / (spread * F.greatest(BAND_TEXTS / F.col("texts"), F.lit(1.0)))
+        usual = F.greatest(F.col(f"{name}_range") / 1.349, F.lit(least))
+        return usual * F.greatest(BAND_TEXTS / F.col("texts"), F.lit(1.0))
+
+    def below(name: str) -> Column:
+        return (F.col(f"{name}_mid") - F.col(name)) / spread(name, 1e-3)
 
     low = [below("chars_per_token"), below("token_entropy")]
     outside = (F.greatest(*low) > ONE_LOW) | ((low[0] > 0) & (low[1] > 0) & ((low[0] + low[1]) / 2 > BOTH_LOW))
+    usual_fallback = F.col("fallback_share_mid") + ONE_LOW * spread("fallback_share", FALLBACK_SPREAD)
+    spelled = F.col("fallback_share") > F.greatest(F.lit(MAX_FALLBACK), usual_fallback)
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return (
         join_lookup(measured, measure_bands(measured), "band", F.col("row_key"))
         .withColumn("base_failed", failed)
-        .withColumn("kept", ~failed & ~outside & (F.col("fallback_share") <= MAX_FALLBACK))
+        .withColumn("kept", ~failed & ~outside & ~spelled)
     )
 
 

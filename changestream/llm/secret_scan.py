@@ -44,9 +44,13 @@ def find_spans(text: str) -> list[tuple[str, int, int, str]]:
     spans = [("assign", m.start(), m.end(), m[2]) for m in ASSIGNED.finditer(text) if len(m[2]) >= 6]
     spans += [("access", m.start(), m.end(), m[0]) for m in ACCESS.finditer(text) if len(m[0]) >= 20]
     spans += [("hex", m.start(), m.end(), m[0]) for m in HEX.finditer(text)]
-    known = list(spans)
+    known = sorted((start, end) for _, start, end, _ in spans)
+    passed = covered = 0
     for m in TOKEN.finditer(text):
-        if MIXED.match(m[0]) and not any(start < m.end() and m.start() < end for _, start, end, _ in known):
+        while passed < len(known) and known[passed][0] < m.end():
+            covered = max(covered, known[passed][1])
+            passed += 1
+        if covered <= m.start() and MIXED.match(m[0]):
             spans.append((CANDIDATE, m.start(), m.end(), m[0]))
     return sorted(spans, key=lambda s: (s[1], [*KINDS, CANDIDATE].index(s[0])))
 

@@ -5,6 +5,9 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Callable
+from functools import cache
+
+from tokenizers import Tokenizer
 
 #: Pre-tokeniser pattern of the byte-level vocabularies.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -16,18 +19,38 @@ def tokenizer_dir(folder: str | None = None) -> str:
     return folder or os.environ["TOKENIZER_DIR"]
 
 
-def byte_encoder(folder: str) -> Callable[[str], list[int]]:
+def byte_tokens(folder: str) -> dict[bytes, int]:
+    """The bytes of every ordinary token of the byte-level vocabulary, with its id."""
+    with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as lines:
+        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+
+
+def byte_encoder(folder: str, special: bool = True) -> Callable[[str], list[int]]:
     """Encodes a text to the ids of the byte-level vocabulary ``byte_bpe_50k``.
 
     As in that tokeniser's own defaults, the name of the end-of-text token
-    becomes its id.
+    becomes its id, unless ``special`` is off.
     """
     import tiktoken
 
-    with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    encoding = tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=END_OF_TEXT)
-    return lambda text: encoding.encode(text, allowed_special="all")
+    encoding = tiktoken.Encoding(
+        "byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=byte_tokens(folder), special_tokens=END_OF_TEXT
+    )
+
+    @cache
+    def patient() -> Tokenizer:
+        tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+        tokenizer.encode_special_tokens = not special
+        return tokenizer
+
+    def encode(text: str) -> list[int]:
+        try:
+            return encoding.encode(text, allowed_special="all") if special else encoding.encode_ordinary(text)
+        except ValueError:
+            # The pattern gives up on about a million spaces in a row; the slower library does not.
+            return patient().encode(text, add_special_tokens=False).ids
+
+    return encode
 
 
 def known_characters(folder: str) -> frozenset[str]:

@@ -83,3 +83,10 @@ def test_pieces_hold_the_ids_and_fill_sequences(spark):
 @pytest.mark.parametrize("rows", [[], [(None, "same", None)] * 3])
 def test_empty_table_and_repeated_rows(spark, rows):
     assert pack_documents(spark.createDataFrame(rows, SCHEMA)).count() == len(rows)
+
+
+def test_very_long_white_space(spark):
+    text = "a " + " " * 2_000_000 + "b"
+    pieces = pack_documents(spark.createDataFrame([(1, text, None)], SCHEMA)).collect()
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    assert sum(r.length for r in pieces) == len(tokenizer.encode(text, add_special_tokens=False).ids) + 1

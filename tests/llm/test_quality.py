@@ -70,6 +70,34 @@ def test_few_texts_of_a_length_or_language_have_limits(spark):
     assert [i for i, r in sorted(rated.items()) if not r.kept] == [len(texts) + i for i in range(3)]
 
 
+def script_prose(draw, first, words):
+    """Random words over 30 letters of one script, in sentences."""
+    letters = [chr(first + i) for i in range(30)]
+    pool = ["".join(draw.choices(letters, k=draw.randint(2, 9))) for _ in range(400)]
+    return " ".join(draw.choice(pool) + draw.choice(["", "", "", ",", "."]) for _ in range(words))
+
+
+def test_languages_whose_letters_the_vocabulary_lacks_are_kept(spark):
+    draw = random.Random(5)
+    scripts = {"gu": 0x0A95, "te": 0x0C15, "am": 0x1200}
+    texts = [(script_prose(draw, first, 200), lang) for lang, first in scripts.items() for _ in range(100)]
+    texts += [(prose(draw, 200), "en") for _ in range(100)]
+    # Corrupted texts, made up for this test: letters of no script, without spaces, and letters in English.
+    odd = [("".join(chr(draw.randint(0xE000, 0xF000)) + " " * (i % 40 == 0) for i in range(4000)), lang) for lang in scripts]
+    odd.append((script_prose(draw, 0x0A95, 200), "en"))
+    docs = spark.createDataFrame([(i, *text, None, None) for i, text in enumerate(texts + odd)], SCHEMA)
+    kept = {r.doc_id for r in keep_good(docs).collect()}
+    for start in range(0, 400, 100):
+        assert sum(i in kept for i in range(start, start + 100)) >= 98
+    assert not kept & set(range(400, 404))
+
+
+def test_very_long_white_space(spark):
+    text = "one two " + " " * 2_000_000 + "three " * 60
+    (row,) = rate_quality(spark.createDataFrame([(1, text, "en", None, None)], SCHEMA)).collect()
+    assert row.n_words == 62 and row.n_tokens > 2_000_000 - 10
+
+
 @pytest.mark.parametrize("operator", [rate_quality, keep_good])
 def test_empty_table(spark, operator):
     assert operator(spark.createDataFrame([], SCHEMA)).count() == 0

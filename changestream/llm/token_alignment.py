@@ -3,8 +3,8 @@
 Both token lists cover the text without gaps, so each has an ascending list of
 byte offsets where its tokens end.  Where both end at the same offset the text is
 cut into groups of tokens that spell the same bytes.  Common offsets are found by
-galloping: from a first guess the search for each end of the shorter list leaps
-through the longer one in doubling steps, and halves the last leap.
+galloping: the ends of the shorter list leap through the longer one in doubling
+steps, and a binary search follows within the last leap.
 
 The last tokens of a group form a link.  How often a link occurs in the whole
 corpus tells which token of one vocabulary best stands for one of the other.
@@ -26,34 +26,27 @@ from changestream.llm.tokens import byte_encoder, byte_tokens, tokenizer_dir
 
 #: Bytes of text that are aligned at once; a longer text is aligned alone.
 SLICE = 1 << 20
+#: Neighbouring ends that leap together.
+TOGETHER = 256
 ALIGNED = "n_a long, n_b long, n_groups long, groups string, links binary"
 
 
 def gallop(keys: np.ndarray, values: np.ndarray) -> np.ndarray:
     """For each key the first place in ``values`` that is not smaller; both ascend.
 
-    All keys are searched side by side, each from the place in proportion to its own.
+    Keys are searched ``TOGETHER`` at a time: from the place of the last one,
+    doubling leaps pass the block's largest key, and a binary search over the last
+    stretch places each of them.
     """
-    size = len(values)
-    guess = np.arange(len(keys)) * size // max(1, len(keys))
-    low, high, leap = guess.copy(), guess.copy(), 1
-    left = np.flatnonzero(values[guess] >= keys) if size else guess[:0]
-    right = np.flatnonzero(values[guess] < keys) if size else guess[:0]
-    while len(left) or len(right):
-        low[left] = np.maximum(low[left] - leap, 0)
-        left = left[(low[left] > 0) & (values[low[left]] >= keys[left])]
-        high[right] = np.minimum(high[right] + leap, size)
-        right = right[high[right] < size]
-        right = right[values[high[right]] < keys[right]]
-        leap *= 2
-    open_ = np.flatnonzero(low < high)
-    while len(open_):
-        middle = (low[open_] + high[open_]) // 2
-        smaller = values[middle] < keys[open_]
-        low[open_] = np.where(smaller, middle + 1, low[open_])
-        high[open_] = np.where(smaller, high[open_], middle)
-        open_ = open_[low[open_] < high[open_]]
-    return low
+    places, start = np.empty(len(keys), np.int64), 0
+    for first in range(0, len(keys), TOGETHER):
+        block = keys[first : first + TOGETHER]
+        leap = len(block)
+        while start + leap < len(values) and values[start + leap] < block[-1]:
+            leap *= 2
+        found = start + np.searchsorted(values[start : start + leap + 1], block)
+        places[first : first + len(block)], start = found, found[-1]
+    return places
 
 
 def common_ends(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -115,7 +108,7 @@ class Vocabularies:
 
 def align_texts(vocabularies: Vocabularies, tokens: list[tuple[list[int], list[int]]]) -> Iterator[tuple[int, int, int, str, bytes]]:
     """The values of ``ALIGNED`` for each text, from its tokens."""
-    a, b = (np.fromiter((i for text in tokens for i in text[side]), np.int64) for side in (0, 1))
+    a, b = (np.concatenate([np.array(text[side], np.int64) for text in tokens]) for side in (0, 1))
     stops_a, stops_b = (np.cumsum([len(text[side]) for text in tokens]) for side in (0, 1))
     # All texts are read as one: the last tokens of each end together, so no group reaches across two.
     last_a, last_b = common_ends(np.cumsum(vocabularies.lengths_a[a]), np.cumsum(vocabularies.lengths_b[b]))
@@ -174,18 +167,22 @@ def align_tokens(docs: DataFrame, folder: str | None = None, id_col: str = "doc_
     return rows.mapInArrow(_arrow_task(tokenizer_dir(folder), schema.names), schema)
 
 
+def all_links(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The links of all texts end to end, and the bounds of each text in them."""
+    column = batch["links"]
+    _, bounds, data = column.buffers()
+    bounds = np.frombuffer(bounds, np.int32)[column.offset : column.offset + len(column) + 1] // 4
+    return np.frombuffer(data or b"", np.uint32)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
 def count_links(aligned: DataFrame) -> DataFrame:
     """``link, n``: how often every link occurs, counted within each task first."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         links, counts = np.zeros(0, np.uint32), np.zeros(0, np.int64)
         for batch in batches:
-            for value in batch["links"]:
-                found, n = np.unique(np.frombuffer(value.as_buffer(), np.uint32), return_counts=True)
-                links, counts = np.concatenate([links, found]), np.concatenate([counts, n])
-                if len(links) > SLICE:
-                    links, counts = summed(links, counts)
-        links, counts = summed(links, counts)
+            found, n = np.unique(all_links(batch)[0], return_counts=True)
+            links, counts = summed(np.concatenate([links, found]), np.concatenate([counts, n]))
         yield pa.RecordBatch.from_arrays([pa.array(links.astype(np.int64)), pa.array(counts)], names=["link", "n"])
 
     return aligned.select("links").mapInArrow(count, "link long, n long").groupBy("link").agg(F.sum("n").alias("n"))
@@ -218,10 +215,9 @@ def rate_links(aligned: DataFrame, folder: str | None = None) -> DataFrame:
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         links, counts, best = shared.value
         for batch in batches:
-            sums = np.zeros((2, batch.num_rows), np.int64)
-            for row, value in enumerate(batch["links"]):
-                at = np.searchsorted(links, np.frombuffer(value.as_buffer(), np.uint32))
-                sums[:, row] = best[at].sum(), counts[at].sum()
+            found, bounds = all_links(batch)
+            at = np.searchsorted(links, found)
+            sums = [np.diff(np.append(0, np.cumsum(of[at]))[bounds]) for of in (best.astype(np.int64), counts)]
             yield pa.RecordBatch.from_arrays([*(batch[name] for name in others), *map(pa.array, sums)], names=schema.names)
 
     return aligned.mapInArrow(rate, schema)

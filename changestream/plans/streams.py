@@ -25,7 +25,7 @@ from changestream.names import BOT_TOPIC, TIMESERIES_TOPIC, WEBSITE_TOPIC
 from changestream.operators import lateness, stats, topic
 from changestream.sinks import index as doc_index
 from changestream.sinks import records as sinks
-from changestream.sources.records import ENVELOPE, read_records, read_table, stream_table, table_path
+from changestream.sources.records import ENVELOPE, read_records, read_table, stream_records, stream_table, table_path
 from changestream.streaming import indexer as doc_indexer
 from changestream.streaming import stats as sstats
 
@@ -37,8 +37,7 @@ FILES_PER_TRIGGER = 100
 
 def change_stream(spark: SparkSession, tables_dir: str, files_per_trigger: int | None = FILES_PER_TRIGGER) -> DataFrame:
     """The change topic as a stream; each micro-batch takes at most
-    ``files_per_trigger`` new files, which bounds the work of every task,
-    including the per-partition exact late rule."""
+    ``files_per_trigger`` new files, or all there are with None."""
     session.prepare(spark)
     return stream_table(spark, tables_dir, "change_records", schema=ENVELOPE,
                         files_per_trigger=files_per_trigger)
@@ -105,23 +104,22 @@ def timeseries_rows(changelog: DataFrame) -> DataFrame:
     )
 
 
-def _run_windowed(updates: DataFrame, work: str, topic_name: str, name: str) -> DataFrame:
-    query = sstats.start_changelog(updates, f"{work}/{topic_name}", f"{work}/checkpoints/{name}", name)
-    sstats.run_available(query)
-    spark = updates.sparkSession
-    return sinks.latest_per_key(sinks.read_changelog(spark, f"{work}/{topic_name}", T.BinaryType()))
+def _latest_windows(spark: SparkSession, topic_path: str) -> DataFrame:
+    return sinks.latest_per_key(sinks.read_changelog(spark, topic_path, T.BinaryType()))
 
 
 def run_website_stats(stream: DataFrame, work: str, late: str = "exact") -> DataFrame:
     """Run the per-site changelog to the end of input; ``website, window_start_ms, count, value``."""
-    updates = sstats.website_updates(stream, late=late)
-    return website_rows(_run_windowed(updates, work, WEBSITE_TOPIC, "website-stats"))
+    query = sstats.start_website_stats(stream, f"{work}/{WEBSITE_TOPIC}", f"{work}/checkpoints/website-stats", late=late)
+    sstats.run_available(query)
+    return website_rows(_latest_windows(stream.sparkSession, f"{work}/{WEBSITE_TOPIC}"))
 
 
 def website_stats_stream(spark: SparkSession, tables_dir: str, late: str = "exact",
                          work: str | None = None) -> DataFrame:
     """Per-site minute counts with zero-grace late handling, as a windowed changelog."""
-    return run_website_stats(change_stream(spark, tables_dir), work or session.fresh_dir(spark, "website_stats"), late)
+    stream = change_stream(spark, tables_dir, files_per_trigger=None)
+    return run_website_stats(stream, work or session.fresh_dir(spark, "website_stats"), late)
 
 
 def website_counts_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -130,11 +128,18 @@ def website_counts_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
         "website", "window_start_ms", "count")
 
 
+def run_timeseries_stats(stream: DataFrame, work: str, late: str = "exact") -> DataFrame:
+    """Run the ten-second changelog to the end of input; the rows of :func:`timeseries_rows`."""
+    query = sstats.start_timeseries_stats(stream, f"{work}/{TIMESERIES_TOPIC}", f"{work}/checkpoints/timeseries-stats",
+                                          late=late)
+    sstats.run_available(query)
+    return timeseries_rows(_latest_windows(stream.sparkSession, f"{work}/{TIMESERIES_TOPIC}"))
+
+
 def timeseries_stats_stream(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     """Ten-second global counts with zero-grace late handling, as a JSON time series."""
-    work = work or session.fresh_dir(spark, "timeseries_stats")
-    updates = sstats.timeseries_updates(change_stream(spark, tables_dir))
-    return timeseries_rows(_run_windowed(updates, work, TIMESERIES_TOPIC, "timeseries-stats"))
+    stream = change_stream(spark, tables_dir, files_per_trigger=None)
+    return run_timeseries_stats(stream, work or session.fresh_dir(spark, "timeseries_stats"))
 
 
 def _start_positions(spark: SparkSession, tables_dir: str, group: str) -> DataFrame:
@@ -163,29 +168,42 @@ def tail_latest(spark: SparkSession, tables_dir: str, group: str = "doc-indexer"
 
 # --- fan-out ------------------------------------------------------------------------
 
-def builtin_processors(strict: bool = False) -> dict[str, Processor]:
-    """The three statistics as processors: stream in, changelog updates out."""
-    return {
-        "bots": lambda s: sstats.bot_updates(s, strict),
-        "website": lambda s: sstats.website_updates(s, strict=strict),
-        "timeseries": lambda s: sstats.timeseries_updates(s),
-    }
+STATISTICS = ("bots", "website", "timeseries")
 
 
 def start_fanout(source: DataFrame, work: str, extra: dict[str, Processor] | None = None,
-                 available_now: bool = False, state_parts: int | None = None) -> tuple[list[StreamingQuery], dict[str, str]]:
-    """Feed one source to every processor: one query, checkpoint and topic each.
-
-    Returns the running queries and the changelog folder of each processor.
-    They progress independently until stopped, or to the end of the input with
-    ``available_now``; started again on the same ``work`` folder, they carry on.
-    ``state_parts`` sets the state partitions of each on its first start.
+                 available_now: bool = False, state_parts: int | None = None, strict: bool = False,
+                 to: dict[str, sstats.Sink] | None = None) -> tuple[list[StreamingQuery], dict[str, str]]:
+    """Feed one source to all three statistics and to any ``extra`` processors.
+
+    The first query reads and parses every record once and keeps a table of what
+    the statistics need.  Each statistic follows that table as a query with its
+    own checkpoint and topic; processors read the source itself.  ``to`` names other
+    sinks than a changelog folder, such as :func:`sinks.broker_sink`.
+
+    Returns the running queries, the one that parses first, and the changelog
+    folder of each statistic and processor.  They progress independently until stopped, or
+    to the end of the input with ``available_now``; started again on the same
+    ``work`` folder, they carry on.  ``state_parts`` sets the state partitions of
+    the native aggregations on their first start.
     """
-    processors = {**builtin_processors(), **(extra or {})}
-    topics = {name: f"{work}/topics/{name}" for name in processors}
-    queries = [sstats.start_changelog(proc(source), topics[name], f"{work}/checkpoints/{name}", f"fanout-{name}",
-                                      available_now=available_now, state_parts=state_parts)
-               for name, proc in processors.items()]
+    extra = extra or {}
+    topics = {name: f"{work}/topics/{name}" for name in (*STATISTICS, *extra)}
+    target = {**topics, **(to or {})}
+    saved = {name: f"{work}/checkpoints/{name}" for name in ("events", *topics)}
+    parser = sstats.start_events(source, f"{work}/events", saved["events"], strict, available_now)
+    if available_now:
+        sstats.run_available(parser)
+    events = stream_records(source.sparkSession, f"{work}/events", schema=T.StructType.fromDDL(sstats.EVENTS))
+    common = {"available_now": available_now, "state_parts": state_parts}
+    queries = [
+        parser,
+        sstats.start_changelog(sstats.bot_updates(events), target["bots"], saved["bots"], "fanout-bots", **common),
+        sstats.start_website_stats(events, target["website"], saved["website"], "fanout-website", **common),
+        sstats.start_timeseries_stats(events, target["timeseries"], saved["timeseries"], "fanout-timeseries", **common),
+    ]
+    queries += [sstats.start_changelog(process(source), target[name], saved[name], f"fanout-{name}", **common)
+                for name, process in extra.items()]
     return queries, topics
 
 
@@ -200,7 +218,7 @@ def run_fanout(source: DataFrame, work: str, extra: dict[str, Processor] | None
 def topic_messages(spark: SparkSession, topics: dict[str, str]) -> DataFrame:
     """``statistic, key_hex, value``: the last message per key of the three statistics."""
     parts = []
-    for name in builtin_processors():
+    for name in STATISTICS:
         key_type = T.StringType() if name == "bots" else T.BinaryType()
         latest = sinks.latest_per_key(sinks.read_changelog(spark, topics[name], key_type))
         key = codec.to_bytes("key") if name == "bots" else F.col("key")

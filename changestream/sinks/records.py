@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from changestream.functions import codec
 from changestream.operators import topic
-
 from changestream.names import FEED_BATCH_BYTES, FEED_COMPRESSION, FEED_LINGER_MS
 
 
@@ -33,6 +33,24 @@ def kafka_options(bootstrap_servers: str, topic_name: str) -> dict[str, str]:
     }
 
 
+def broker_messages(updates: DataFrame) -> DataFrame:
+    """Messages as a broker takes them: ``key`` as bytes (text in UTF-8) and ``value`` as text."""
+    key = F.col("key") if isinstance(updates.schema["key"].dataType, T.BinaryType) else codec.to_bytes("key")
+    return updates.select(key.alias("key"), F.col("value").cast("string").alias("value"))
+
+
+def broker_sink(options: dict[str, str], source: str = "kafka"):
+    """A ``foreachBatch`` function that sends each batch of updates to a message broker.
+
+    ``options`` are those of :func:`kafka_options`; Spark's connector must be on the
+    classpath.  A batch may be sent again after a failure.  Its messages carry totals,
+    so readers that keep the last one per key are not misled.
+    """
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        broker_messages(batch).write.format(source).options(**options).mode("append").save()
+    return sink
+
+
 def publish_to_kafka(records: DataFrame, bootstrap_servers: str, topic_name: str) -> None:
     """Send ``key, value`` records to a Kafka topic with the feed producer's settings.
 
@@ -171,6 +189,7 @@ def read_changelog(spark: SparkSession, path: str, key_type: T.DataType = T.Stri
 
 
 def latest_per_key(changelog: DataFrame) -> DataFrame:
-    """``key, value``: the record with the largest offset per key."""
+    """``key, value``: the record with the largest offset per key, unless it has no value,
+    which deletes the key."""
     best = F.max(F.struct(F.col("offset").alias("o"), F.col("value").alias("v")))
-    return changelog.groupBy("key").agg(best.alias("_b")).select("key", F.col("_b.v").alias("value"))
+    return changelog.groupBy("key").agg(best.alias("_b")).select("key", F.col("_b.v").alias("value")).filter(F.col("value").isNotNull())

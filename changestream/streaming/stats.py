@@ -1,47 +1,35 @@
 """The statistics as Structured Streaming queries with changelog sinks.
 
 Each statistic is one streaming query with its own checkpoint, so its
-totals survive a restart and resume after the last committed batch.  Counts
-are emitted in ``update`` mode: every batch publishes the new total of each
-group it touched, never a delta, and no suppression waits for windows to
-close.  Each batch of updates goes to the statistic's changelog table under
-its batch id (see :mod:`changestream.sinks.records`).
+totals survive a restart and resume after the last committed batch.  Every
+batch publishes the new total of each group it touched, never a delta, and no
+suppression waits for windows to close.  Updates are messages ``key, value`` and
+go to any sink: a function of a batch of messages and its id.  A path stands for
+a changelog table (see :mod:`changestream.sinks.records`, also for brokers).
 
 Late records of the windowed statistics are handled by one of two policies:
 
-* ``exact`` -- the zero-grace rule per topic partition in offset order.
-  Each micro-batch is filtered by ``applyInPandasWithState`` grouped by
-  partition, whose state is the partition's clock (the largest timestamp seen)
-  and last offset; it emits kept counts per (key, window) rather than rows, and
-  a native update-mode aggregation sums them.  Partitions may drift apart by
-  any time span, so totals are never evicted: the state, held in RocksDB, has one
-  row per key and window, as many as the changelog has keys.  Offsets must arrive in order; a batch that goes back behind a
-  partition's last offset fails the query, since its records can no longer be
-  judged.  The rule is sequential within a topic partition, so one task handles
-  one partition's share of a micro-batch, which the trigger size bounds
-  (``files_per_trigger``, or ``maxOffsetsPerTrigger`` on Kafka); batch
-  backfills use the bucketed form in :mod:`changestream.operators.lateness`.
+* ``exact`` -- the zero-grace rule per topic partition in offset order (see
+  :mod:`changestream.streaming.windows`).
 * ``watermark`` -- Spark's global event-time watermark with zero delay.  It
-  needs no per-partition state and scales freely, but it moves only between
-  micro-batches, so it may count records the exact rule would drop.
+  needs no table of its own, but it moves only between micro-batches, so it may
+  count records the exact rule would drop.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from changestream.functions import codec, timewin
+from changestream.functions import codec, payload, timewin
+from changestream.names import BOT_FIELD, SITE_FIELD
 from changestream.operators import stats
 from changestream.sinks import records as sinks
+from changestream.streaming.windows import Sink, WindowedCounts
 
 
 def run_available(query: StreamingQuery) -> StreamingQuery:
@@ -76,24 +64,27 @@ def _state_settings(spark, partitions: int):
             spark.conf.set(name, value)
 
 
-def start_changelog(updates: DataFrame, sink_path: str, checkpoint: str, name: str,
-                    available_now: bool = True, partitions: int = 8,
-                    state_parts: int | None = None) -> StreamingQuery:
-    """Start an update-mode query writing ``key, value`` updates to a changelog table.
+def _as_sink(sink: str | Sink) -> Sink:
+    return sinks.changelog_sink(sink) if isinstance(sink, str) else sink
 
-    The query is named ``<name>-<run id>``, so runs of the same statistic can be
-    active side by side in one session.  ``state_parts`` sets its state
-    partitions on first start (see :func:`state_partitions`); a restart keeps
-    the number recorded in the checkpoint.
+
+def _start(writer: DataStreamWriter, checkpoint: str, name: str, available_now: bool) -> StreamingQuery:
+    """Start a query under a name of its own, so runs of one statistic can be active side by side."""
+    writer = writer.option("checkpointLocation", checkpoint).queryName(f"{name}-{uuid.uuid4().hex[:8]}")
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
+def start_changelog(updates: DataFrame, sink: str | Sink, checkpoint: str, name: str,
+                    available_now: bool = True, state_parts: int | None = None) -> StreamingQuery:
+    """Start an update-mode query that sends ``key, value`` updates to a sink.
+
+    ``state_parts`` sets its state partitions on first start (see
+    :func:`state_partitions`); a restart keeps the number recorded in the checkpoint.
     """
     spark = updates.sparkSession
-    writer = (updates.writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint)
-              .queryName(f"{name}-{uuid.uuid4().hex[:8]}")
-              .foreachBatch(sinks.changelog_sink(sink_path, partitions)))
-    writer = writer.trigger(availableNow=True) if available_now else writer
+    writer = updates.writeStream.outputMode("update").foreachBatch(_as_sink(sink))
     with _state_settings(spark, state_partitions(spark, state_parts)):
-        return writer.start()
+        return _start(writer, checkpoint, name, available_now)
 
 
 def read_state(spark, checkpoint: str, operator_id: int = 0) -> DataFrame:
@@ -112,8 +103,9 @@ def bot_state(spark, checkpoint: str) -> DataFrame:
 # --- bot totals -------------------------------------------------------------
 
 def bot_updates(stream: DataFrame, strict: bool = False) -> DataFrame:
-    """Update rows ``key, value`` of the bot totals: label and ``{"<label>":n}``."""
-    counts = stats.bot_counts(stream, strict)
+    """Update rows ``key, value`` of the bot totals, from records or from :func:`parsed_events`:
+    label and ``{"<label>":n}``."""
+    counts = stream.groupBy("label").count() if "label" in stream.columns else stats.bot_counts(stream, strict)
     return counts.select(F.col("label").alias("key"), codec.label_count_json().alias("value"))
 
 
@@ -123,87 +115,79 @@ def bot_totals_from_changelog(latest: DataFrame) -> DataFrame:
     return latest.select(F.col("key").alias("label"), count.alias("count"), "value")
 
 
-# --- exact zero-grace lateness on streams ------------------------------------
-
-_KEPT_SCHEMA = "key string, window_start timestamp, n long"
-_CLOCK_SCHEMA = "clock_us long, last_offset long, before_last_us long"
-
-
-def _zero_grace_filter(width_us: int) -> Callable:
-    def keep(group: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        parts = [f for f in frames if not f.empty]
-        if not parts:
-            return
-        batch = pd.concat(parts, ignore_index=True)
-        newest = batch.groupby("offset", sort=True)["us"].max()
-        earlier = newest.cummax().shift(1)
-        clock = int(newest.max())
-        if state.exists:
-            seen, last, before_last = state.get
-            if newest.index[0] < last:
-                raise ValueError(f"partition {group[0]}: offset {newest.index[0]} arrived after offset {last}")
-            repeated = newest.index == last
-            earlier = earlier.fillna(seen).clip(lower=seen)
-            # Another copy of the last record is judged by the clock its first copy met.
-            earlier[repeated] = np.nan if before_last is None else before_last
-            clock = max(clock, seen)
-        before = earlier.iloc[-1]
-        state.update((clock, int(newest.index[-1]), None if np.isnan(before) else int(before)))
-        start_us = batch["us"] - batch["us"] % width_us
-        late = start_us + width_us <= batch["offset"].map(earlier)
-        kept = pd.DataFrame({"key": batch["key"], "start_us": start_us})[~late]
-        counts = kept.groupby(["key", "start_us"], sort=False, dropna=False).size().reset_index(name="n")
-        counts["window_start"] = pd.to_datetime(counts["start_us"], unit="us", utc=True)
-        yield counts[["key", "window_start", "n"]]
-    return keep
-
-
-def exact_window_counts(stream: DataFrame, key: F.Column, size) -> DataFrame:
-    """``key, window_start, count`` of records the exact zero-grace rule keeps."""
-    width_us = timewin.size_ms(size) * 1000
-    slim = stream.select("partition", "offset", F.unix_micros("timestamp").alias("us"), key.alias("key"))
-    kept = slim.groupBy("partition").applyInPandasWithState(
-        _zero_grace_filter(width_us), _KEPT_SCHEMA, _CLOCK_SCHEMA, "append", "NoTimeout")
-    return kept.groupBy("key", "window_start").agg(F.sum("n").alias("count"))
-
-
-def watermark_window_counts(stream: DataFrame, key: F.Column, size, delay: str = "0 seconds") -> DataFrame:
-    """``key, window_start, count`` with late records dropped by the global watermark."""
+# --- website and time-series statistics ---------------------------------------
+
+def website_messages(counts: DataFrame) -> DataFrame:
+    """Messages from ``key, window_start_ms, count``: binary key (site, window start) and
+    ``{"website","count"}``; no value where the count is 0."""
+    value = codec.website_count_json(F.col("key"), F.col("count"))
+    return counts.select(codec.windowed_key("key", "window_start_ms").alias("key"),
+                         F.when(F.col("count") > 0, value).alias("value"))
+
+
+def timeseries_messages(counts: DataFrame, size=stats.TIMESERIES_WINDOW) -> DataFrame:
+    """Messages from ``key, window_start_ms, count``: binary key (``key-to-group``, window start)
+    and the time-series JSON; no value where the count is 0."""
+    start, width = F.col("window_start_ms"), F.lit(timewin.size_ms(size)).cast("long")
+    value = codec.timeseries_json(timewin.iso_from_ms(start), timewin.iso_from_ms(start + width), width, F.col("count"))
+    return counts.select(codec.windowed_key("key", "window_start_ms").alias("key"),
+                         F.when(F.col("count") > 0, value).alias("value"))
+
+
+def watermark_window_counts(keyed: DataFrame, size, delay: str = "0 seconds") -> DataFrame:
+    """``key, window_start_ms, count`` with late records dropped by the global watermark."""
     w = F.window("timestamp", timewin.spark_interval(size))
-    return (stream.withWatermark("timestamp", delay)
-            .groupBy(key.alias("key"), w.alias("w")).count()
-            .select("key", F.col("w.start").alias("window_start"), "count"))
+    return (keyed.withWatermark("timestamp", delay).groupBy("key", w.alias("w")).count()
+            .select("key", F.unix_millis("w.start").alias("window_start_ms"), "count"))
 
 
-def window_counts(stream: DataFrame, key: F.Column, size, late: str = "exact") -> DataFrame:
-    if late == "exact":
-        return exact_window_counts(stream, key, size)
+def _start_windowed(keyed: DataFrame, size, messages, sink: str | Sink, checkpoint: str, name: str, late: str,
+                    available_now: bool, state_parts: int | None) -> StreamingQuery:
+    keyed = keyed.select("partition", "offset", "timestamp", "key")
     if late == "watermark":
-        return watermark_window_counts(stream, key, size)
-    raise ValueError(f"unknown late policy {late!r}")
+        updates = messages(watermark_window_counts(keyed, size))
+        return start_changelog(updates, sink, checkpoint, name, available_now, state_parts)
+    if late != "exact":
+        raise ValueError(f"unknown late policy {late!r}")
+    send = _as_sink(sink)
+    counts = WindowedCounts(keyed.sparkSession, f"{checkpoint}-windows", size,
+                            lambda totals, batch_id: send(messages(totals), batch_id))
+    return _start(keyed.writeStream.foreachBatch(counts), checkpoint, name, available_now)
 
 
-# --- website and time-series statistics ---------------------------------------
+def start_website_stats(stream: DataFrame, sink: str | Sink, checkpoint: str, name: str = "website-stats",
+                        late: str = "exact", strict: bool = False, available_now: bool = True,
+                        state_parts: int | None = None) -> StreamingQuery:
+    """Running counts per website and minute, from records or from :func:`parsed_events`."""
+    sites = stream if "website" in stream.columns else stats.with_website(stream, strict)
+    return _start_windowed(sites.withColumn("key", F.col("website")), stats.WEBSITE_WINDOW, website_messages,
+                           sink, checkpoint, name, late, available_now, state_parts)
+
+
+def start_timeseries_stats(stream: DataFrame, sink: str | Sink, checkpoint: str, name: str = "timeseries-stats",
+                           late: str = "exact", available_now: bool = True,
+                           state_parts: int | None = None) -> StreamingQuery:
+    """Running counts of all records per ten seconds; values are never read."""
+    return _start_windowed(stream.withColumn("key", F.lit(stats.TIMESERIES_KEY)), stats.TIMESERIES_WINDOW,
+                           timeseries_messages, sink, checkpoint, name, late, available_now, state_parts)
+
+
+# --- one parse for all statistics ------------------------------------------------
+
+EVENTS = "partition int, offset long, timestamp timestamp, label string, website string"
+
+
+def parsed_events(stream: DataFrame, strict: bool = False) -> DataFrame:
+    """What the statistics need of each record (``EVENTS``), from one parse of its value."""
+    fields = {"label": (payload.label_of, BOT_FIELD), "website": (payload.website_of, SITE_FIELD)}
+    return payload.with_fields(stream, fields, strict=strict).select("partition", "offset", "timestamp", "label", "website")
+
 
-def website_updates(stream: DataFrame, size=stats.WEBSITE_WINDOW, late: str = "exact",
-                    strict: bool = False) -> DataFrame:
-    """Changelog updates: binary key (site, window start) and ``{"website","count"}``."""
-    keyed = stats.with_website(stream, strict)
-    counts = window_counts(keyed, F.col("website"), size, late)
-    start_ms = F.unix_millis("window_start")
-    return counts.select(codec.windowed_key(F.col("key"), start_ms).alias("key"),
-                         codec.website_count_json(F.col("key"), F.col("count")).alias("value"))
-
-
-def timeseries_updates(stream: DataFrame, size=stats.TIMESERIES_WINDOW, late: str = "exact") -> DataFrame:
-    """Changelog updates: binary key (``key-to-group``, window start) and the time-series JSON."""
-    width = timewin.size_ms(size)
-    counts = window_counts(stream, F.lit(stats.TIMESERIES_KEY), size, late)
-    start_ms = F.unix_millis("window_start")
-    value = codec.timeseries_json(
-        timewin.iso_from_ms(start_ms), timewin.iso_from_ms(start_ms + F.lit(width)),
-        F.lit(width).cast("long"), F.col("count"))
-    return counts.select(codec.windowed_key(F.col("key"), start_ms).alias("key"), value.alias("value"))
+def start_events(stream: DataFrame, path: str, checkpoint: str, strict: bool = False,
+                 available_now: bool = True) -> StreamingQuery:
+    """Keep a table of :func:`parsed_events`, each record exactly once, for the statistics to follow."""
+    writer = parsed_events(stream, strict).writeStream.format("parquet").option("path", path)
+    return _start(writer, checkpoint, "parsed-events", available_now)
 
 
 def split_windowed_key(key: F.Column) -> tuple[F.Column, F.Column]:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from changestream.names import TIMESERIES_TOPIC
 from changestream.operators import lateness, stats
 from changestream.plans import batch, streams
 from changestream.sinks import records as sinks
@@ -68,36 +69,30 @@ def _arrivals(spark, folder):
         time.sleep(0.05)
 
 
-def _series_totals(spark, path):
-    out = streams.timeseries_rows(_windowed(spark, path)).collect()
-    return {int(r.start_time[17:19]): r.event_count for r in out}
-
-
 def test_late_policies_on_a_fixed_sequence(spark, scratch):
     folder = f"{scratch}/arrivals"
     _arrivals(spark, folder)
     for late, expected in [("exact", {0: 1, 10: 1, 20: 1}), ("watermark", {0: 3, 10: 2, 20: 1})]:
-        stream = stream_records(spark, folder, files_per_trigger=1)
-        out = f"{scratch}/{late}"
-        q = sstats.start_changelog(sstats.timeseries_updates(stream, late=late), f"{out}/topic",
-                                   f"{out}/checkpoint", f"series-{late}")
-        sstats.run_available(q)
-        assert _series_totals(spark, f"{out}/topic") == expected
-        if late == "watermark":
-            changelog = sinks.read_changelog(spark, f"{out}/topic", T.BinaryType())
-            # Totals only grow along the changelog.
-            rows = streams.timeseries_rows(changelog.orderBy("offset")).collect()
-            seen = {}
-            for r in rows:
-                assert r.event_count >= seen.get(r.start_time, 0)
-                seen[r.start_time] = r.event_count
-
-
-def _exact_series(spark, folder, work):
-    stream = stream_records(spark, folder, files_per_trigger=1)
-    sstats.run_available(sstats.start_changelog(sstats.timeseries_updates(stream), f"{work}/topic",
-                                                f"{work}/checkpoint", "series"))
-    return {r.start_time: r.event_count for r in streams.timeseries_rows(_windowed(spark, f"{work}/topic")).collect()}
+        work = f"{scratch}/{late}"
+        out = streams.run_timeseries_stats(stream_records(spark, folder, files_per_trigger=1), work, late)
+        assert {int(r.start_time[17:19]): r.event_count for r in out.collect()} == expected
+        # Totals only grow along the changelog.
+        changelog = sinks.read_changelog(spark, f"{work}/{TIMESERIES_TOPIC}", T.BinaryType())
+        seen = {}
+        for r in streams.timeseries_rows(changelog.orderBy("offset")).collect():
+            assert r.event_count >= seen.get(r.start_time, 0)
+            seen[r.start_time] = r.event_count
+
+
+def _exact_series(spark, folder, work, files=1):
+    out = streams.run_timeseries_stats(stream_records(spark, folder, files_per_trigger=files), work)
+    return {r.start_time: r.event_count for r in out.collect()}
+
+
+def _series(records):
+    counts = lateness.kept(records, 10_000).groupBy("window_start_ms").count()
+    rows = stats.timeseries_rows(counts.withColumnRenamed("count", "event_count"))
+    return {r.start_time: r.event_count for r in rows.collect()}
 
 
 def test_exact_rule_when_partitions_arrive_one_after_another(spark, odd_dir, scratch):
@@ -106,8 +101,7 @@ def test_exact_rule_when_partitions_arrive_one_after_another(spark, odd_dir, scr
         (records.filter(F.col("partition") == partition).coalesce(1)
          .write.mode("append").parquet(f"{scratch}/in"))
         time.sleep(0.05)
-    expected = {r.start_time: r.event_count for r in batch.event_timeseries_no_grace(spark, odd_dir).collect()}
-    assert _exact_series(spark, f"{scratch}/in", scratch) == expected
+    assert _exact_series(spark, f"{scratch}/in", scratch) == _series(records)
 
 
 def test_copies_of_a_record_in_two_batches_share_their_fate(spark, scratch):
@@ -119,13 +113,41 @@ def test_copies_of_a_record_in_two_batches_share_their_fate(spark, scratch):
     assert {int(start[17:19]): n for start, n in got.items()} == {0: 1, 10: 2, 30: 2}
 
 
-def test_offsets_that_go_back_fail_the_exact_rule(spark, scratch):
-    for offset in (5, 4):
-        (spark.createDataFrame([(None, "{}", 0, offset, BASE)], ENVELOPE)
+def test_a_record_that_turns_out_late_is_taken_back(spark, scratch):
+    # Made-up records: offset 1 arrives last and ends the window of offset 2.
+    for offset, second in ((0, 1), (2, 3), (1, 25)):
+        (spark.createDataFrame([(None, "{}", 0, offset, BASE + dt.timedelta(seconds=second))], ENVELOPE)
          .coalesce(1).write.mode("append").parquet(f"{scratch}/in"))
         time.sleep(0.05)
-    with pytest.raises(Exception, match="offset 4 arrived after offset 5"):
-        _exact_series(spark, f"{scratch}/in", scratch)
+    got = _exact_series(spark, f"{scratch}/in", scratch)
+    assert {int(start[17:19]): n for start, n in got.items()} == {0: 1, 20: 1}
+
+
+@pytest.mark.parametrize("files", [40, None])
+def test_shuffled_part_files_count_like_one_file(spark, odd_dir, scratch, files):
+    records = read_records(spark, table_path(odd_dir, "change_records"))
+    records.repartition(150, F.rand(7)).write.parquet(f"{scratch}/in")
+    stream = stream_records(spark, f"{scratch}/in", files_per_trigger=files)
+    site = {(r.website, r.window_start_ms): r["count"] for r in streams.run_website_stats(stream, scratch).collect()}
+    assert site == {(r.website, r.window_start_ms): r["count"]
+                    for r in batch.website_counts_no_grace(spark, odd_dir).collect()}
+
+
+def test_state_holds_only_windows_the_slowest_partition_can_reach(spark, scratch):
+    folder, sizes = f"{scratch}/in", []
+    # Made-up records: one per second in two partitions, the second three minutes behind the first; a
+    # third partition starts in the end, with windows that have long closed.
+    batches = [[(p, second, second - 180 * p) for p in (0, 1) for second in range(60 * i, 60 * i + 60)] for i in range(8)]
+    batches.append([(2, i, 30 * i) for i in range(10)])
+    batches.append([(2, 10 + i, 300 + i) for i in range(10)])
+    for rows in batches:
+        stamped = [(None, "{}", p, offset, BASE + dt.timedelta(seconds=second)) for p, offset, second in rows]
+        spark.createDataFrame(stamped, ENVELOPE).coalesce(1).write.mode("append").parquet(folder)
+        got = _exact_series(spark, folder, scratch)
+        saved = spark.read.parquet(f"{scratch}/checkpoints/timeseries-stats-windows/totals")
+        sizes.append(saved.filter(F.col("open") & (F.col("batch_id") == len(sizes))).count())
+    assert got == _series(read_records(spark, folder))
+    assert max(sizes[4:]) <= sizes[3] == 19
 
 
 def test_exact_batch_matches_fixed_sequence(spark, scratch):
@@ -223,19 +245,15 @@ def test_exact_website_stream_survives_restart(spark, odd_dir, scratch):
     work = f"{scratch}/site_restart"
 
     def run():
-        stream = stream_records(spark, folder, files_per_trigger=1)
-        q = sstats.start_changelog(sstats.website_updates(stream), f"{work}/topic", f"{work}/checkpoint",
-                                   "site-restart")
-        sstats.run_available(q)
+        return streams.run_website_stats(stream_records(spark, folder, files_per_trigger=1), work)
 
     for c in range(4):
         chunked.filter(F.col("chunk") == c).select(*ENVELOPE.fieldNames()).coalesce(1) \
             .write.mode("append").parquet(folder)
         time.sleep(0.05)
         if c in (1, 3):
-            run()
-    got = {(r.website, r.window_start_ms): r["count"]
-           for r in streams.website_rows(_windowed(spark, f"{work}/topic")).collect()}
+            counts = run()
+    got = {(r.website, r.window_start_ms): r["count"] for r in counts.collect()}
     expected = {(r.website, r.window_start_ms): r["count"]
                 for r in batch.website_counts_no_grace(spark, odd_dir).collect()}
     assert got == expected
@@ -253,3 +271,22 @@ def test_strict_indexer_fails_on_a_record_without_id(spark, scratch):
     job = doc_indexer.DocumentIndexer(base, f"{scratch}/strict_index", strict=True)
     with pytest.raises(Exception, match="usable meta.id"):
         sstats.run_available(doc_indexer.start(stream_records(spark, folder), job, f"{scratch}/strict_ckpt"))
+
+
+def test_statistics_can_go_to_a_broker(spark, odd_dir, scratch):
+    sent = {}
+
+    def broker(name):
+        def sink(updates, batch_id):
+            messages = sinks.broker_messages(updates)
+            assert [f.dataType for f in messages.schema] == [T.BinaryType(), T.StringType()]
+            sent.setdefault(name, {}).update({bytes(r.key): r.value for r in messages.collect()})
+        return sink
+
+    stream = streams.change_stream(spark, odd_dir)
+    queries, _ = streams.start_fanout(stream, scratch, available_now=True, to={n: broker(n) for n in streams.STATISTICS})
+    for query in queries:
+        sstats.run_available(query)
+    topics = streams.run_fanout(streams.change_stream(spark, odd_dir), f"{scratch}/tables")
+    expected = {(r.statistic, r.key_hex, r.value) for r in streams.topic_messages(spark, topics).collect()}
+    assert {(n, key.hex().upper(), value) for n, found in sent.items() for key, value in found.items()} == expected

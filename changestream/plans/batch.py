@@ -24,6 +24,7 @@ from changestream.sinks import index as doc_index
 from changestream.sinks import records as sinks
 from changestream.sources import feed
 from changestream.sources.records import read_records, read_table, table_path
+from changestream.streaming.runs import IndexerRuns
 
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -247,6 +248,19 @@ def index_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return doc_index.current(spark, base, f"{work}/versions")
 
 
+def indexer_runs(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
+    """The document indexer run once for each file of the topic, as the topic grows; what each run did
+    per partition.  A later call with the same ``work`` folder adds further runs."""
+    base = table_path(tables_dir, "index_docs")
+    doc_index.ensure(spark, base)
+    runs = IndexerRuns(spark, base, work or session.fresh_dir(spark, "indexer_runs"))
+    commits = read_table(spark, tables_dir, "consumer_offsets")
+    for files in range(1, len(TOPIC_TABLES) + 1):
+        topic_so_far = read_records(spark, *(table_path(tables_dir, name) for name in TOPIC_TABLES[:files]))
+        runs.run(topic_so_far, commits)
+    return runs.log()
+
+
 def index_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The upserted index folded into a new base table, read back on its own.
 

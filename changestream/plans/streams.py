@@ -226,15 +226,12 @@ def topic_messages(spark: SparkSession, topics: dict[str, str]) -> DataFrame:
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
-def stats_fanout(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
-    """All three statistics fed from one shared input; one row per statistic and group."""
-    work = work or session.fresh_dir(spark, "fanout")
-    topics = run_fanout(change_stream(spark, tables_dir), work)
-    bots = sstats.bot_totals_from_changelog(
-        sinks.latest_per_key(sinks.read_changelog(spark, topics["bots"])))
-    website = website_rows(sinks.latest_per_key(sinks.read_changelog(spark, topics["website"], T.BinaryType())))
-    series = sinks.latest_per_key(sinks.read_changelog(spark, topics["timeseries"], T.BinaryType()))
+def topic_totals(spark: SparkSession, topics: dict[str, str]) -> DataFrame:
+    """``statistic, key, window_start_ms, count``: the totals of the three statistics; bot totals have no window."""
+    bots = sstats.bot_totals_from_changelog(sinks.latest_per_key(sinks.read_changelog(spark, topics["bots"])))
+    website = website_rows(_latest_windows(spark, topics["website"]))
     key, start = sstats.split_windowed_key(F.col("key"))
+    series = _latest_windows(spark, topics["timeseries"])
     return (bots.select(F.lit("bots").alias("statistic"), F.col("label").alias("key"),
                         F.lit(None).cast("long").alias("window_start_ms"), "count")
             .unionByName(website.select(F.lit("website").alias("statistic"), F.col("website").alias("key"),
@@ -244,6 +241,12 @@ def stats_fanout(spark: SparkSession, tables_dir: str, work: str | None = None)
                                        F.get_json_object("value", "$.event_count").cast("long").alias("count"))))
 
 
+def stats_fanout(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
+    """All three statistics fed from one shared input; one row per statistic and group."""
+    work = work or session.fresh_dir(spark, "fanout")
+    return topic_totals(spark, run_fanout(change_stream(spark, tables_dir), work))
+
+
 def edits_per_type(stream: DataFrame) -> DataFrame:
     """A user processor: running count of change events per ``type`` field."""
     typed = payload.with_field(stream.select("value"), "type", payload.website_of, "type")

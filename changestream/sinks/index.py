@@ -45,6 +45,12 @@ def _open(spark: SparkSession, path: str, schema: T.StructType | None = None) ->
         return None
 
 
+def read_folder(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The table at ``path``, or one without rows where nothing has been written yet."""
+    table = _open(spark, path, T.StructType.fromDDL(schema))
+    return spark.createDataFrame([], schema) if table is None else table
+
+
 def ensure(spark: SparkSession, base: str) -> bool:
     """Create an empty index at ``base`` unless one exists there.
 

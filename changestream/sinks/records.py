@@ -120,6 +120,26 @@ def publish_keyed(messages: DataFrame, path: str, seq_cols: list[str], partition
     return write_records(rows, path)
 
 
+def publish_once(records: DataFrame, path: str, batch_id: int) -> None:
+    """Add a stream's batch to a record table that others may be following.
+
+    The batch is written beside the table and then moved into it as a whole, so
+    readers see all of it or nothing.  A batch that is already there, because the
+    stream failed right after the move, is left as it is.  Follow the table
+    with the pattern ``<path>/*``.
+    """
+    spark = records.sparkSession
+    file = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    target, staged = file(f"{path}/batch_id={batch_id}"), f"{path}-staged/batch_id={batch_id}"
+    files = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.exists(target):
+        return
+    write_records(records, staged, mode="overwrite")
+    files.mkdirs(target.getParent())
+    if not files.rename(file(staged), target):
+        raise OSError(f"cannot move {staged} to {target}")
+
+
 def stamp(records: DataFrame, time_col: str | None = None) -> DataFrame:
     """Set ``timestamp`` from ``time_col`` when given, else the publish time."""
     ts = F.col(time_col).cast("timestamp") if time_col else F.current_timestamp()

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from changestream import session
 from changestream.functions import codec, payload
-from changestream.operators import documents, events, lateness, stats, topic
+from changestream.operators import documents, editors, events, fields, history, lateness, stats, topic
 from changestream.sinks import index as doc_index
 from changestream.sinks import records as sinks
 from changestream.sources import feed
@@ -318,6 +318,34 @@ def editor_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return events.editor_sessions(spark.read.schema(rows.schema).parquet(path))
 
 
+def shared_editors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many editors every two websites share."""
+    return editors.shared_editors(_edits(spark, tables_dir, "shared_editors"))
+
+
+def editor_retention(spark: SparkSession, tables_dir: str, period="1 hour") -> DataFrame:
+    """How many new editors of each website come back in later periods."""
+    return editors.editor_retention(_edits(spark, tables_dir, "editor_retention"), period)
+
+
+def _edits(spark: SparkSession, tables_dir: str, job: str) -> DataFrame:
+    """The edits of the whole topic, written once so that values are parsed once."""
+    path = session.fresh_dir(spark, job)
+    rows = editors.edits(_whole_topic(spark, tables_dir))
+    rows.write.mode("overwrite").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def payload_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every field that change events carry, with its types, how often it occurs and since when."""
+    return fields.payload_fields(_whole_topic(spark, tables_dir))
+
+
+def keyed_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which value each key of the keyed topic had at any time."""
+    return history.keyed_history(read_records(spark, table_path(tables_dir, "keyed_messages")))
+
+
 # --- topic bookkeeping -----------------------------------------------------------
 
 def committed_positions(spark: SparkSession, tables_dir: str) -> DataFrame:

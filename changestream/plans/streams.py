@@ -12,6 +12,7 @@ they are stopped.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,7 @@ from changestream import session
 from changestream.functions import codec, payload
 from changestream.names import BOT_TOPIC, TIMESERIES_TOPIC, WEBSITE_TOPIC
 from changestream.operators import lateness, stats, topic
+from changestream.plans.batch import TOPIC_TABLES
 from changestream.sinks import index as doc_index
 from changestream.sinks import records as sinks
 from changestream.sources.records import ENVELOPE, read_records, read_table, stream_records, stream_table, table_path
@@ -263,6 +265,39 @@ def custom_processor(spark: SparkSession, tables_dir: str, work: str | None = No
                          F.from_json("value", "map<string,bigint>")[F.col("key")].alias("count"), "value")
 
 
+# --- corrections ------------------------------------------------------------------------
+
+def publish_corrections(records: DataFrame, to: dict[str, sstats.Sink]) -> None:
+    """Send complete totals of every window that lost late records to the sinks of the
+    ``website`` and ``timeseries`` statistics.  ``records`` is the topic so far."""
+    sites = stats.with_website(records.select("value", "partition", "offset", "timestamp"))
+    keyed = {"website": sites.select("partition", "offset", "timestamp", F.col("website").alias("key")),
+             "timeseries": records.select("partition", "offset", "timestamp", F.lit(stats.TIMESERIES_KEY).alias("key"))}
+    kinds = {"website": (stats.WEBSITE_WINDOW, sstats.website_messages),
+             "timeseries": (stats.TIMESERIES_WINDOW, sstats.timeseries_messages)}
+    for name, (size, messages) in kinds.items():
+        to[name](messages(lateness.complete_counts(keyed[name], size)), 0)
+
+
+def stats_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The correcting messages that follow the statistics of the whole topic in their changelogs:
+    ``statistic, key_hex, value``, one per window that lost late records."""
+    session.prepare(spark)
+    work = session.fresh_dir(spark, "stats_corrections")
+    paths = [table_path(tables_dir, name) for name in TOPIC_TABLES]
+    topics = run_fanout(stream_records(spark, f"{tables_dir.rstrip('/')}/{{{','.join(TOPIC_TABLES)}}}[.]parquet"), work)
+    sink = {name: partial(_correct, path=topics[name]) for name in ("website", "timeseries")}
+    publish_corrections(read_records(spark, *paths), sink)
+    parts = [sinks.read_changelog(spark, topics[name], T.BinaryType())
+             .filter(F.col("offset") % F.lit(1 << 32) >= F.lit(1 << 31))
+             .select(F.lit(name).alias("statistic"), codec.hex_upper("key").alias("key_hex"), "value") for name in sink]
+    return parts[0].union(parts[1])
+
+
+def _correct(updates: DataFrame, batch_id: int, path: str) -> None:
+    sinks.append_corrections(updates, path)
+
+
 # --- document indexer -----------------------------------------------------------------
 
 def _indexer_stream(spark: SparkSession, tables_dir: str, group: str | None, work: str) -> DataFrame:

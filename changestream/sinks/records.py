@@ -182,6 +182,18 @@ def publish_totals(totals: DataFrame, path: str, partitions: int = 8) -> None:
     write_changelog(totals.sparkSession.read.schema(totals.schema).parquet(staged), path, 0, partitions)
 
 
+def append_corrections(updates: DataFrame, path: str, partitions: int = 8) -> None:
+    """Add messages behind the last batch of a changelog and ahead of the next one.
+
+    They replace that batch's totals for readers, and later batches replace them.
+    Run this while no stream writes the changelog: a batch that a stream repeats after a
+    failure would remove the corrections behind it.
+    """
+    last = read_changelog(updates.sparkSession, path).agg(F.max("batch_id")).first()[0] or 0
+    rows = changelog_rows(updates, last, partitions).withColumn("offset", F.col("offset") + F.lit(1 << 31))
+    rows.write.mode("append").option("compression", FEED_COMPRESSION).parquet(f"{path}/batch_id={last}")
+
+
 def changelog_sink(path: str, partitions: int = 8):
     """A ``foreachBatch`` function writing each batch of updates to a changelog table."""
     def sink(batch: DataFrame, batch_id: int) -> None:

@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 
 from changestream.llm.scale import cut_lineage, join_lookup
 
+#: A higher rate is drawn in several parts, whose sum has the same distribution.
+MOST_AT_ONCE = 64.0
+
 
 def _source_key(source: Column) -> Column:
     """A join key that is never null; documents without a source form one of their own."""
@@ -47,7 +50,7 @@ def source_rates(
     source_col: str = "source",
     text_col: str = "text",
 ) -> DataFrame:
-    """Repetition rate of each source: ``source_key``, ``rate`` and its ``steps``.
+    """Repetition rate of each source: ``source_key``, ``rate``, the number of ``draws`` and the ``steps`` of each.
 
     A source not named in ``weights`` has weight 1.  The mix holds ``epochs``
     times the text of the input.  Sources without any text have rate 0.
@@ -64,7 +67,8 @@ def source_rates(
     total = sizes.agg(F.sum("size").alias("size"), F.sum("weight").alias("weight")).first()
     scale = epochs * (total["size"] or 0.0) / (total["weight"] or 1.0)
     rated = sizes.select("source_key", (F.col("weight") * scale / F.col("size")).alias("rate"))
-    return rated.withColumn("steps", poisson_steps(F.col("rate")))
+    draws = F.greatest(F.ceil(F.col("rate") / MOST_AT_ONCE), F.lit(1))
+    return rated.withColumn("draws", draws).withColumn("steps", poisson_steps(F.col("rate") / F.col("draws")))
 
 
 def mix_sources(
@@ -90,7 +94,13 @@ def mix_sources(
         F.xxhash64(*identity, F.lit("order")).alias("key"),
     )
     rates = source_rates(docs, weights, epochs, source_col, text_col)
-    times = F.size(F.filter("steps", lambda step: step < F.col("u")))
+
+    def drawn_at(u: Column) -> Column:
+        return F.size(F.filter("steps", lambda step: step < u))
+
+    further = F.sequence(F.lit(2), F.col("draws"))
+    several = F.aggregate(further, drawn_at(F.col("u")), lambda sum_, i: sum_ + drawn_at(_uniform(F.col("key"), i)))
+    times = F.when(F.col("draws") > 1, several).otherwise(drawn_at(F.col("u")))
     return (
         join_lookup(drawn, rates, "source_key", F.col("u"))
         .withColumn("times", times)

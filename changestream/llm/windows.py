@@ -8,6 +8,7 @@ theirs, so such a stretch of windows can travel as one string.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -20,6 +21,8 @@ INVERSE = np.uint64(pow(int(BASE), -1, 2**64))
 BYTE_VALUES = np.random.default_rng(1).integers(1, 2**63, 256, np.uint64)
 #: Bytes of text that are held as arrays at once; a longer text is held alone.
 SLICE = 1 << 20
+#: Bytes from which on a word is hashed on its own.
+LONG_WORD = 64
 IS_WORD = np.array([b not in b" \t\n\v\f\r" for b in range(256)])
 
 _powers = {base: np.ones(1, np.uint64) for base in (int(BASE), int(INVERSE))}
@@ -86,6 +89,10 @@ def words(texts: Texts) -> Units:
     starts = np.flatnonzero(inside[1:] & (~inside[:-1] | cut))
     ends = np.flatnonzero(inside[:-1] & (~inside[1:] | cut))
     hashes = range_hashes(BYTE_VALUES[texts.data], starts, ends)
+    # Different long words can be made to share a hash that is a sum of powers, whatever its base.
+    for i in np.flatnonzero(ends - starts >= LONG_WORD):
+        digest = hashlib.blake2b(texts.data[starts[i] : ends[i]].tobytes(), digest_size=8)
+        hashes[i] = int.from_bytes(digest.digest(), "little")
     return Units(starts, ends, hashes, np.searchsorted(starts, texts.bounds))
 
 

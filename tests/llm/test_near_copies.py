@@ -64,3 +64,11 @@ def test_odd_rows_and_documents_that_stay(spark):
     assert {(r.doc_id, r.component_id) for r in nc.near_copies(docs).collect() if r.doc_id} == {(4, 4), (9, 4), (5, 5)}
     kept = nc.keep_one_of_each(docs)
     assert kept.columns == docs.columns and 9 not in {r.doc_id for r in kept.collect()}
+
+
+def test_long_words_made_to_share_a_hash(spark):
+    # The Thue-Morse word and its complement agree under sums of powers modulo 2**64.
+    word = "".join("ab"[i.bit_count() % 2] for i in range(2048))
+    texts = [f"one two three {word}", f"one two three {word.translate({97: 98, 98: 97})}"]
+    docs = spark.createDataFrame([(i, text, None) for i, text in enumerate(texts)], SCHEMA)
+    assert {tuple(r) for r in nc.near_copies(docs).collect()} == expected(enumerate(texts)) == {(0, 1, 0), (1, 1, 1)}

@@ -57,3 +57,11 @@ def test_repeated_row_keeps_its_text(spark):
     rows = [(1, "a b c d e f g h", None)] * 2 + [(2, "x a b c d e f g h", None)]
     found = drop_repeated_passages(spark.createDataFrame(rows, SCHEMA), 6).collect()
     assert sorted((r.doc_id, r.text) for r in found) == [(1, "a b c d e f g h")] * 2 + [(2, "x")]
+
+
+def test_long_words_made_to_share_a_hash(spark):
+    # The Thue-Morse word and its complement agree under sums of powers modulo 2**64.
+    word = "".join("ab"[i.bit_count() % 2] for i in range(2048))
+    rows = [(i, "w " * i + " ".join(map(str, range(19))) + f" {last}", None) for i, last in enumerate([word, word.translate({97: 98, 98: 97})])]
+    found = drop_repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert [r.n_removed for r in found] == [0, 0]

@@ -24,6 +24,14 @@ def test_sources_reach_their_weights(spark):
     assert mixed.distinct().count() == mixed.count()
 
 
+def test_very_high_rates(spark):
+    rows = [(i, "x" * 30_000, "big", None) for i in range(30)] + [(100 + i, "y", "tiny", None) for i in range(9)]
+    mixed = mix_sources(spark.createDataFrame(rows, SCHEMA), {"big": 1.0, "tiny": 1.0}).groupBy("row.source", "row.doc_id").count()
+    counts = [r["count"] for r in mixed.collect() if r.source == "tiny"]
+    # Each count has mean 50,000 and a standard deviation of 224.
+    assert len(counts) == 9 and all(abs(n - 50_000) < 1_200 for n in counts) and len(set(counts)) > 5
+
+
 def test_same_mix_beyond_the_broadcast_bound(spark, monkeypatch):
     docs = spark.createDataFrame([(i, "t", str(i % 7), None) for i in range(500)], SCHEMA)
     rows = {tuple(r) for r in mix_sources(docs).select("row.doc_id", "copy").collect()}

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from changestream import session
 from changestream.functions import codec, payload
-from changestream.operators import documents, editors, events, fields, history, lateness, stats, topic
+from changestream.operators import accounts, documents, editors, events, fields, history, lateness, stats, topic
 from changestream.sinks import index as doc_index
 from changestream.sinks import records as sinks
 from changestream.sources import feed
@@ -336,6 +336,14 @@ def _edits(spark: SparkSession, tables_dir: str, job: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def undeclared_bots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much every account looks like a bot, learned from the accounts that say they are one."""
+    path = session.fresh_dir(spark, "undeclared_bots")
+    users = accounts.accounts(_whole_topic(spark, tables_dir))
+    users.write.mode("overwrite").parquet(path)
+    return accounts.bot_scores(spark.read.schema(users.schema).parquet(path))
+
+
 def payload_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every field that change events carry, with its types, how often it occurs and since when."""
     return fields.payload_fields(_whole_topic(spark, tables_dir))

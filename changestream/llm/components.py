@@ -33,7 +33,7 @@ def components(links: DataFrame) -> DataFrame:
     links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a > b").distinct()
     links, before = cut_lineage(links), None
     while True:
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b") % 2**31), F.sum("b")).first()
+        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b") % 2**31), F.sum(F.col("b").cast("decimal(38,0)"))).first()
         if now == before or not now[0]:
             return links.select(F.col("a").alias("id"), F.col("b").alias("root"))
         links, before = cut_lineage(_small_star(_large_star(links).distinct()).distinct()), now

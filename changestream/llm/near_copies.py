@@ -1,11 +1,12 @@
 """Join documents whose sets of word n-grams are nearly equal.
 
-Documents with equal sets are one class from the start.  Banded minimum hashes
-bring together classes that may be similar, and each cluster of those is joined
-exactly: the cluster's n-grams, in order of frequency, are cut into fragments,
-the overlap of each pair of sets is counted in every fragment, and the counts
-are summed.  Only the links that connect a cluster leave its task, never all
-pairs of a group.
+Documents with equal sets are one class from the start.  All n-grams of the
+corpus are put in one order, rare ones first, that is counted in buckets.  Two
+similar sets must share one of the first n-grams of each, so only sets that do
+are brought together in clusters.  A cluster's n-grams are cut into fragments of
+their order, the overlap of each pair of sets is counted in every fragment, and
+the counts are summed.  Only the links that connect a cluster leave its task,
+never all pairs of a group.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,14 +28,13 @@ from changestream.llm.windows import Texts
 
 #: Words in an n-gram, and the least similarity of a link in per cent.
 WORDS, SIMILARITY = 4, 85
-#: Minimum hashes per band, and bands.  A link at 80 per cent shares no band 3 times in 10**7, one at 85 never in 10**10.
-ROWS, BANDS = 7, 64
+#: n-grams that one task counts, and the least number of buckets (as a power of two).
+BUCKET, LEAST_BITS = 1 << 23, 6
 #: Documents of a cluster that are compared with as many others in one task.
 BLOCK = 1024
 #: n-grams in fewer documents than this are counted pair by pair, others by matrices of FRAGMENT columns.
 FREQUENT, FRAGMENT = 12, 2048
 LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
-FACTORS = np.random.default_rng(2).integers(0, 2**31, ROWS * BANDS, np.uint32) * np.uint32(2) + np.uint32(1)
 
 
 class Sets(NamedTuple):
@@ -61,15 +62,12 @@ def gram_sets(texts: Texts, size: int) -> Sets:
     return Sets(hashes[new], np.searchsorted(text[new], np.arange(len(counts) + 1)))
 
 
-def band_keys(sets: Sets) -> np.ndarray:
-    """``BANDS`` hashes of each non-empty set; similar sets agree in some of them."""
-    starts = sets.bounds[:-1][np.diff(sets.bounds) > 0]
-    values = (sets.grams >> np.uint64(20)).astype(np.uint32)
-    least = np.array([np.minimum.reduceat(values * factor, starts) for factor in FACTORS]).reshape(BANDS, ROWS, -1)
-    keys = np.full((BANDS, len(starts)), 1, np.uint64) * np.arange(1, BANDS + 1, dtype=np.uint64)[:, None]
-    for row in range(ROWS):
-        keys = windows.mixed(keys * windows.BASE + least[:, row])
-    return keys.T
+def set_hashes(sets: Sets) -> np.ndarray:
+    """A hash of each whole set; 0 for an empty one."""
+    full = np.diff(sets.bounds) > 0
+    hashes = np.zeros(len(full), np.uint64)
+    hashes[full] = windows.range_hashes(sets.grams, sets.bounds[:-1][full], sets.bounds[1:][full])
+    return hashes
 
 
 def overlaps(sets: Sets) -> np.ndarray:
@@ -118,58 +116,139 @@ def linked(sets: Sets, similarity: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _signatures(texts: DataFrame, size: int) -> DataFrame:
-    """``id``, ``n_shingles``, a hash ``same`` of the whole set (null if empty) and its ``bands``."""
+    """``id``, ``n_shingles`` and a hash ``same`` of the whole set (null if empty)."""
     schema = T.StructType([texts.schema["id"]]).add("n_shingles", "long").add("same", "long")
-    schema = schema.add("bands", T.ArrayType(T.LongType()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, data in windows.text_slices(batch, "text"):
                 sets = gram_sets(data, size)
                 count = np.diff(sets.bounds)
-                full = count > 0
-                keys = band_keys(sets).view(np.int64) if full.any() else np.zeros((0, BANDS), np.int64)
-                whole = np.zeros(len(count), np.uint64)
-                whole[full] = windows.range_hashes(sets.grams, sets.bounds[:-1][full], sets.bounds[1:][full])
-                bounds = pa.array(np.concatenate([[0], np.cumsum(full * BANDS)]), pa.int32())
-                bands = pa.ListArray.from_arrays(bounds, pa.array(keys.ravel()))
-                same = pa.array(whole.view(np.int64), mask=~full)
-                yield pa.RecordBatch.from_arrays([rows["id"], pa.array(count), same, bands], schema.names)
+                same = pa.array(set_hashes(sets).view(np.int64), mask=count == 0)
+                yield pa.RecordBatch.from_arrays([rows["id"], pa.array(count), same], schema.names)
 
     return texts.mapInArrow(run, schema)
 
 
-def _candidates(classes: DataFrame) -> DataFrame:
-    """Links from each class to the first one with an equal band, for every band."""
-    kind = classes.schema["id"].dataType
-    schema = T.StructType().add("a", kind).add("b", kind)
+#: What travels while n-grams are counted.  A slice of texts sends one row to each bucket, with its distinct n-grams
+#: and how many of its texts have each, and one row to itself, with the texts in the order of their n-grams.
+PARCEL = "place long, slice long, grams binary, held binary, levels binary, texts binary, sets binary, sizes binary"
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, first = None, None
+
+def parcels(sets: Sets, bits: int) -> list[dict]:
+    """The rows of one slice for 2**``bits`` buckets; equal sets take part once."""
+    same, first = np.unique(set_hashes(sets), return_index=True)
+    sizes = np.diff(sets.bounds)[first]
+    same, first, sizes = same[sizes > 0], first[sizes > 0], sizes[sizes > 0]
+    grams, _ = windows.gather(sets.grams, sets.bounds[first], sets.bounds[first + 1])
+    order = np.argsort(grams, kind="stable")
+    grams, texts = grams[order] >> np.uint64(32 - bits), np.repeat(np.arange(len(first)), sizes)[order]
+    begins = np.flatnonzero(np.concatenate([[True], grams[1:] != grams[:-1]])) if len(grams) else np.zeros(0, int)
+    held = np.diff(np.append(begins, len(grams))).astype(np.uint32)
+    grams = grams[begins]
+    bucket = grams >> np.uint64(32)
+    cuts = [*np.flatnonzero(np.concatenate([[True], bucket[1:] != bucket[:-1]])), len(bucket)] if len(bucket) else []
+    rows = [
+        {"place": int(bucket[a]), "grams": grams[a:b].astype(np.uint32).tobytes(), "held": held[a:b].tobytes()}
+        for a, b in zip(cuts, cuts[1:])
+    ]
+    number = np.uint16 if len(first) <= 1 << 16 else np.uint32
+    own = {"texts": texts.astype(number).tobytes(), "sets": same.tobytes(), "sizes": sizes.astype(np.uint32).tobytes()}
+    return [*rows, own] if rows else []
+
+
+def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), kind)
+
+
+def rate(parcel: pa.Table) -> pa.Table:
+    """Replace the n-grams of a bucket by a level of frequency for each, 0 for one text, and those of higher levels."""
+    if parcel["grams"][0].as_py() is None:
+        return parcel
+    grams, held = _joined(parcel["grams"], np.uint32), _joined(parcel["held"], np.uint32)
+    order = np.argsort(grams, kind="stable")
+    ranked = grams[order]
+    begins = np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1]]))
+    frequency = np.add.reduceat(held[order].astype(np.int64), begins)
+    levels = np.empty(len(grams), np.uint8)
+    levels[order] = np.repeat((4 * np.log2(frequency)).astype(np.uint8), np.diff(np.append(begins, len(grams))))
+    bounds = np.concatenate([[0], np.cumsum([len(value) // 4 for value in parcel["held"].to_pylist()])])
+    common = np.concatenate([[0], np.cumsum(levels > 0)])[bounds]
+    columns = {
+        "grams": windows.binary_array(grams[levels > 0].view(np.uint8), 4 * common),
+        "levels": windows.binary_array(levels, bounds),
+    }
+    for name, values in columns.items():
+        parcel = parcel.set_column(parcel.schema.get_field_index(name), name, values)
+    return parcel
+
+
+def leading(parcel: pa.Table, similarity: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The n-grams that open each set of a slice and that other texts have: n-gram, set and size of the set.
+
+    A set of ``n`` shares at least ``similarity`` per cent of ``n`` with a
+    similar one, so their first common n-gram comes before the rest of that many.
+    """
+    parcel = parcel.sort_by("place")
+    own, buckets = parcel.slice(0, 1), parcel.slice(1)
+    sets, sizes = _joined(own["sets"], np.int64), _joined(own["sizes"], np.uint32).astype(np.int64)
+    texts = _joined(own["texts"], np.uint16 if len(sets) <= 1 << 16 else np.uint32)
+    levels, held = _joined(buckets["levels"], np.uint8), _joined(buckets["held"], np.uint32)
+    counts = [len(value) // 4 for value in buckets["grams"].to_pylist()]
+    grams = np.zeros(len(levels), np.int64)
+    grams[levels > 0] = (np.repeat(buckets["place"].to_numpy(), counts) << 32) + _joined(buckets["grams"], np.uint32)
+    levels, grams = np.repeat(levels, held), np.repeat(grams, held)
+    room = sizes + (-similarity * sizes) // 100 + 1 - np.bincount(texts[levels == 0], minlength=len(sets))
+    open_ = (levels > 0) & (room[texts] > 0)
+    levels, grams, texts = levels[open_], grams[open_], texts[open_]
+    order = np.lexsort((grams, levels, texts))
+    grams, texts = grams[order], texts[order]
+    chosen = np.arange(len(texts)) - np.searchsorted(texts, texts) < room[texts]
+    return grams[chosen], sets[texts[chosen]], sizes[texts[chosen]]
+
+
+def _leading_grams(texts: DataFrame, size: int, similarity: int, bits: int) -> DataFrame:
+    """``gram``, ``same`` and ``n`` for the rarest n-grams of each set, as far as other sets have them."""
+    spark = texts.sparkSession
+    names = spark.createDataFrame([], PARCEL).schema
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId() << 32
         for batch in batches:
-            if batch.num_rows:
-                band, ids = batch["band"].to_numpy(), batch["id"].to_numpy()
-                new = np.concatenate([[band[0] != last], band[1:] != band[:-1]])
-                at = np.maximum.accumulate(np.where(new, np.arange(len(new)), -1))
-                root = np.where(at < 0, first if first is not None else ids[0], ids[at])
-                moved = root != ids
-                yield pa.RecordBatch.from_arrays([pa.array(ids[moved]), pa.array(root[moved])], schema.names)
-                last, first = band[-1], root[-1]
+            for _, data in windows.text_slices(batch, "text"):
+                number += 1
+                rows = [{"place": -1 - number, **row, "slice": number} for row in parcels(gram_sets(data, size), bits)]
+                if rows:
+                    yield pa.RecordBatch.from_pylist(rows, arrow)
 
-    entries = classes.select("id", F.explode("bands").alias("band"))
-    return entries.repartition("band").sortWithinPartitions("band", "id").mapInArrow(run, schema)
+    def receive(parcel: pa.Table) -> pa.Table:
+        return pa.table(dict(zip(("gram", "same", "n"), leading(parcel, similarity))))
 
+    arrow = pa.schema([(f.name, pa.int64() if f.dataType == T.LongType() else pa.binary()) for f in names])
+    rated = texts.select("text").mapInArrow(send, names).groupBy("place").applyInArrow(rate, names)
+    return rated.groupBy("slice").applyInArrow(receive, "gram long, same long, n long")
 
-def _exact_links(texts: DataFrame, clusters: DataFrame, size: int, similarity: int) -> DataFrame:
-    """The links ``a``, ``b`` that connect what is similar in each cluster.
 
-    A cluster of more than ``BLOCK`` documents is dealt into blocks, and each
-    pair of its blocks is compared in a task of its own.
+def _candidates(leads: DataFrame, similarity: int) -> DataFrame:
+    """Links between sets that follow each other in size among those with one leading n-gram.
+
+    Sets too different in size are not linked; all others with that n-gram are, directly or through those between.
     """
-    blocks = clusters.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    own = F.pmod(F.xxhash64("id"), "blocks")
-    pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda i: F.xxhash64("cluster", F.least(i, own), F.greatest(i, own)))
-    members = clusters.join(blocks, "cluster").select("id", F.explode(pairs).alias("task"))
+    schema = T.StructType().add("a", "long").add("b", "long")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = np.zeros((3, 0), np.int64)
+        for batch in batches:
+            rows = np.concatenate([last, [batch[name].to_numpy() for name in ("gram", "n", "same")]], axis=1)
+            (gram, n, same), last = rows, rows[:, -1:]
+            near = (gram[1:] == gram[:-1]) & (100 * n[:-1] >= similarity * n[1:]) & (same[1:] != same[:-1])
+            yield pa.RecordBatch.from_arrays([pa.array(same[1:][near]), pa.array(same[:-1][near])], schema.names)
+
+    return leads.repartition("gram").sortWithinPartitions("gram", "n", "same").mapInArrow(run, schema)
+
+
+def _compared(texts: DataFrame, members: DataFrame, size: int, similarity: int) -> DataFrame:
+    """The links ``a``, ``b`` that connect what is similar among the members ``id`` of each ``task``."""
     kind = texts.schema["id"].dataType
     schema = T.StructType().add("a", kind).add("b", kind)
 
@@ -204,6 +283,55 @@ def _exact_links(texts: DataFrame, clusters: DataFrame, size: int, similarity: i
     return grouped.mapInArrow(run, schema)
 
 
+def _merged_blocks(texts: DataFrame, clusters: DataFrame, size: int, similarity: int) -> DataFrame | None:
+    """Links found inside blocks of the clusters with more than ``BLOCK`` documents; null if there are none.
+
+    The first document of each component found goes on to the next turn, as
+    long as that at least halves them.  Near copies of one text become one
+    component in a few turns, in which most of them are sent once.
+    """
+    found, left = None, clusters
+    while True:
+        counts = left.groupBy("cluster").agg(F.count("*").alias("n")).filter(F.col("n") > BLOCK)
+        large = cut_lineage(left.join(counts, "cluster"))
+        before = large.count()
+        if not before:
+            return found
+        block = F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / BLOCK))
+        links = components(_compared(texts, large.select("id", F.xxhash64("cluster", block).alias("task")), size, similarity))
+        stars = links.select(F.col("id").alias("a"), F.col("root").alias("b"))
+        found = stars if found is None else found.union(stars)
+        left = large.drop("n").join(links, "id", "left_anti")
+        if 2 * left.count() > before:
+            return found
+
+
+def _similar(texts: DataFrame, clusters: DataFrame, size: int, similarity: int) -> DataFrame:
+    """``id`` and ``root`` of the documents that similarity connects, for all but the roots.
+
+    Documents already known to be connected need no comparison with each other.
+    So in a large cluster its main component only meets the documents outside.
+    """
+    known = _merged_blocks(texts, clusters, size, similarity)
+    if known is None:
+        members = clusters.withColumn("main", F.lit(False))
+    else:
+        roots = components(known)
+        named = clusters.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
+        sizes = named.groupBy("cluster", "root").agg(F.count("*").alias("n")).filter("n > 1")
+        main = sizes.groupBy("cluster").agg(F.max_by("root", F.struct("n", "root")).alias("largest"))
+        members = named.join(main, "cluster", "left").withColumn("main", F.coalesce(F.col("root") == F.col("largest"), F.lit(False)))
+    blocks = members.groupBy("cluster").agg(
+        F.ceil(F.count_if("main") / BLOCK).alias("inner"), F.ceil(F.count_if(~F.col("main")) / BLOCK).alias("outer")
+    )
+    own = F.when(F.col("main"), F.pmod(F.xxhash64("id"), "inner")).otherwise(F.col("inner") + F.pmod(F.xxhash64("id"), "outer"))
+    others = F.sequence(F.when(F.col("main"), F.col("inner")).otherwise(0), F.col("inner") + F.col("outer") - 1)
+    tasks = F.transform(others, lambda i: F.xxhash64("cluster", F.least(i, "own"), F.greatest(i, "own")))
+    meeting = members.join(blocks.filter("outer > 0"), "cluster").withColumn("own", own)
+    links = _compared(texts, meeting.select("id", F.explode(tasks).alias("task")), size, similarity)
+    return components(links if known is None else links.union(known))
+
+
 def near_copies(
     docs: DataFrame, size: int = WORDS, similarity: int = SIMILARITY, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -218,12 +346,14 @@ def near_copies(
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     signed = cut_lineage(_signatures(texts, size))
     classes = signed.filter("same is not null and id is not null").groupBy("same").agg(F.min("id").alias("class"))
+    total = signed.agg(F.sum("n_shingles")).first()[0] or 0
+    bits = min(32, max(LEAST_BITS, (total // BUCKET).bit_length()))
+    found = components(_candidates(_leading_grams(texts, size, similarity, bits), similarity))
+    clusters = found.select(F.col("id").alias("same"), F.col("root").alias("cluster"))
+    clusters = clusters.union(found.select("root", "root").distinct())
+    clusters = cut_lineage(clusters.join(classes, "same").select(F.col("class").alias("id"), "cluster"))
+    roots = _similar(texts, clusters, size, similarity)
     labelled = signed.join(classes, "same", "left")
-    first = labelled.filter("id = class").select("id", "bands")
-    found = components(_candidates(first))
-    clusters = found.select("id", F.col("root").alias("cluster"))
-    clusters = clusters.union(found.select(F.col("root").alias("id"), F.col("root").alias("cluster")).distinct())
-    roots = components(_exact_links(texts, clusters, size, similarity))
     return (
         labelled.select(F.col("id").alias(id_col), "n_shingles", F.coalesce("class", "id").alias("class"))
         .join(roots.select(F.col("id").alias("class"), "root"), "class", "left")

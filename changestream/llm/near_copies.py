@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from changestream.llm import windows
 from changestream.llm.components import components
-from changestream.llm.scale import cut_lineage
+from changestream.llm.scale import BROADCAST_ROWS, cut_lineage
 from changestream.llm.windows import Texts
 
 #: Words in an n-gram, and the least similarity of a link in per cent.
@@ -247,6 +247,11 @@ def _candidates(leads: DataFrame, similarity: int) -> DataFrame:
     return leads.repartition("gram").sortWithinPartitions("gram", "n", "same").mapInArrow(run, schema)
 
 
+def _light(rows: DataFrame) -> DataFrame:
+    """The rows, marked for broadcast if they are few enough."""
+    return F.broadcast(rows) if rows.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else rows
+
+
 def _compared(texts: DataFrame, members: DataFrame, size: int, similarity: int) -> DataFrame:
     """The links ``a``, ``b`` that connect what is similar among the members ``id`` of each ``task``."""
     kind = texts.schema["id"].dataType
@@ -279,31 +284,30 @@ def _compared(texts: DataFrame, members: DataFrame, size: int, similarity: int)
         if held:
             yield from compare(held)
 
-    grouped = texts.join(members, "id").select("id", "text", "task").repartition("task").sortWithinPartitions("task")
+    grouped = texts.join(_light(members), "id").select("id", "text", "task").repartition("task").sortWithinPartitions("task")
     return grouped.mapInArrow(run, schema)
 
 
 def _merged_blocks(texts: DataFrame, clusters: DataFrame, size: int, similarity: int) -> DataFrame | None:
     """Links found inside blocks of the clusters with more than ``BLOCK`` documents; null if there are none.
 
-    The first document of each component found goes on to the next turn, as
-    long as that at least halves them.  Near copies of one text become one
-    component in a few turns, in which most of them are sent once.
+    The first document of each component found goes on to the next turn, until
+    those of a cluster have met in one block or a turn does not halve them.
+    Near copies of one text become one component in a few turns, in which most
+    of them are sent once.
     """
-    found, left = None, clusters
+    large = clusters.groupBy("cluster").agg(F.count("*").alias("n")).filter(F.col("n") > BLOCK).select("cluster")
+    found, left = None, clusters.join(large, "cluster").withColumn("before", F.lit(2**62))
     while True:
-        counts = left.groupBy("cluster").agg(F.count("*").alias("n")).filter(F.col("n") > BLOCK)
-        large = cut_lineage(left.join(counts, "cluster"))
-        before = large.count()
-        if not before:
+        counts = left.groupBy("cluster", "before").agg(F.count("*").alias("n")).filter("2 * n <= before")
+        turn = cut_lineage(left.drop("before").join(counts.drop("before"), "cluster"))
+        if turn.isEmpty():
             return found
         block = F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / BLOCK))
-        links = components(_compared(texts, large.select("id", F.xxhash64("cluster", block).alias("task")), size, similarity))
+        links = components(_compared(texts, turn.select("id", F.xxhash64("cluster", block).alias("task")), size, similarity))
         stars = links.select(F.col("id").alias("a"), F.col("root").alias("b"))
         found = stars if found is None else found.union(stars)
-        left = large.drop("n").join(links, "id", "left_anti")
-        if 2 * left.count() > before:
-            return found
+        left = turn.filter(F.col("n") > BLOCK).withColumnRenamed("n", "before").join(links, "id", "left_anti")
 
 
 def _similar(texts: DataFrame, clusters: DataFrame, size: int, similarity: int) -> DataFrame:
@@ -352,7 +356,8 @@ def near_copies(
     clusters = found.select(F.col("id").alias("same"), F.col("root").alias("cluster"))
     clusters = clusters.union(found.select("root", "root").distinct())
     clusters = cut_lineage(clusters.join(classes, "same").select(F.col("class").alias("id"), "cluster"))
-    roots = _similar(texts, clusters, size, similarity)
+    clustered = cut_lineage(texts.join(_light(clusters.select("id")), "id", "left_semi"))
+    roots = _similar(clustered, clusters, size, similarity)
     labelled = signed.join(classes, "same", "left")
     return (
         labelled.select(F.col("id").alias(id_col), "n_shingles", F.coalesce("class", "id").alias("class"))

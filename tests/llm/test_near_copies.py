@@ -72,3 +72,20 @@ def test_long_words_made_to_share_a_hash(spark):
     texts = [f"one two three {word}", f"one two three {word.translate({97: 98, 98: 97})}"]
     docs = spark.createDataFrame([(i, text, None) for i, text in enumerate(texts)], SCHEMA)
     assert {tuple(r) for r in nc.near_copies(docs).collect()} == expected(enumerate(texts)) == {(0, 1, 0), (1, 1, 1)}
+
+
+def test_large_group_is_not_sent_once_per_block(spark, monkeypatch):
+    monkeypatch.setattr(nc, "BLOCK", 16)
+    sent, compared = [], nc._compared
+
+    def counted(texts, members, *options):
+        sent.append(members.count())
+        return compared(texts, members, *options)
+
+    monkeypatch.setattr(nc, "_compared", counted)
+    draw = random.Random(3)
+    words = [f"w{i}" for i in range(300)]
+    rows = [(i, edited(draw, words, 1), None) for i in range(400)]
+    found = nc.near_copies(spark.createDataFrame(rows, SCHEMA).repartition(4)).collect()
+    assert len(found) == 400 and {r.component_id for r in found} == {0}
+    assert sum(sent) < 2 * 400

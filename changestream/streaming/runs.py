@@ -71,7 +71,8 @@ class IndexerRuns:
             log = starts.join(counts, "partition", "left").select(
                 "partition", "start_offset", F.greatest("start_offset", "log_end").alias("committed_offset"),
                 F.coalesce("received", F.lit(0)).alias("received"), F.coalesce("indexed", F.lit(0)).alias("indexed"))
-            log.coalesce(1).write.mode("overwrite").parquet(f"{self.out_dir}/log/batch_id={number}")
+            # One file, but the batch is counted by many tasks: coalesce(1) would count it in the writing task.
+            log.repartition(1).write.mode("overwrite").parquet(f"{self.out_dir}/log/batch_id={number}")
         finally:
             fresh.unpersist()
         return number

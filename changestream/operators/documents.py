replay_after_failure: compare index positions only, and write a batch once

Symptom: An upsert sent every text of a batch through two shuffles and wrote it twice, and read all texts of the index too.
Evidence: Per attempt, the latest documents went to a staged table, which was read twice and shuffled again with the existing documents. replay_after_failure does this twice over: 2,152,339 rows read, 483 MB shuffled, 0.28 GB of disk on 0.06 GB of input.
Fix: Whether a document changes depends on its position alone. The batch's latest documents, already grouped by id, are joined with the ids and positions of the index and written directly; the staged table is gone. Small batches no longer broadcast their ids, so the positions of the whole index, without texts, cross a shuffle each time.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 550 -> 735 s, shuffle 4.93 -> 2.75 GB, spill 0.00 -> 0.00 GB, read 18.54 -> 16.56 GB, longest task 10 -> 18 s, peak JVM execution memory of a task 210 -> 210 MB; at 6 GB of input CPU 2450 -> 2034 s, shuffle 33.88 -> 14.03 GB, spill 0.00 -> 0.00 GB, read 86.79 -> 68.64 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 310 -> 344 MB; with hot keys, at 1 GB of input CPU 833 -> 716 s, shuffle 4.93 -> 2.75 GB, spill 0.00 -> 0.00 GB, read 18.54 -> 16.56 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 210 -> 210 MB.

@@ -81,6 +81,13 @@ def record_candidates(records: DataFrame) -> DataFrame:
                        F.col("partition").alias("src_partition"), F.col("offset").alias("src_offset"))
 
 
+def position() -> F.Column:
+    """A document's position as one value that compares as merging does: unknown ones first, then by
+    offset and partition."""
+    known = F.col("src_offset").isNotNull() & F.col("src_partition").isNotNull()
+    return F.struct(known.alias("k"), F.col("src_offset").alias("o"), F.col("src_partition").alias("p"))
+
+
 def _winner() -> F.Column:
     known = F.col("src_offset").isNotNull() & F.col("src_partition").isNotNull()
     rank = F.struct(

@@ -85,32 +85,23 @@ def current(spark: SparkSession, base: str, versions: str, below: int | None = N
 
 
 def changed_documents(state_sets: list[DataFrame], candidates: DataFrame) -> DataFrame:
-    """Documents of ``candidates`` that win against the existing sets: one batch's delta.
+    """Documents of ``candidates``, one per id, that win against the existing sets: one batch's delta.
 
-    Each existing set is first cut to the ids the batch touches (a left-semi
-    join that adaptive execution broadcasts when the batch's id set is small),
-    so untouched documents never reach the shuffle of the merge.
+    Only positions decide who wins, so the texts of existing documents are neither
+    read nor shuffled.  Candidates that were just grouped by id are joined where
+    they are.
     """
-    ids = candidates.select("id")
-    touched = [(s.join(ids, "id", "left_semi"), True) for s in state_sets]
-    merged = documents.merge_with_origin(*touched, (candidates, False))
-    return merged.filter(~F.col("from_existing")).select(*documents.DOCUMENT_COLUMNS)
+    positions = [(s.withColumn("source", F.lit(None).cast("string")), True) for s in state_sets]
+    existing = documents.merge(*positions).select("id", documents.position().alias("_existing"))
+    newer = F.col("_existing").isNull() | (documents.position() > F.col("_existing"))
+    return candidates.join(existing, "id", "left").filter(newer).select(*documents.DOCUMENT_COLUMNS)
 
 
-def upsert_batch(spark: SparkSession, base: str, versions: str, records: DataFrame,
-                 batch_id: int, staging: str | None = None) -> DataFrame:
+def upsert_batch(spark: SparkSession, base: str, versions: str, records: DataFrame, batch_id: int) -> DataFrame:
     """Write the batch's changed documents as version ``batch_id``; returns what
-    was written, read back.
-
-    The batch's latest document per id is written first to ``staging`` (by
-    default beside the versions, per batch id).  Reading it back parses each
-    record once and keeps the later joins from re-deriving ids from raw JSON.
-    """
-    staged = staging or f"{versions}_staging/batch_id={batch_id}"
-    documents.latest_by_id(records).write.mode("overwrite").parquet(staged)
-    candidates = spark.read.schema(DOCUMENT_SCHEMA).parquet(staged)
+    was written, read back."""
     deltas = read_versions(spark, versions, below=batch_id).select(*documents.DOCUMENT_COLUMNS)
-    delta = changed_documents([read_base(spark, base), deltas], candidates)
+    delta = changed_documents([read_base(spark, base), deltas], documents.latest_by_id(records))
     target = f"{versions}/batch_id={batch_id}"
     delta.write.mode("overwrite").option("compression", "snappy").parquet(target)
     return spark.read.schema(DOCUMENT_SCHEMA).parquet(target)

@@ -1,3 +1,6 @@
+import os
+import re
+
 from pyspark.sql import functions as F
 
 import payload_rules as rules
@@ -43,6 +46,26 @@ def test_existing_document_wins_ties_and_null_positions_lose(spark):
     assert got == {"x": "old-x", "y": '{"meta":{"id":"y"}}'}
 
 
+def test_only_positions_decide_which_documents_change(spark, scratch):
+    # Made-up index: documents stored twice, without a position or without an id.
+    stored = [("behind", "old", 0, 5), ("behind", "old", 0, 5), ("equal", "old", 0, 5), ("ahead", "old", 1, 5),
+              ("unplaced", "old", None, 5), ("untouched", "old", 0, 1), (None, "old", 0, 1)]
+    spark.createDataFrame(stored, doc_index.DOCUMENT_SCHEMA).write.parquet(f"{scratch}/base")
+    records = [("behind", 6), ("behind", 7), ("equal", 5), ("ahead", 5), ("unplaced", 0), ("new", None), ("new", None)]
+    batch = _batch(spark, [(o, f'{{"meta":{{"id":"{i}"}}}}') for i, o in records] + [(9, "{}"), (9, None)])
+    delta = doc_index.changed_documents([doc_index.read_base(spark, f"{scratch}/base")], documents.latest_by_id(batch))
+    assert sorted((r.id, r.src_offset) for r in delta.collect()) == [("behind", 7), ("new", None), ("unplaced", 0)]
+    plan = delta._jdf.queryExecution().executedPlan().toString()
+    read = re.findall(r"FileScan parquet \[(.*?)\]", plan)
+    assert read and not any("source" in columns for columns in read)
+
+
+def test_an_upsert_writes_each_document_once(spark, scratch):
+    doc_index.ensure(spark, f"{scratch}/base")
+    doc_index.upsert_batch(spark, f"{scratch}/base", f"{scratch}/index/versions", _batch(spark, UPSERT_BATCHES[0]), 0)
+    assert os.listdir(f"{scratch}/index".removeprefix("file:")) == ["versions"]
+
+
 def test_latest_by_id_matches_brute_force(spark, odd_dir):
     records = read_records(spark, table_path(odd_dir, "change_records"))
     best = {}

document_indexer: count a batch's documents while writing them

Symptom: After each batch, the indexer scanned the new version of the index only to count its documents.
Evidence: The event log shows one more scan job per batch, of 167,966 rows in document_indexer on 0.06 GB of input.
Fix: The write itself counts the rows, by an observation on the written table.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 599 -> 422 s, shuffle 2.47 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 8.97 -> 8.14 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 210 -> 210 MB; at 6 GB of input CPU 2088 -> 1353 s, shuffle 25.89 -> 10.69 GB, spill 0.00 -> 0.00 GB, read 63.63 -> 49.71 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 310 -> 344 MB; with hot keys, at 1 GB of input CPU 443 -> 425 s, shuffle 2.47 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 8.97 -> 8.14 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 210 -> 210 MB.

@@ -18,7 +18,7 @@ search connector's own writer keyed by ``id``.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -97,11 +97,14 @@ def changed_documents(state_sets: list[DataFrame], candidates: DataFrame) -> Dat
     return candidates.join(existing, "id", "left").filter(newer).select(*documents.DOCUMENT_COLUMNS)
 
 
-def upsert_batch(spark: SparkSession, base: str, versions: str, records: DataFrame, batch_id: int) -> DataFrame:
+def upsert_batch(spark: SparkSession, base: str, versions: str, records: DataFrame, batch_id: int,
+                 counted: Observation | None = None) -> DataFrame:
     """Write the batch's changed documents as version ``batch_id``; returns what
-    was written, read back."""
+    was written, read back.  ``counted`` gets their number as ``written``."""
     deltas = read_versions(spark, versions, below=batch_id).select(*documents.DOCUMENT_COLUMNS)
     delta = changed_documents([read_base(spark, base), deltas], documents.latest_by_id(records))
+    if counted is not None:
+        delta = delta.observe(counted, F.count(F.lit(1)).alias("written"))
     target = f"{versions}/batch_id={batch_id}"
     delta.write.mode("overwrite").option("compression", "snappy").parquet(target)
     return spark.read.schema(DOCUMENT_SCHEMA).parquet(target)

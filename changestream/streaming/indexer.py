@@ -22,7 +22,7 @@ import uuid
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from changestream import session
@@ -80,8 +80,9 @@ class DocumentIndexer:
                 return
             (documents.rejects(batch, self.strict)
              .write.mode("overwrite").parquet(f"{self.rejects_path}/batch_id={batch_id}"))
-            written = doc_index.upsert_batch(spark, self.base, self.versions, batch, batch_id).count()
-            (spark.createDataFrame([(received, written)], "received long, written long")
+            counted = Observation()
+            doc_index.upsert_batch(spark, self.base, self.versions, batch, batch_id, counted)
+            (spark.createDataFrame([(received, counted.get["written"])], "received long, written long")
              .write.mode("overwrite").parquet(f"{self.counts_path}/batch_id={batch_id}"))
             if batch_id in self.fail_before_commit:
                 self.fail_before_commit.discard(batch_id)

@@ -273,6 +273,29 @@ def test_strict_indexer_fails_on_a_record_without_id(spark, scratch):
         sstats.run_available(doc_indexer.start(stream_records(spark, folder), job, f"{scratch}/strict_ckpt"))
 
 
+def test_documents_are_counted_as_they_are_written(spark, scratch, monkeypatch):
+    from changestream.sinks import index as doc_index
+    from changestream.streaming import indexer as doc_indexer
+    # Made-up records: two versions of one document, and one without an id.
+    rows = [(None, '{"meta":{"id":"a"}}', 0, 0, BASE), (None, '{"meta":{"id":"a"}}', 0, 1, BASE), (None, None, 0, 2, BASE)]
+    spark.createDataFrame(rows, ENVELOPE).coalesce(1).write.parquet(f"{scratch}/in")
+    doc_index.ensure(spark, f"{scratch}/base")
+    job = doc_indexer.DocumentIndexer(f"{scratch}/base", f"{scratch}/index")
+    upsert = doc_index.upsert_batch
+
+    def without_result(*args):
+        upsert(*args)
+
+    monkeypatch.setattr(doc_index, "upsert_batch", without_result)  # so nothing can be read back
+    for run in range(2):  # the second finds the same records again, and no document changes
+        stream = stream_records(spark, f"{scratch}/in")
+        sstats.run_available(doc_indexer.start(stream, job, f"{scratch}/checkpoint_{run}"))
+        if run == 0:
+            assert [(r.received, r.written) for r in job.batch_counts().collect()] == [(3, 1)]
+            job = doc_indexer.DocumentIndexer(f"{scratch}/index/versions/batch_id=0", f"{scratch}/again")
+    assert [(r.received, r.written) for r in job.batch_counts().collect()] == [(3, 0)]
+
+
 def test_statistics_can_go_to_a_broker(spark, odd_dir, scratch):
     sent = {}
 
